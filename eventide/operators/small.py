@@ -1,0 +1,15 @@
+"""Broadcasting of small side tables behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only after counting the table; larger tables are
+    returned unchanged and joined with a shuffle.  Use for side tables that
+    are small by nature (rules, blocklists), never for fact tables."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
