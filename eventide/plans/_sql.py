@@ -40,7 +40,7 @@ def bucket(ts: str, size_us: int) -> str:
 
 # Decoded click messages: JSON object, exact timestamp form, non-null page.
 DECODED = r"""
-raw AS (SELECT *, CAST(value AS VARCHAR) AS txt FROM click_messages),
+raw AS (SELECT *, try(decode(value)) AS txt FROM click_messages),
 parsed AS (SELECT *, CASE WHEN ltrim(txt) LIKE '{%' AND json_valid(txt)
                           THEN json_extract_string(txt, '$.timestamp') END AS ts_text,
                      CASE WHEN ltrim(txt) LIKE '{%' AND json_valid(txt)

@@ -44,7 +44,7 @@ def _norm(v):
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, (int, float)):
-        return ("n", float(f"{float(v):.9g}"))
+        return ("n", float(f"{float(v):.6g}"))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("y", bytes(v))
     return ("s", str(v))
