@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import floor_time, from_micros
+from eventide.operators.dedup import pick_per_key
 from eventide.operators.joins import interval_join, window_join
 
 KEY = ["ts_us", "random_id"]
@@ -18,9 +19,15 @@ IMPRESSION_COLUMNS = ["ts_us", "random_id", "user_id", "campaign_id", "group_id"
 FEEDBACK_COLUMNS = ["url_hash", "domain_hash", "zone_id", "feedtag"]
 
 
+def distinct_impressions(imps: DataFrame) -> DataFrame:
+    """One impression per key (repeats are copies; any difference is settled
+    deterministically by the smallest row)."""
+    return pick_per_key(imps, KEY, [], largest=False)
+
+
 def impression_feedback(imps: DataFrame, feedback: DataFrame) -> DataFrame:
-    i = imps.dropDuplicates(KEY)
-    f = feedback.dropDuplicates(KEY)
+    i = distinct_impressions(imps)
+    f = pick_per_key(feedback, KEY, [], largest=False)
     return i.join(f, KEY, "inner").select(*IMPRESSION_COLUMNS, *FEEDBACK_COLUMNS)
 
 
@@ -50,7 +57,7 @@ def unclicked_impressions(imps, feedback, clicks) -> DataFrame:
 
 
 def campaign_hourly_ctr(imps: DataFrame, clicks: DataFrame) -> DataFrame:
-    flagged = flag_clicked(imps.dropDuplicates(KEY).select("ts_us", "random_id", "campaign_id"),
+    flagged = flag_clicked(distinct_impressions(imps).select("ts_us", "random_id", "campaign_id"),
                            clicks)
     agg = (flagged.groupBy("campaign_id", floor_time(from_micros("ts_us"), "hour").alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("impressions"),
@@ -59,7 +66,7 @@ def campaign_hourly_ctr(imps: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def approx_campaign_unique_users(imps: DataFrame, rsd: float = 0.01) -> DataFrame:
-    distinct = imps.dropDuplicates(KEY)
+    distinct = distinct_impressions(imps)
     return (distinct.groupBy("campaign_id", F.to_date(from_micros("ts_us")).alias("day"))
             .agg(F.count(F.lit(1)).alias("impressions"),
                  F.approx_count_distinct("user_id", rsd).alias("approx_users")))
@@ -82,7 +89,7 @@ def impression_click_window_join(imps: DataFrame, clicks: DataFrame, size_us: in
 
 
 def click_attribution(imps: DataFrame, clicks: DataFrame, within_us: int = 1_000_000) -> DataFrame:
-    i = imps.dropDuplicates(KEY).select("random_id", "ts_us", "campaign_id")
+    i = distinct_impressions(imps).select("random_id", "ts_us", "campaign_id")
     c = click_keys(clicks)
     j = interval_join(i, c, "random_id", "ts_us", "ts_us", 0, within_us)
     return j.select(F.col("l_ts_us").alias("impression_ts_us"), "random_id",

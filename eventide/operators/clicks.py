@@ -16,7 +16,8 @@ from eventide.operators.scan import Scan, ordered_scan
 from eventide.operators.topn import ranked_top_n
 from eventide.sources.messages import with_decoded
 
-ARRIVAL_ORDER = [F.col("broker_ts"), F.col("topic_partition"), F.col("msg_offset")]
+def arrival_order():
+    return [F.col("broker_ts"), F.col("topic_partition"), F.col("msg_offset")]
 MS = 1000
 SEC = 1_000_000
 
@@ -31,7 +32,7 @@ def _window_counts(events: DataFrame, time_col: str, size: str, slide: str | Non
 def page_view_counts(events: DataFrame, size_s: int = 15, disorder_ms: int = 200) -> DataFrame:
     """Views per page and event-time window, leaving out messages whose
     window had closed (``M - disorder >= window end``) when they arrived."""
-    c = with_lateness(events, ARRIVAL_ORDER, "event_time", size_s * SEC, disorder_ms * MS, 0)
+    c = with_lateness(events, arrival_order(), "event_time", size_s * SEC, disorder_ms * MS, 0)
     kept = c.filter(F.col("status") == ON_TIME)
     return (kept.groupBy("window_start", "window_end", "page")
             .agg(F.count(F.lit(1)).alias("view_count")))
@@ -39,7 +40,7 @@ def page_view_counts(events: DataFrame, size_s: int = 15, disorder_ms: int = 200
 
 def click_lateness_report(events: DataFrame, size_s: int = 15, disorder_ms: int = 200,
                           allowed_s: int = 60) -> DataFrame:
-    c = with_lateness(events, ARRIVAL_ORDER, "event_time", size_s * SEC, disorder_ms * MS,
+    c = with_lateness(events, arrival_order(), "event_time", size_s * SEC, disorder_ms * MS,
                       allowed_s * SEC)
     st = F.col("status")
     return (c.groupBy(floor_time("event_time", "hour").alias("hour_start"))
@@ -84,7 +85,7 @@ def dedup_with_ttl(raw: DataFrame, ttl_s: int = 3600) -> DataFrame:
     """Keep a message unless the same payload arrived within the TTL before it
     (every arrival, kept or not, refreshes the TTL)."""
     s = ordered_scan(raw.select("topic_partition", "msg_offset", "broker_ts", "value"),
-                     ["value"], ARRIVAL_ORDER, [Scan("prev", "broker_ts", "_prev")])
+                     ["value"], arrival_order(), [Scan("prev", "broker_ts", "_prev")])
     gap = F.unix_micros("broker_ts") - F.unix_micros("_prev")
     keep = (~_has_payload(s)) | F.col("_prev").isNull() | (gap > ttl_s * SEC)
     return s.filter(keep).select("topic_partition", "msg_offset", "broker_ts")
@@ -93,7 +94,7 @@ def dedup_with_ttl(raw: DataFrame, ttl_s: int = 3600) -> DataFrame:
 def duplicate_message_audit(raw: DataFrame) -> DataFrame:
     d = with_decoded(raw)
     s = ordered_scan(d.select("topic_partition", "msg_offset", "broker_ts", "value", "decoded"),
-                     ["value"], ARRIVAL_ORDER, [Scan("count", None, "_before")])
+                     ["value"], arrival_order(), [Scan("count", None, "_before")])
     resent = _has_payload(s) & (F.col("_before") > 0)
     return (s.groupBy(F.to_date("broker_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),

@@ -187,8 +187,8 @@ def approx_duration_quantiles(rides: DataFrame, accuracy: int = 10_000) -> DataF
 def ride_status(rides: DataFrame) -> DataFrame:
     """One row per ride merged from its events: times, status, last arrival."""
     agg = rides.groupBy("ride_id").agg(
-        F.first("taxi_id", ignorenulls=True).alias("taxi_id"),
-        F.first("driver_id", ignorenulls=True).alias("driver_id"),
+        F.min("taxi_id").alias("taxi_id"),
+        F.min("driver_id").alias("driver_id"),
         F.min(F.when(F.col("is_start"), F.col("event_time"))).alias("start_time"),
         F.min(F.when(~F.col("is_start"), F.col("event_time"))).alias("end_time"),
         F.max(F.col("is_start").cast("int")).alias("_s"),
@@ -202,7 +202,7 @@ def ride_status(rides: DataFrame) -> DataFrame:
 
 def ride_fare_reconciliation(rides: DataFrame, fares: DataFrame) -> DataFrame:
     started = (starts(rides).groupBy("ride_id")
-               .agg(F.first("driver_id", ignorenulls=True).alias("ride_driver")))
+               .agg(F.min("driver_id").alias("ride_driver")))
     fared = (pick_per_key(fares.select("ride_id", "driver_id", "arrival_ts"), ["ride_id"],
                           [F.col("arrival_ts"), F.col("driver_id")])
              .select("ride_id", F.col("driver_id").alias("fare_driver")))

@@ -13,7 +13,8 @@ from eventide.operators.lateness import DROPPED, LATE, ON_TIME, revision_history
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.operators.small import broadcast_if_small
 
-ARRIVAL_ORDER = [F.col("arrival_ts"), F.col("item_id")]
+def arrival_order():
+    return [F.col("arrival_ts"), F.col("item_id")]
 MINUTE_US = 60 * 1_000_000
 
 
@@ -22,7 +23,7 @@ def coloured(items: DataFrame) -> DataFrame:
 
 
 def classify(items: DataFrame, allowed_us: int = 0) -> DataFrame:
-    return with_lateness(coloured(items), ARRIVAL_ORDER, "ts", MINUTE_US, 0, allowed_us)
+    return with_lateness(coloured(items), arrival_order(), "ts", MINUTE_US, 0, allowed_us)
 
 
 def window_counts(classified: DataFrame, keep) -> DataFrame:
@@ -45,7 +46,7 @@ def late_rows(items: DataFrame) -> DataFrame:
 
 
 def window_revisions(items: DataFrame, allowed_us: int = MINUTE_US) -> DataFrame:
-    return revision_history(classify(items, allowed_us), ["color"], ARRIVAL_ORDER)
+    return revision_history(classify(items, allowed_us), ["color"], arrival_order())
 
 
 def rule_versions(rules: DataFrame) -> DataFrame:

@@ -1,10 +1,19 @@
 """SQL fragments shared by the reference queries (DuckDB dialect)."""
 
+# Tie-breaks that make each pick deterministic: the whole row decides last.
+LATEST_FARE_ORDER = ("arrival_ts DESC, tip DESC NULLS LAST, taxi_id DESC NULLS LAST, "
+                     "driver_id DESC NULLS LAST, start_time DESC NULLS LAST, "
+                     "payment_type DESC NULLS LAST, tolls DESC NULLS LAST, total_fare DESC NULLS LAST")
+FIRST_RIDE_ORDER = ("arrival_ts, event_time NULLS FIRST, start_lon NULLS FIRST, start_lat NULLS FIRST, "
+                    "end_lon NULLS FIRST, end_lat NULLS FIRST, passenger_cnt NULLS FIRST, "
+                    "taxi_id NULLS FIRST, driver_id NULLS FIRST")
+FIRST_IMPRESSION_ORDER = "user_id NULLS FIRST, campaign_id, group_id, ad_id"
+FIRST_FEEDBACK_ORDER = "url_hash, domain_hash, zone_id, feedtag"
+
 # The current fare of each ride: latest arrival, ties to the larger tip.
 CURRENT_FARES = """
 cur AS (SELECT * FROM taxi_fares
-        QUALIFY row_number() OVER (PARTITION BY ride_id
-                                   ORDER BY arrival_ts DESC, tip DESC NULLS LAST) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY """ + LATEST_FARE_ORDER + """) = 1)"""
 
 # Exact cents of a float amount.
 def cents(expr: str, precision: int = 12) -> str:
@@ -13,12 +22,12 @@ def cents(expr: str, precision: int = 12) -> str:
 # One START row per ride.
 ONE_START = """
 st AS (SELECT * FROM taxi_rides WHERE is_start
-       QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts) = 1)"""
+       QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY """ + FIRST_RIDE_ORDER + """) = 1)"""
 
 # One row per ride event key, earliest arrival.
 FIRST_EVENT = """
 ev AS (SELECT * FROM taxi_rides
-       QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY arrival_ts) = 1)"""
+       QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY """ + FIRST_RIDE_ORDER + """) = 1)"""
 
 IN_AREA = ("CAST({lon} AS DOUBLE) BETWEEN -74.05 AND -73.7 "
            "AND CAST({lat} AS DOUBLE) BETWEEN 40.5 AND 41.0")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import ads as ops
+from eventide.plans._sql import FIRST_FEEDBACK_ORDER, FIRST_IMPRESSION_ORDER
 from eventide.session import work_dir
 from eventide.sources import adlog
 from eventide.sources.tables import read_table
@@ -70,8 +71,10 @@ def zone_click_rates(spark, base_dir):
 
 
 _JOINED = """
-i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions),
-f AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_feedback),
+i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
+      ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
+f AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_feedback
+      ORDER BY ts_us, random_id, """ + FIRST_FEEDBACK_ORDER + """),
 c AS (SELECT DISTINCT ts_us, random_id FROM ad_clicks),
 j AS (SELECT i.ts_us, i.random_id, i.user_id, i.campaign_id, i.group_id, i.ad_id,
              f.url_hash, f.domain_hash, f.zone_id, f.feedtag FROM i JOIN f USING (ts_us, random_id)),
@@ -108,7 +111,8 @@ SELECT make_timestamp(s * 1000000) AS window_start, random_id, its AS impression
        cts AS click_ts_us FROM s"""
 
 INTERVAL_JOIN_SQL = """
-WITH i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions),
+WITH i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
+           ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
 c AS (SELECT DISTINCT ts_us, random_id FROM ad_clicks)
 SELECT i.ts_us AS impression_ts_us, i.random_id, c.ts_us AS click_ts_us,
        c.ts_us - i.ts_us AS delay_us, i.campaign_id

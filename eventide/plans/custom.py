@@ -12,6 +12,7 @@ from eventide.functions.money import cents
 from eventide.operators.dedup import current_fares
 from eventide.operators.upsert import apply_batch, merge_fares, merge_ride_status, read_version
 from eventide.operators.user_code import MergeableAggregate, window_aggregate, window_apply
+from eventide.plans._sql import CURRENT_FARES
 from eventide.plans.fares import HOURLY_TIPS_SQL
 from eventide.session import work_dir
 from eventide.sources.tables import read_table
@@ -77,11 +78,10 @@ def ride_status_upsert(spark: SparkSession, base_dir: str, table_dir: str | None
 WINDOW_APPLY_TIPS_SQL = HOURLY_TIPS_SQL
 WINDOW_CUSTOM_AGGREGATE_TIPS_SQL = HOURLY_TIPS_SQL
 
-FARE_UPSERT_SQL = """SELECT * FROM taxi_fares
-QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts DESC, tip DESC NULLS LAST) = 1"""
+FARE_UPSERT_SQL = f"WITH {CURRENT_FARES} SELECT * FROM cur"
 
 RIDE_STATUS_UPSERT_SQL = """
-SELECT ride_id, any_value(taxi_id) AS taxi_id, any_value(driver_id) AS driver_id,
+SELECT ride_id, min(taxi_id) AS taxi_id, min(driver_id) AS driver_id,
        min(CASE WHEN is_start THEN event_time END) AS start_time,
        min(CASE WHEN NOT is_start THEN event_time END) AS end_time,
        CASE WHEN bool_or(is_start) AND bool_or(NOT is_start) THEN 'completed'

@@ -11,8 +11,8 @@ from eventide.operators.asof import asof_previous_dropoff, session_pairs
 from eventide.operators.dedup import current_fares
 from eventide.operators.iterate import countdown
 from eventide.operators.lateness import out_of_order_rows, with_prior_max
-from eventide.plans._sql import (AREA_STARTS, CURRENT_FARES, FIRST_EVENT, ONE_START, bucket,
-                                 in_area)
+from eventide.plans._sql import (AREA_STARTS, CURRENT_FARES, FIRST_EVENT, FIRST_RIDE_ORDER, ONE_START,
+                                 bucket)
 from eventide.sources.tables import read_table
 
 MINUTE_US = 60 * 1_000_000
@@ -166,7 +166,8 @@ g AS (SELECT *, CAST(floor((74.05 - abs(CAST(start_lon AS DOUBLE))) / 0.0014) AS
 
 GRID_CELL_DENSITY_SQL = _GRID + """
 SELECT x + 250 * y AS cell_id, count(*) AS ride_count,
-       -(74.05 - 0.0014 * x - 0.0007) AS center_lon, 41 - 0.00125 * y - 0.000625 AS center_lat
+       CAST(-(74.05 - 0.0014 * x - 0.0007) AS DOUBLE) AS center_lon,
+       CAST(41 - 0.00125 * y - 0.000625 AS DOUBLE) AS center_lat
 FROM g GROUP BY x, y"""
 
 PICKUP_CELL_HOURLY_SQL = _GRID + """
@@ -222,8 +223,9 @@ SELECT date_trunc('hour', start_time) AS hour_start, count(*) AS ride_count,
        avg(minutes) AS mean_minutes, max(minutes) AS max_minutes FROM d GROUP BY 1"""
 
 RIDE_FARE_RECONCILIATION_SQL = """WITH
-s AS (SELECT ride_id, any_value(driver_id) AS driver_id FROM taxi_rides WHERE is_start GROUP BY 1),
-f AS (SELECT ride_id, arg_max(driver_id, arrival_ts) AS driver_id FROM taxi_fares GROUP BY 1)
+s AS (SELECT ride_id, min(driver_id) AS driver_id FROM taxi_rides WHERE is_start GROUP BY 1),
+f AS (SELECT ride_id, driver_id FROM taxi_fares
+      QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts DESC, driver_id DESC) = 1)
 SELECT s.ride_id, 'no_fare' AS issue, s.driver_id FROM s ANTI JOIN f USING (ride_id)
 UNION ALL
 SELECT f.ride_id, 'no_ride', f.driver_id FROM f ANTI JOIN s USING (ride_id)"""
@@ -312,7 +314,7 @@ FROM k GROUP BY 1, 2, 3"""
 
 ASOF_ENRICHMENT_JOIN_SQL = f"""WITH {CURRENT_FARES},
 e AS (SELECT * FROM taxi_rides WHERE NOT is_start
-      QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts) = 1),
+      QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY """ + FIRST_RIDE_ORDER + """) = 1),
 c AS (SELECT cur.ride_id, cur.taxi_id, cur.start_time, e.ride_id AS prev_ride_id,
              e.event_time AS prev_end_time, e.end_lon AS prev_end_lon, e.end_lat AS prev_end_lat,
              row_number() OVER (PARTITION BY cur.ride_id ORDER BY e.event_time DESC, e.ride_id DESC) AS k
