@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from typing import Any, Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,18 +30,50 @@ def with_window(df: DataFrame, time_col: str, size_us: int) -> DataFrame:
             .withColumn("window_end", F.timestamp_micros(F.unix_micros(start) + F.lit(size_us))))
 
 
+def _as_frame(parts: list) -> pd.DataFrame | None:
+    frames, records = [], []
+    for part in parts:
+        if part is None:
+            continue
+        if isinstance(part, pd.DataFrame):
+            frames.append(part)
+        else:
+            records.extend(part)
+    if records:
+        frames.append(pd.DataFrame.from_records(records))
+    frames = [f for f in frames if len(f)]
+    return pd.concat(frames, ignore_index=True) if frames else None
+
+
 def grouped_map(df: DataFrame, group: Sequence[str],
-                fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | None],
-                schema: str | StructType) -> DataFrame:
+                fn: Callable[[tuple, pd.DataFrame], Any],
+                schema: str | StructType, hide: Sequence[str] = ()) -> DataFrame:
     """Call ``fn(key, rows)`` once per group with all of the group's rows.
 
-    The rows are shuffled by the group key and sorted inside each task, and
-    one Arrow stream per task feeds Python, which walks consecutive groups
-    (a group cut by a batch boundary is carried into the next batch).  This
-    avoids a Python round trip per group, which dominates when groups are
-    many and small.
+    ``fn`` returns a pandas frame or a list of row dicts.  The rows are
+    shuffled by the group key and sorted inside each task, and one Arrow
+    stream per task feeds Python, which cuts the sorted batches at key
+    changes (a group cut by a batch boundary is carried into the next
+    batch).  This avoids a Python round trip per group, which dominates
+    when groups are many and small.  Columns in ``hide`` are left out of the
+    rows handed to ``fn`` (they are still part of the key).
     """
     group = list(group)
+    hide = list(hide)
+
+    def bounds(pdf: pd.DataFrame):
+        change = np.zeros(len(pdf), dtype=bool)
+        change[0] = True
+        for c in group:
+            col = pdf[c]
+            change[1:] |= (col.ne(col.shift())).to_numpy()[1:]
+        return np.flatnonzero(change)
+
+    def call(pdf: pd.DataFrame, starts, stop: int) -> list:
+        cols = [pdf[c].to_numpy() for c in group]
+        body = pdf.drop(columns=hide) if hide else pdf
+        ends = list(starts[1:]) + [stop]
+        return [fn(tuple(col[a] for col in cols), body.iloc[a:b]) for a, b in zip(starts, ends)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
@@ -49,37 +82,32 @@ def grouped_map(df: DataFrame, group: Sequence[str],
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = tuple(pdf.iloc[-1][group])
-            tail = (pdf[group] == pd.Series(last, index=group)).all(axis=1)
-            carry = pdf[tail]
-            done = pdf[~tail]
-            out = [fn(k if isinstance(k, tuple) else (k,), rows)
-                   for k, rows in done.groupby(group, sort=False, dropna=False)]
-            out = [o for o in out if o is not None and len(o)]
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            starts = bounds(pdf)
+            carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
+            out = _as_frame(call(pdf, starts[:-1], starts[-1])) if len(starts) > 1 else None
+            if out is not None:
+                yield out
         if carry is not None and len(carry):
-            out = [fn(k if isinstance(k, tuple) else (k,), rows)
-                   for k, rows in carry.groupby(group, sort=False, dropna=False)]
-            out = [o for o in out if o is not None and len(o)]
-            if out:
-                yield pd.concat(out, ignore_index=True)
+            out = _as_frame(call(carry, bounds(carry), len(carry)))
+            if out is not None:
+                yield out
 
     return df.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size_us: int,
-                 fn: Callable[[tuple, Any, Any, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[tuple, Any, Any, pd.DataFrame], Any],
                  schema: str | StructType) -> DataFrame:
     """Call ``fn(key, window_start, window_end, rows)`` once per key and window."""
     keys = list(keys)
     staged = with_window(df, time_col, size_us)
 
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, rows: pd.DataFrame):
         *k, start, end = key
-        return fn(tuple(k), start, end, pdf.drop(columns=["window_start", "window_end"]))
+        return fn(tuple(k), start, end, rows)
 
-    return grouped_map(staged, keys + ["window_start", "window_end"], run, schema)
+    return grouped_map(staged, keys + ["window_start", "window_end"], run, schema,
+                       hide=["window_start", "window_end"])
 
 
 class MergeableAggregate:
@@ -112,10 +140,10 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size_us:
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
-            for k, rows in pdf.groupby(group, sort=False, dropna=False):
+            for k, idx in pdf.groupby(group, sort=False, dropna=False).indices.items():
                 k = k if isinstance(k, tuple) else (k,)
                 acc = accs.get(k)
-                accs[k] = agg.add(agg.create() if acc is None else acc, rows)
+                accs[k] = agg.add(agg.create() if acc is None else acc, pdf.iloc[idx])
         if accs:
             out = pd.DataFrame([list(k) + [pickle.dumps(a)] for k, a in accs.items()],
                                columns=group + ["acc"])
@@ -128,7 +156,7 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size_us:
             acc = a if acc is None else agg.merge(acc, a)
         row = dict(zip(group, key))
         row.update(agg.result(acc))
-        return pd.DataFrame([row])
+        return [row]
 
     out_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in partial_schema.fields[:-1]) + ", " + result_schema

@@ -25,11 +25,10 @@ def _tip_rows(spark, base_dir) -> DataFrame:
     return fares.select("driver_id", "start_time", cents("tip", 12, null_as_zero=True).alias("tip_cents"))
 
 
-def hourly_tip_report(key, start, end, rows: pd.DataFrame) -> pd.DataFrame:
+def hourly_tip_report(key, start, end, rows: pd.DataFrame) -> list[dict]:
     """Example window function: one summary row per driver and hour."""
     total = sum(rows["tip_cents"], Decimal("0.00"))
-    return pd.DataFrame([{"window_end": end, "driver_id": key[0], "total_tips": total,
-                          "fare_count": len(rows)}])
+    return [{"window_end": end, "driver_id": key[0], "total_tips": total, "fare_count": len(rows)}]
 
 
 def window_apply_tips(spark: SparkSession, base_dir: str) -> DataFrame:
