@@ -8,12 +8,13 @@ one key to one task, and a global order (no key) to a single task.
 
 ``ordered_scan`` spreads the work instead:
 
-1. the rows are cut into contiguous *segments* of the ``keys + order``
-   sequence.  Segment bounds come from one bounded sample (the rows with the
-   smallest hash, a top-K that each task pre-selects) and are then fixed
-   literals, so every use of the segment number agrees and a re-run after a
-   lost executor assigns the same segments.  A key that holds a third of
-   all rows gets a third of the sample and spans that many segments;
+1. the rows are cut into *segments*: ranges of the first order column
+   bounded by its approximate quantiles (one aggregation pass with a
+   fixed-size sketch).  The bounds are fixed literals, so every use of the
+   segment number agrees and a re-run after a lost executor assigns the
+   same segments.  Within every key, segments are contiguous ranges of the
+   order, and a key that holds a third of all rows spans about a third of
+   the segments;
 2. a window inside each ``(segment, key)`` computes the local running value;
 3. a small summary per ``(segment, key)`` is scanned across segments to get
    what earlier segments contribute (the carry), and joined back.
@@ -24,7 +25,8 @@ key and segment and is joined normally (adaptive execution may still turn
 it into a broadcast from its measured size).
 
 Order columns are ascending; express a descending order by negating a
-numeric column.  Rows tied on all order columns are in the same segment
+numeric column.  The first order column should be numeric or a time; for
+other types every key is a single segment.  Rows tied on all order columns are in the same segment
 but their relative order is arbitrary: callers pass a total order, or a
 scan whose result does not depend on the order of ties.
 """
@@ -61,68 +63,54 @@ class Scan:
     inclusive: bool = False
 
 
-SAMPLE_PER_SEGMENT = 20
-
-
-def _comparable(df: DataFrame, cols: Sequence[Column]) -> list[Column]:
-    """Columns as totally ordered atoms: timestamps as microseconds, dates as
-    day numbers, booleans as 0/1; the rest unchanged."""
-    types = df.select(*cols).schema.fields
-    out = []
-    for c, f in zip(cols, types):
-        t = f.dataType.typeName()
-        if t in ("timestamp", "timestamp_ntz"):
-            c = F.unix_micros(c)
-        elif t == "date":
-            c = F.unix_date(c)
-        elif t == "boolean":
-            c = c.cast("int")
-        out.append(c)
-    return out
-
-
-def _null_first(v):
-    return (0,) if v is None else (1, v)
-
-
-def segment_of(df: DataFrame, cols: Sequence[Column], segments: int, salt: int = 7) -> Column:
-    """A deterministic segment number (0 .. segments-1) that is non-decreasing
-    in the lexicographic order of ``cols``.
-
-    The bounds are chosen from a bounded sample: the ``SAMPLE_PER_SEGMENT *
-    segments`` rows with the smallest hash (a uniform sample whose top-K is
-    pre-selected inside each task, so one pass over the input and no
-    shuffle).  Rows equal on ``cols`` always share a segment.
+def _comparable(df: DataFrame, c: Column) -> Column | None:
+    """A numeric column that orders like ``c``, or None when there is none
+    (timestamps as microseconds, dates as day numbers, booleans as 0/1)."""
+    t = df.select(c).schema.fields[0].dataType.typeName()
+    if t in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(c)
+    if t == "date":
+        return F.unix_date(c)
+    if t == "boolean":
+        return c.cast("int")
+    if t in ("byte", "short", "integer", "long", "float", "double") or t.startswith("decimal"):
+        return c
+    return None
+
+
+def segment_of(df: DataFrame, order: Sequence[Column], segments: int) -> Column:
+    """A deterministic segment number (0 .. segments-1), non-decreasing in the
+    first order column.
+
+    Bounds are the approximate quantiles of that column, from one
+    aggregation pass whose sketch has a fixed size (partial aggregation, no
+    shuffle of rows); they become literals of the plan, so every use of the
+    segment number, and every retried task, agrees.  Quantiles follow the
+    density of the data, so a hot key or a busy time span is cut into as
+    many segments as its share of the rows.  Rows equal on the first column
+    share a segment, which keeps each segment a contiguous range of the
+    order, for every key.
     """
-    atoms = _comparable(df, cols)
-    names = [f"_o{i}" for i in range(len(atoms))]
-    keyed = df.select(*[a.alias(nm) for a, nm in zip(atoms, names)])
-    types = keyed.schema.fields
-    if segments <= 1:
+    if segments <= 1 or not order:
+        return F.lit(0)
+    v = _comparable(df, order[0])
+    if v is None:
+        return F.lit(0)
+    v = v.cast("double")
+    probs = [i / segments for i in range(1, segments)]
+    accuracy = max(10_000, 50 * segments)
+    qs = df.select(F.percentile_approx(v, probs, accuracy)).first()[0] or []
+    bounds = sorted({float(q) for q in qs if q is not None})
+    if not bounds:
         return F.lit(0)
-    k = SAMPLE_PER_SEGMENT * segments
-    sample = (keyed.withColumn("_h", F.xxhash64(*names, F.lit(salt)))
-              .orderBy("_h").limit(k).drop("_h").collect())
-    points = sorted((tuple(r) for r in sample), key=lambda t: tuple(_null_first(v) for v in t))
-    bounds = []
-    if points:
-        for i in range(1, segments):
-            b = points[min(len(points) - 1, (i * len(points)) // segments)]
-            if not bounds or b != bounds[-1]:
-                bounds.append(b)
-    row = F.struct(*[a.alias(nm) for a, nm in zip(atoms, names)])
-
-    def lit_struct(b):
-        return F.struct(*[F.lit(v).cast(f.dataType).alias(nm)
-                          for v, f, nm in zip(b, types, names)])
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(row < lit_struct(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+        return F.when(v < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
 
-    return build(0, len(bounds))
+    return F.coalesce(build(0, len(bounds)), F.lit(0))
 
 
 def _col(c: str | Column | None) -> Column:
@@ -140,7 +128,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = segments or shuffle_partitions(df.sparkSession)
-    staged = df.withColumn("_seg", segment_of(df, [F.col(k) for k in keys] + order_cols, n))
+    staged = df.withColumn("_seg", segment_of(df, order_cols, n))
 
     w = Window.partitionBy("_seg", *keys).orderBy(*order_cols)
     upto = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
