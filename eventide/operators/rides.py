@@ -25,9 +25,9 @@ def starts(rides: DataFrame) -> DataFrame:
     return rides.filter(F.col("is_start"))
 
 
-def one_start_per_ride(rides: DataFrame) -> DataFrame:
-    """The earliest-arriving START row of each ride."""
-    return first_arrival(starts(rides), ["ride_id"])
+def one_start_per_ride(rides: DataFrame, columns=None) -> DataFrame:
+    """The earliest-arriving START row of each ride (only ``columns`` if given)."""
+    return first_arrival(starts(rides), ["ride_id"], columns=columns)
 
 
 def first_per_event(rides: DataFrame) -> DataFrame:
@@ -35,16 +35,19 @@ def first_per_event(rides: DataFrame) -> DataFrame:
     return first_arrival(rides, ["ride_id", "is_start"])
 
 
+AREA_COLUMNS = ["event_time", "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt", "taxi_id"]
+
+
 def rides_in_area(rides: DataFrame) -> DataFrame:
     """Rides whose start and end points both lie in the city box."""
-    s = one_start_per_ride(rides)
+    s = one_start_per_ride(rides, AREA_COLUMNS)
     return (s.filter(geo.in_area("start_lon", "start_lat") & geo.in_area("end_lon", "end_lat"))
             .select("ride_id", "taxi_id", F.col("event_time").alias("start_time"),
                     "start_lon", "start_lat", "end_lon", "end_lat"))
 
 
 def _in_area_starts(rides: DataFrame) -> DataFrame:
-    s = one_start_per_ride(rides)
+    s = one_start_per_ride(rides, AREA_COLUMNS)
     return s.filter(geo.in_area("start_lon", "start_lat") & geo.in_area("end_lon", "end_lat"))
 
 
@@ -127,14 +130,14 @@ def ride_direction_histogram(rides: DataFrame) -> DataFrame:
 
 
 def taxi_ride_counts(rides: DataFrame, size_s: int = 20) -> DataFrame:
-    s = one_start_per_ride(rides)
+    s = one_start_per_ride(rides, ["taxi_id", "event_time"])
     w = F.window("event_time", f"{size_s} seconds")
     return (s.groupBy("taxi_id", w.alias("w")).agg(F.count(F.lit(1)).alias("ride_count"))
             .select("taxi_id", F.col("w.end").alias("window_end"), "ride_count"))
 
 
 def offset_tumbling_window(rides: DataFrame) -> DataFrame:
-    s = one_start_per_ride(rides)
+    s = one_start_per_ride(rides, ["event_time", "passenger_cnt"])
     w = F.window("event_time", "1 hour", startTime="15 minutes")
     return (s.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("ride_count"),
@@ -217,7 +220,8 @@ def ride_fare_enrichment(rides: DataFrame, fares: DataFrame) -> DataFrame:
     s = one_start_per_ride(rides).select(
         "ride_id", "taxi_id", "driver_id", F.col("event_time").alias("start_time"),
         "start_lon", "start_lat", "end_lon", "end_lat", "passenger_cnt")
-    f = current_fares(fares).select("ride_id", "payment_type", "tip", "tolls", "total_fare")
+    f = current_fares(fares, ["payment_type", "tolls", "total_fare"]).select(
+        "ride_id", "payment_type", "tip", "tolls", "total_fare")
     return s.join(f, "ride_id", "inner")
 
 
@@ -250,7 +254,7 @@ def ingest_lag_audit(rides: DataFrame, lag_s: int = 5) -> DataFrame:
 
 def session_window_agg(rides: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per taxi, sessions of START times separated by more than the gap."""
-    s = one_start_per_ride(rides).select("taxi_id", "ride_id", "event_time")
+    s = one_start_per_ride(rides, ["taxi_id", "event_time"]).select("taxi_id", "ride_id", "event_time")
     numbered = with_sessions(s, "taxi_id", "event_time", [F.col("ride_id")], gap_minutes)
     return (numbered.groupBy("taxi_id", "session_no")
             .agg(F.min("event_time").alias("session_start"),
@@ -306,5 +310,5 @@ def ride_event_problems(rides: DataFrame) -> DataFrame:
 
 def passenger_countdown(rides: DataFrame) -> DataFrame:
     """Input of the countdown job: one START per ride with a passenger count."""
-    return (one_start_per_ride(rides).filter(F.col("passenger_cnt").isNotNull())
+    return (one_start_per_ride(rides, ["passenger_cnt"]).filter(F.col("passenger_cnt").isNotNull())
             .select("ride_id", F.col("passenger_cnt").cast("int").alias("start_value")))

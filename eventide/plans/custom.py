@@ -21,7 +21,7 @@ HOUR_US = 3600 * 1_000_000
 
 
 def _tip_rows(spark, base_dir) -> DataFrame:
-    fares = current_fares(read_table(spark, base_dir, "taxi_fares"))
+    fares = current_fares(read_table(spark, base_dir, "taxi_fares"), ["driver_id", "start_time"])
     return fares.select("driver_id", "start_time", cents("tip", 12, null_as_zero=True).alias("tip_cents"))
 
 
