@@ -312,3 +312,24 @@ def passenger_countdown(rides: DataFrame) -> DataFrame:
     """Input of the countdown job: one START per ride with a passenger count."""
     return (one_start_per_ride(rides, ["passenger_cnt"]).filter(F.col("passenger_cnt").isNotNull())
             .select("ride_id", F.col("passenger_cnt").cast("int").alias("start_value")))
+
+
+def write_validated(rides: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
+    """Write rows that break no rule to ``clean_dir`` and every broken rule,
+    with its reason, to ``quarantine_dir``."""
+    problems = ride_event_problems(rides)
+    keys = ["ride_id", "is_start", "arrival_ts"]
+    bad = problems.filter(F.col("reason") != "repeat").select(*keys).distinct()
+    # a repeat is judged per copy: the first arrival of an event key stays clean
+    per_copy = rides.withColumn("_copy", F.lit(1))
+    clean = per_copy.join(bad, keys, "left_anti")
+    repeats = problems.filter(F.col("reason") == "repeat").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_repeats"))
+    counted = (clean.groupBy(*clean.columns[:-1]).agg(F.count(F.lit(1)).alias("_n"))
+               .join(repeats, keys, "left")
+               .withColumn("_keep", F.col("_n") - F.coalesce(F.col("_repeats"), F.lit(0)))
+               .filter(F.col("_keep") > 0))
+    out = counted.select(*RIDE_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_keep").cast("int")))
+                         .alias("_x")).drop("_x")
+    out.write.mode("overwrite").parquet(clean_dir)
+    problems.write.mode("overwrite").parquet(quarantine_dir)
