@@ -61,3 +61,27 @@ def test_validated_rows_partition_the_input(spark):
     flagged = q.filter(F.col("reason") != "repeat").select("ride_id", "is_start", "arrival_ts").distinct()
     assert c.join(flagged, ["ride_id", "is_start", "arrival_ts"], "left_semi").count() == 0
     assert c.count() == c.dropDuplicates(["ride_id", "is_start"]).count()
+
+
+def test_ride_fare_pairing_stream(spark):
+    from eventide.operators.rides import ride_fare_enrichment
+    from eventide.sources.schemas import TAXI_FARES, TAXI_RIDES
+    from eventide.streaming.pairing import read_pairs, run_pairing
+    from tests.test_stream_jobs import _slices
+    base = data_dir("odd")
+    rides = read_table(spark, base, "taxi_rides")
+    fares = read_table(spark, base, "taxi_fares")
+    rsrc, fsrc, out, ckpt = _paths("rides", "fares", "out", "ckpt")
+    for i, (r, f) in enumerate(zip(_slices(rides, "arrival_ts", 3), _slices(fares, "arrival_ts", 3))):
+        r.write.parquet(f"{rsrc}/part={i}")
+        f.write.parquet(f"{fsrc}/part={i}")
+        run_pairing(spark.readStream.schema(TAXI_RIDES).parquet(rsrc).drop("part"),
+                    spark.readStream.schema(TAXI_FARES).parquet(fsrc).drop("part"), out, ckpt)
+    got = read_pairs(spark, out)
+    assert _sorted(got) == _sorted(ride_fare_enrichment(rides, fares).select(*got.columns))
+    from eventide.operators.upsert import read_version
+    waiting = read_version(spark, out + "/waiting_starts")
+    # a matched ride leaves no waiting state
+    assert waiting.join(fares, "ride_id", "left_semi").count() == 0
+    assert waiting.count() == rides.filter("is_start").join(fares, "ride_id", "left_anti") \
+        .select("ride_id").distinct().count()
