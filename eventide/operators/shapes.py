@@ -56,6 +56,29 @@ def rule_versions(rules: DataFrame) -> DataFrame:
                         F.lead("valid_from").over(w).alias("valid_to"))
 
 
+def item_roles(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000) -> DataFrame:
+    """Items joined to the rule version in force at their time, with their
+    roles under it: ``is_first`` and ``is_second``.  The versions are a small
+    table, broadcast after its size is checked, so they reach every task."""
+    versions = broadcast_if_small(rule_versions(rules), max_rule_rows)
+    it = items.filter(F.col("color").isNotNull() & F.col("shape").isNotNull())
+    cond = (it["ts"] >= versions["valid_from"]) & (
+        versions["valid_to"].isNull() | (it["ts"] < versions["valid_to"]))
+    roles = (it.join(versions, cond, "inner")
+             .select("color", "rule_name", "item_id", "ts",
+                     (F.col("shape") == F.col("first_shape")).alias("is_first"),
+                     (F.col("shape") == F.col("second_shape")).alias("is_second")))
+    return roles.filter(F.col("is_first") | F.col("is_second"))
+
+
+def pair_with_next_second(roles: DataFrame) -> DataFrame:
+    """Each first-role row with ``partner``: the item id of the next later
+    second-role row of its colour and rule (null while none has come)."""
+    nxt = ordered_scan(roles, ["color", "rule_name"], [-F.unix_micros("ts"), -F.col("item_id")],
+                       [Scan("last", F.when(F.col("is_second"), F.col("item_id")), "partner")])
+    return nxt.filter(F.col("is_first"))
+
+
 def rule_matches(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000) -> DataFrame:
     """Per colour and rule, pair each waiting first-shape item with the next
     second-shape item.
@@ -66,20 +89,10 @@ def rule_matches(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000
     So each first item's partner is the next later second item: a
     descending ordered scan per (colour, rule) finds it.
     """
-    versions = broadcast_if_small(rule_versions(rules), max_rule_rows)
-    it = items.filter(F.col("color").isNotNull() & F.col("shape").isNotNull())
-    cond = (it["ts"] >= versions["valid_from"]) & (
-        versions["valid_to"].isNull() | (it["ts"] < versions["valid_to"]))
-    roles = (it.join(versions, cond, "inner")
-             .select("color", "rule_name", "item_id", "ts",
-                     (F.col("shape") == F.col("first_shape")).alias("is_first"),
-                     (F.col("shape") == F.col("second_shape")).alias("is_second")))
-    roles = roles.filter(F.col("is_first") | F.col("is_second"))
-    nxt = ordered_scan(roles, ["color", "rule_name"], [-F.unix_micros("ts"), -F.col("item_id")],
-                       [Scan("last", F.when(F.col("is_second"), F.col("item_id")), "_partner")])
-    return (nxt.filter(F.col("is_first") & F.col("_partner").isNotNull())
+    firsts = pair_with_next_second(item_roles(items, rules, max_rule_rows))
+    return (firsts.filter(F.col("partner").isNotNull())
             .select("color", "rule_name", F.col("item_id").alias("first_item_id"),
-                    F.col("_partner").alias("second_item_id")))
+                    F.col("partner").alias("second_item_id")))
 
 
 def previous_value_pairs(items: DataFrame) -> DataFrame:

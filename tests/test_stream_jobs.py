@@ -75,3 +75,18 @@ def test_page_view_stream_publishes_closed_windows(spark):
     assert sorted(got.select("window_start", "page", "view_count").collect(), key=repr) == \
         sorted(want.collect(), key=repr)
     assert spark.read.parquet(quar).count() + decode_messages(raw).count() == raw.count()
+
+
+def test_ride_status_stream_upsert(spark):
+    from eventide.operators.rides import ride_status
+    from eventide.operators.upsert import merge_ride_status
+    from eventide.sources.schemas import TAXI_RIDES
+    rides = read_table(spark, data_dir("odd"), "taxi_rides")
+    root = _root()
+    src, tbl, ckpt = (os.path.join(root, n) for n in ("src", "tbl", "ckpt"))
+    for i, part in enumerate(_slices(rides, "arrival_ts", 3)):
+        part.write.parquet(f"{src}/part={i}")
+        stream = spark.readStream.schema(TAXI_RIDES).parquet(src).drop("part")
+        table_stream.run_upsert(stream, tbl, ckpt, merge_ride_status)
+    got = table_stream.read_table_version(spark, tbl)
+    assert sorted(got.collect(), key=repr) == sorted(ride_status(rides).collect(), key=repr)

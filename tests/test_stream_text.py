@@ -85,3 +85,21 @@ def test_ride_fare_pairing_stream(spark):
     assert waiting.join(fares, "ride_id", "left_semi").count() == 0
     assert waiting.count() == rides.filter("is_start").join(fares, "ride_id", "left_anti") \
         .select("ride_id").distinct().count()
+
+
+def test_rule_matching_stream_keeps_waiting_items(spark):
+    from eventide.operators.shapes import rule_matches
+    from eventide.sources.schemas import SHAPE_ITEMS
+    from eventide.streaming.rules import read_pairs, run_rule_matching
+    from tests.test_stream_jobs import _slices
+    base = data_dir("sf0.01")
+    items = read_table(spark, base, "shape_items")
+    rules = read_table(spark, base, "shape_rules")
+    src, rdir, out, ckpt = _paths("items", "rules", "out", "ckpt")
+    rules.write.parquet(rdir)
+    # items fed in time order, in three runs with a stop between them
+    for i, part in enumerate(_slices(items, "ts", 3)):
+        part.write.parquet(f"{src}/part={i}")
+        run_rule_matching(spark.readStream.schema(SHAPE_ITEMS).parquet(src).drop("part"),
+                          rdir, out, ckpt)
+    assert _sorted(read_pairs(spark, out)) == _sorted(rule_matches(items, rules))
