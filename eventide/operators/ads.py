@@ -100,3 +100,28 @@ def click_attribution(imps: DataFrame, clicks: DataFrame, within_us: int = 1_000
 
 def with_event_time(feedback: DataFrame) -> DataFrame:
     return feedback.withColumn("event_time", from_micros("ts_us"))
+
+
+def dedup_window_priority(rows: DataFrame, keys: list[str], window_col: str, flag_col: str,
+                          order_col: str) -> DataFrame:
+    """One row per key and window: the first flagged row, else the last row.
+
+    A ``max(struct(...))`` aggregate ranks flagged rows above the others,
+    earlier flagged rows above later ones and later unflagged rows above
+    earlier ones, so the choice is made with partial aggregation.
+    """
+    rank = [F.col(flag_col),
+            F.when(F.col(flag_col), -F.col(order_col)).otherwise(F.col(order_col))]
+    return pick_per_key(rows, keys + [window_col], rank)
+
+
+def ad_log_by_priority(imps: DataFrame, feedback: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The ad log computed without an anti join: the joined rows and the
+    clicked rows are merged, and per impression and second the clicked
+    version wins."""
+    joined = impression_feedback(imps, feedback)
+    clicked = joined.join(click_keys(clicks), KEY, "left_semi")
+    cands = (joined.withColumn("clicked", F.lit(False)).withColumn("_order", F.lit(0))
+             .unionByName(clicked.withColumn("clicked", F.lit(True)).withColumn("_order", F.lit(1)))
+             .withColumn("_window", F.floor(F.col("ts_us") / 1_000_000)))
+    return dedup_window_priority(cands, KEY, "_window", "clicked", "_order").drop("_order", "_window")

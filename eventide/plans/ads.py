@@ -43,6 +43,13 @@ def ad_log_join(spark, base_dir, out_dir: str | None = None):
     return adlog.read_split_logs(spark, out)
 
 
+def dedup_window_priority(spark, base_dir):
+    """The joined ad log, flagged by keeping per key and second the clicked
+    row when there is one, else the plain joined row."""
+    return ops.ad_log_by_priority(_t(spark, base_dir, "ad_impressions"),
+                                  _t(spark, base_dir, "ad_feedback"), _t(spark, base_dir, "ad_clicks"))
+
+
 def tumbling_window_join(spark, base_dir):
     return ops.impression_click_window_join(_t(spark, base_dir, "ad_impressions"),
                                             _t(spark, base_dir, "ad_clicks"), SECOND_US)
@@ -82,6 +89,7 @@ l AS (SELECT j.*, c.ts_us IS NOT NULL AS clicked FROM j LEFT JOIN c USING (ts_us
 
 IMPRESSION_FEEDBACK_JOIN_SQL = f"WITH {_JOINED} SELECT * FROM j"
 AD_LOG_JOIN_SQL = f"WITH {_JOINED} SELECT * FROM l"
+DEDUP_WINDOW_PRIORITY_SQL = AD_LOG_JOIN_SQL
 CLICKED_IMPRESSIONS_SQL = f"WITH {_JOINED} SELECT * FROM l WHERE clicked"
 UNCLICKED_IMPRESSIONS_SQL = f"WITH {_JOINED} SELECT * FROM l WHERE NOT clicked"
 ZONE_CLICK_RATES_SQL = f"""WITH {_JOINED}
