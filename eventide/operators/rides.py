@@ -331,5 +331,5 @@ def write_validated(rides: DataFrame, clean_dir: str, quarantine_dir: str) -> No
                .filter(F.col("_keep") > 0))
     out = counted.select(*RIDE_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_keep").cast("int")))
                          .alias("_x")).drop("_x")
-    out.write.mode("overwrite").parquet(clean_dir)
-    problems.write.mode("overwrite").parquet(quarantine_dir)
+    out.write.parquet(clean_dir)
+    problems.write.parquet(quarantine_dir)

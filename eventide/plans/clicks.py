@@ -64,7 +64,7 @@ def observed_row_count(spark, base_dir, out_dir: str | None = None):
     the write saw, counted by an observed metric in the same pass."""
     obs = Observation("rows_seen")
     raw = _raw(spark, base_dir).observe(obs, F.count(F.lit(1)).alias("rows_seen"))
-    raw.write.mode("overwrite").parquet(out_dir or work_dir(spark, "messages-copy"))
+    raw.write.parquet(out_dir or work_dir(spark, "messages-copy"))
     seen = obs.get["rows_seen"]
     return spark.createDataFrame([(int(seen),)], "rows_seen bigint")
 

@@ -34,7 +34,7 @@ def read_feedback_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_log(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
 
 
 def write_split_logs(rows: DataFrame, out_dir: str) -> None:
@@ -45,7 +45,7 @@ def write_split_logs(rows: DataFrame, out_dir: str) -> None:
     """
     (rows.select(*LOG_COLUMNS, F.when(F.col("clicked"), "clicked").otherwise("unclicked")
                  .alias("log"))
-     .write.mode("overwrite").option("header", True).partitionBy("log").csv(out_dir))
+     .write.option("header", True).partitionBy("log").csv(out_dir))
 
 
 def read_split_logs(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A file stream over a folder that keeps receiving message files.  Each
 micro-batch decodes its messages and writes the decoded rows and the
 undecodable ones to two tables.  Progress (which files were read) is saved
 in the checkpoint with every committed batch, so a stopped job resumes
-where it left off; each batch writes its own output folder in overwrite
-mode, so a batch retried after a failure replaces its earlier attempt
-instead of adding to it.
+where it left off; each batch writes its own output folder once (see
+``sources.output.write_once``), so a batch retried after a failure does
+not add its rows a second time.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.sources.messages import decode_messages, undecodable_messages
+from eventide.sources.output import write_once
 from eventide.sources.schemas import CLICK_MESSAGES
 
 
@@ -21,9 +22,8 @@ def _write_batch(target_dir: str, quarantine_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            decode_messages(batch).write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}")
-            undecodable_messages(batch).write.mode("overwrite").parquet(
-                f"{quarantine_dir}/batch={batch_id}")
+            write_once(decode_messages(batch), f"{target_dir}/batch={batch_id}")
+            write_once(undecodable_messages(batch), f"{quarantine_dir}/batch={batch_id}")
         finally:
             batch.unpersist()
     return run

@@ -8,8 +8,8 @@ is read from a small table holding one maximum per batch id (only ids
 below the current one, so a retry sees the same value), and the progress
 within the batch comes from an ordered scan in arrival order.
 
-Outputs, each in a folder named by the batch id and written with
-overwrite: per-window partial counts of the kept rows, the late rows (the
+Outputs, each in a folder named by the batch id and written once:
+per-window partial counts of the kept rows, the late rows (the
 side output) and the batch's maximum event time.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventide.functions.timecols import bucket_start
 from eventide.operators.lateness import ON_TIME
 from eventide.operators.scan import Scan, ordered_scan
+from eventide.sources.output import write_once
 
 
 def _prior_max(spark: SparkSession, progress_dir: str, batch_id: int):
@@ -48,13 +49,14 @@ def run_side_output(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
         late = m.isNotNull() & (F.unix_micros(m) >= end_us)
         classified = scanned.withColumn("_late", late).persist()
         try:
-            (classified.filter(~F.col("_late"))
-             .groupBy(*keys, "window_start").agg(F.count(F.lit(1)).alias("item_count"))
-             .write.mode("overwrite").parquet(f"{out_dir}/counts/batch={batch_id}"))
-            (classified.filter(F.col("_late")).drop("_late", "_m")
-             .write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}"))
-            (batch.agg(F.max(time_col).alias("max_time"))
-             .write.mode("overwrite").parquet(f"{out_dir}/progress/batch={batch_id}"))
+            write_once(classified.filter(~F.col("_late"))
+                       .groupBy(*keys, "window_start").agg(F.count(F.lit(1)).alias("item_count")),
+                       f"{out_dir}/counts/batch={batch_id}")
+            write_once(classified.filter(F.col("_late")).drop("_late", "_m"),
+                       f"{out_dir}/late/batch={batch_id}")
+            # progress last: a batch counts as done for later batches once it is here
+            write_once(batch.agg(F.max(time_col).alias("max_time")),
+                       f"{out_dir}/progress/batch={batch_id}")
         finally:
             classified.unpersist()
 

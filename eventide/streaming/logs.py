@@ -4,7 +4,7 @@ Each new file is a batch of log records (JSON lines with the log-line
 schema).  A micro-batch parses ``SEVERITY GROUP`` lines, writes the
 warnings to the warnings table and every invalid line, with its id and raw
 text, to a quarantine table, each into a folder named by the batch id and
-written with overwrite, so a retried batch replaces itself.
+written once, so a retried batch adds nothing twice.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators.logs import invalid_lines, warnings
+from eventide.sources.output import write_once
 from eventide.sources.schemas import LOG_LINES
 
 
@@ -33,8 +34,8 @@ def run_log_job(spark: SparkSession, log_dir: str, warnings_dir: str, quarantine
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            warnings(batch).write.mode("overwrite").parquet(f"{warnings_dir}/batch={batch_id}")
-            invalid_lines(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+            write_once(warnings(batch), f"{warnings_dir}/batch={batch_id}")
+            write_once(invalid_lines(batch), f"{quarantine_dir}/batch={batch_id}")
         finally:
             batch.unpersist()
 

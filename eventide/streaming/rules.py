@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.shapes import item_roles, pair_with_next_second
 from eventide.operators.upsert import apply_batch, read_version
+from eventide.sources.output import write_once
 from eventide.sources.schemas import SHAPE_RULES
 
 WAITING_SCHEMA = "color string, rule_name string, item_id bigint, ts timestamp, " \
@@ -34,10 +35,10 @@ def match_batch(spark: SparkSession, items: DataFrame, rules_dir: str, out_dir:
     roles = waiting.unionByName(item_roles(items, rules))
     firsts = pair_with_next_second(roles).persist()
     try:
-        (firsts.filter(F.col("partner").isNotNull())
-         .select("color", "rule_name", F.col("item_id").alias("first_item_id"),
-                 F.col("partner").alias("second_item_id"))
-         .write.mode("overwrite").parquet(f"{out_dir}/pairs/batch={batch_id}"))
+        write_once(firsts.filter(F.col("partner").isNotNull())
+                   .select("color", "rule_name", F.col("item_id").alias("first_item_id"),
+                           F.col("partner").alias("second_item_id")),
+                   f"{out_dir}/pairs/batch={batch_id}")
 
         def keep(base, rows):
             return rows

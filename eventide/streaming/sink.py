@@ -3,10 +3,11 @@
 Inside ``foreachBatch`` the batch's rows are numbered in one deterministic
 order (a skew-safe ordered scan, no single-task step) and cut into groups
 of ``threshold`` rows; the last group of a batch holds the remainder.
-Each group is one delivery unit (its own folder under the batch's folder).
-A batch is written with overwrite into a folder named by its batch id, so
-a retry or a restart after a crash rewrites the same groups: nothing is
-delivered twice and nothing is lost.
+Each group is one delivery unit (its own folder under the batch's folder,
+which is named by the batch id).  A batch whose folder is already committed
+is not delivered again, and a partial attempt is replaced by the same
+groups, so a retry or a restart after a crash delivers nothing twice and
+loses nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import Scan, ordered_scan
+from eventide.sources.output import write_once
 
 
 def group_rows(batch: DataFrame, threshold: int) -> DataFrame:
@@ -28,8 +30,8 @@ def group_rows(batch: DataFrame, threshold: int) -> DataFrame:
 def deliver_in_groups(store_dir: str, threshold: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         grouped = group_rows(batch, threshold)
-        (grouped.repartition("group_no").write.mode("overwrite").partitionBy("group_no")
-         .parquet(f"{store_dir}/batch_id={batch_id}"))
+        write_once(grouped.repartition("group_no"), f"{store_dir}/batch_id={batch_id}",
+                   partition_by=["group_no"])
     return run
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.text import drop_blocked, tokenize
+from eventide.sources.output import write_once
 from eventide.sources.schemas import BLOCKED_WORDS
 
 
@@ -54,8 +55,7 @@ def run_token_filter(lines: DataFrame, blocklist_dir: str, target_dir: str,
         except Exception:
             blocked = spark.createDataFrame([], BLOCKED_WORDS)  # nothing blocked yet
         kept = drop_blocked(tokenize(batch, ("line_id", "ingest_ts")), blocked)
-        (kept.select("line_id", "position", "token")
-         .write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id}"))
+        write_once(kept.select("line_id", "position", "token"), f"{target_dir}/batch={batch_id}")
 
     q = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
