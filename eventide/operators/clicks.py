@@ -29,19 +29,21 @@ def _window_counts(events: DataFrame, time_col: str, size: str, slide: str | Non
                     "page", "view_count"))
 
 
-def page_view_counts(events: DataFrame, size_s: int = 15, disorder_ms: int = 200) -> DataFrame:
+def page_view_counts(events: DataFrame, size_s: int = 15, disorder_ms: int = 200,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Views per page and event-time window, leaving out messages whose
     window had closed (``M - disorder >= window end``) when they arrived."""
-    c = with_lateness(events, arrival_order(), "event_time", size_s * SEC, disorder_ms * MS, 0)
+    c = with_lateness(events, arrival_order(), "event_time", size_s * SEC, disorder_ms * MS, 0,
+                      bounds_from=bounds_from)
     kept = c.filter(F.col("status") == ON_TIME)
     return (kept.groupBy("window_start", "window_end", "page")
             .agg(F.count(F.lit(1)).alias("view_count")))
 
 
 def click_lateness_report(events: DataFrame, size_s: int = 15, disorder_ms: int = 200,
-                          allowed_s: int = 60) -> DataFrame:
+                          allowed_s: int = 60, bounds_from: DataFrame | None = None) -> DataFrame:
     c = with_lateness(events, arrival_order(), "event_time", size_s * SEC, disorder_ms * MS,
-                      allowed_s * SEC)
+                      allowed_s * SEC, bounds_from=bounds_from)
     st = F.col("status")
     return (c.groupBy(floor_time("event_time", "hour").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -70,7 +72,7 @@ def idle_key_counts(events: DataFrame, timeout_s: int = 60) -> DataFrame:
     per_time = events.groupBy("page", "event_time").agg(F.count(F.lit(1)).alias("n"))
     s = ordered_scan(per_time, ["page"], [F.col("event_time")],
                      [Scan("sum", "n", "view_count", inclusive=True),
-                      Scan("next", "event_time", "_next")])
+                      Scan("next", "event_time", "_next")], bounds_from=events)
     fire = F.col("event_time") + F.expr(f"INTERVAL {timeout_s} SECONDS")
     return (s.filter(F.col("_next").isNull() | (F.col("_next") > fire))
             .select("page", F.col("event_time").alias("last_event_time"), fire.alias("fire_time"),
@@ -94,7 +96,7 @@ def dedup_with_ttl(raw: DataFrame, ttl_s: int = 3600) -> DataFrame:
 def duplicate_message_audit(raw: DataFrame) -> DataFrame:
     d = with_decoded(raw)
     s = ordered_scan(d.select("topic_partition", "msg_offset", "broker_ts", "value", "decoded"),
-                     ["value"], arrival_order(), [Scan("count", None, "_before")])
+                     ["value"], arrival_order(), [Scan("count", None, "_before")], bounds_from=raw)
     resent = _has_payload(s) & (F.col("_before") > 0)
     return (s.groupBy(F.to_date("broker_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),

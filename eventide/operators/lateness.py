@@ -29,19 +29,20 @@ ON_TIME, LATE, DROPPED = "on_time", "late_accepted", "dropped"
 
 
 def with_prior_max(df: DataFrame, order: Sequence[Column | str], time_col: str,
-                   out: str = "max_prior", keys: Sequence[str] = ()) -> DataFrame:
+                   out: str = "max_prior", keys: Sequence[str] = (),
+                   bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out`` = largest ``time_col`` among rows strictly earlier in ``order``."""
-    return ordered_scan(df, list(keys), order, [Scan("max", time_col, out)])
+    return ordered_scan(df, list(keys), order, [Scan("max", time_col, out)], bounds_from=bounds_from)
 
 
 def with_lateness(df: DataFrame, order: Sequence[Column | str], time_col: str,
                   window_us: int, delay_us: int = 0, allowed_us: int = 0,
-                  window_col: str = "window_start") -> DataFrame:
+                  window_col: str = "window_start", bounds_from: DataFrame | None = None) -> DataFrame:
     """Add the row's window (start and end), ``max_prior`` and ``status``."""
     staged = (df.withColumn(window_col, bucket_start(time_col, window_us))
               .withColumn("window_end", F.timestamp_micros(F.unix_micros(F.col(window_col))
                                                             + F.lit(window_us))))
-    m = with_prior_max(staged, order, time_col)
+    m = with_prior_max(staged, order, time_col, bounds_from=bounds_from)
     w_us = F.unix_micros(F.col("max_prior")) - F.lit(delay_us)
     e_us = F.unix_micros(F.col("window_end"))
     status = (F.when(F.col("max_prior").isNull() | (w_us < e_us), F.lit(ON_TIME))
@@ -51,7 +52,7 @@ def with_lateness(df: DataFrame, order: Sequence[Column | str], time_col: str,
 
 
 def revision_history(classified: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                     window_col: str = "window_start") -> DataFrame:
+                     window_col: str = "window_start", bounds_from: DataFrame | None = None) -> DataFrame:
     """Counts emitted per window: the on-time count when the window closes
     (revision 1), then the whole count again after each accepted late row.
 
@@ -63,7 +64,8 @@ def revision_history(classified: DataFrame, keys: Sequence[str], order: Sequence
                .groupBy(*group).agg(F.count(F.lit(1)).alias("item_count")))
     first = on_time.withColumn("revision", F.lit(1))
     late = classified.filter(F.col("status") == LATE)
-    ranked = ordered_scan(late, group, order, [Scan("count", None, "_k", inclusive=True)])
+    ranked = ordered_scan(late, group, order, [Scan("count", None, "_k", inclusive=True)],
+                          bounds_from=bounds_from)
     base = on_time.select(*group, F.col("item_count").alias("_base"))
     later = (ranked.join(base, group, "left")
              .select(*group,
@@ -84,7 +86,7 @@ def out_of_order_rows(df: DataFrame, order: Sequence[Column | str], time_col: st
     aggregate), scanned, and expanded again at the end.
     """
     collapsed = df.groupBy(*copy_columns).agg(F.count(F.lit(1)).alias("_copies"))
-    m = with_prior_max(collapsed, order, time_col)
+    m = with_prior_max(collapsed, order, time_col, bounds_from=df)
     behind = F.unix_micros(F.col("max_prior")) - F.unix_micros(F.col(time_col))
     late = m.filter(behind > tolerance_us).withColumn("_behind_us", behind)
     return late.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))) \

@@ -229,7 +229,7 @@ def event_time_order(rides: DataFrame) -> DataFrame:
     ev = first_per_event(rides)
     numbered = ordered_scan(ev, ["taxi_id"],
                             [F.col("event_time"), (~F.col("is_start")).cast("int"), F.col("ride_id")],
-                            [Scan("count", None, "seq", inclusive=True)])
+                            [Scan("count", None, "seq", inclusive=True)], bounds_from=rides)
     return numbered.select("taxi_id", F.col("seq").cast("long").alias("seq"), "ride_id",
                            "is_start", "event_time")
 
@@ -255,7 +255,8 @@ def ingest_lag_audit(rides: DataFrame, lag_s: int = 5) -> DataFrame:
 def session_window_agg(rides: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Per taxi, sessions of START times separated by more than the gap."""
     s = one_start_per_ride(rides, ["taxi_id", "event_time"]).select("taxi_id", "ride_id", "event_time")
-    numbered = with_sessions(s, "taxi_id", "event_time", [F.col("ride_id")], gap_minutes)
+    numbered = with_sessions(s, "taxi_id", "event_time", [F.col("ride_id")], gap_minutes,
+                             bounds_from=rides)
     return (numbered.groupBy("taxi_id", "session_no")
             .agg(F.min("event_time").alias("session_start"),
                  (F.max("event_time") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("session_end"),
@@ -263,17 +264,19 @@ def session_window_agg(rides: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .drop("session_no"))
 
 
-def with_sessions(df: DataFrame, key: str, time_col: str, tie_break, gap_minutes: int) -> DataFrame:
+def with_sessions(df: DataFrame, key: str, time_col: str, tie_break, gap_minutes: int,
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Number activity sessions per key: a new one starts after a gap longer
     than ``gap_minutes``.  Two skew-safe ordered scans: previous time, then
     the running count of session starts."""
     order = [F.col(time_col)] + list(tie_break)
-    prev = ordered_scan(df, [key], order, [Scan("prev", time_col, "_prev_t")])
+    prev = ordered_scan(df, [key], order, [Scan("prev", time_col, "_prev_t")], bounds_from=bounds_from)
     gap_us = gap_minutes * 60 * 1_000_000
     flagged = prev.withColumn(
         "_new", (F.col("_prev_t").isNull()
                  | (micros_between(F.col(time_col), F.col("_prev_t")) > gap_us)).cast("int"))
-    return (ordered_scan(flagged, [key], order, [Scan("sum", "_new", "session_no", inclusive=True)])
+    return (ordered_scan(flagged, [key], order, [Scan("sum", "_new", "session_no", inclusive=True)],
+                         bounds_from=df if bounds_from is None else bounds_from)
             .drop("_prev_t", "_new"))
 
 

@@ -78,7 +78,8 @@ def _comparable(df: DataFrame, c: Column) -> Column | None:
     return None
 
 
-def segment_of(df: DataFrame, order: Sequence[Column], segments: int) -> Column:
+def segment_of(df: DataFrame, order: Sequence[Column], segments: int,
+               bounds_from: DataFrame | None = None) -> Column:
     """A deterministic segment number (0 .. segments-1), non-decreasing in the
     first order column.
 
@@ -99,7 +100,8 @@ def segment_of(df: DataFrame, order: Sequence[Column], segments: int) -> Column:
     v = v.cast("double")
     probs = [i / segments for i in range(1, segments)]
     accuracy = max(10_000, 50 * segments)
-    qs = df.select(F.percentile_approx(v, probs, accuracy)).first()[0] or []
+    source = df if bounds_from is None else bounds_from
+    qs = source.select(F.percentile_approx(v, probs, accuracy)).first()[0] or []
     bounds = sorted({float(q) for q in qs if q is not None})
     if not bounds:
         return F.lit(0)
@@ -120,15 +122,22 @@ def _col(c: str | Column | None) -> Column:
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                 scans: Sequence[Scan], segments: int | None = None) -> DataFrame:
-    """Add one column per ``Scan`` to ``df``, computed in ``order`` per ``keys``."""
+                 scans: Sequence[Scan], segments: int | None = None,
+                 bounds_from: DataFrame | None = None) -> DataFrame:
+    """Add one column per ``Scan`` to ``df``, computed in ``order`` per ``keys``.
+
+    ``bounds_from`` is an optional frame holding the first order column with
+    about the same distribution (typically the raw table ``df`` was derived
+    from); the segment bounds are then taken from a one-column scan of it
+    instead of re-running the plan that produces ``df``.
+    """
     for s in scans:
         if s.kind not in KINDS:
             raise ValueError(f"unknown scan kind {s.kind!r}")
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = segments or shuffle_partitions(df.sparkSession)
-    staged = df.withColumn("_seg", segment_of(df, order_cols, n))
+    staged = df.withColumn("_seg", segment_of(df, order_cols, n, bounds_from))
 
     w = Window.partitionBy("_seg", *keys).orderBy(*order_cols)
     upto = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),

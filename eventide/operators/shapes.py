@@ -23,7 +23,8 @@ def coloured(items: DataFrame) -> DataFrame:
 
 
 def classify(items: DataFrame, allowed_us: int = 0) -> DataFrame:
-    return with_lateness(coloured(items), arrival_order(), "ts", MINUTE_US, 0, allowed_us)
+    return with_lateness(coloured(items), arrival_order(), "ts", MINUTE_US, 0, allowed_us,
+                         bounds_from=items)
 
 
 def window_counts(classified: DataFrame, keep) -> DataFrame:
@@ -46,7 +47,8 @@ def late_rows(items: DataFrame) -> DataFrame:
 
 
 def window_revisions(items: DataFrame, allowed_us: int = MINUTE_US) -> DataFrame:
-    return revision_history(classify(items, allowed_us), ["color"], arrival_order())
+    return revision_history(classify(items, allowed_us), ["color"], arrival_order(),
+                            bounds_from=items)
 
 
 def rule_versions(rules: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ def item_roles(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000)
     return roles.filter(F.col("is_first") | F.col("is_second"))
 
 
-def pair_with_next_second(roles: DataFrame) -> DataFrame:
+def pair_with_next_second(roles: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
     """Each first-role row with ``partner``: the item id of the next later
     second-role row of its colour and rule (null while none has come)."""
     nxt = ordered_scan(roles, ["color", "rule_name"], [-F.unix_micros("ts"), -F.col("item_id")],
-                       [Scan("last", F.when(F.col("is_second"), F.col("item_id")), "partner")])
+                       [Scan("last", F.when(F.col("is_second"), F.col("item_id")), "partner")],
+                       bounds_from=bounds_from)
     return nxt.filter(F.col("is_first"))
 
 
@@ -89,7 +92,7 @@ def rule_matches(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000
     So each first item's partner is the next later second item: a
     descending ordered scan per (colour, rule) finds it.
     """
-    firsts = pair_with_next_second(item_roles(items, rules, max_rule_rows))
+    firsts = pair_with_next_second(item_roles(items, rules, max_rule_rows), bounds_from=items)
     return (firsts.filter(F.col("partner").isNotNull())
             .select("color", "rule_name", F.col("item_id").alias("first_item_id"),
                     F.col("partner").alias("second_item_id")))

@@ -28,7 +28,7 @@ def click_message_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_view_counts(spark, base_dir):
-    return ops.page_view_counts(_events(spark, base_dir))
+    return ops.page_view_counts(_events(spark, base_dir), bounds_from=_raw(spark, base_dir))
 
 
 def processing_time_counts(spark, base_dir):
@@ -48,7 +48,7 @@ def idle_key_counts(spark, base_dir):
 
 
 def click_lateness_report(spark, base_dir):
-    return ops.click_lateness_report(_events(spark, base_dir))
+    return ops.click_lateness_report(_events(spark, base_dir), bounds_from=_raw(spark, base_dir))
 
 
 def dedup_with_ttl(spark, base_dir):

@@ -26,7 +26,8 @@ def hourly_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.running_top_driver(ops.hourly_tips(_fares(spark, base_dir)))
+    fares = _fares(spark, base_dir)
+    return ops.running_top_driver(ops.hourly_tips(fares), bounds_from=fares)
 
 
 def project_format(spark: SparkSession, base_dir: str) -> DataFrame:

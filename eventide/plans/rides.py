@@ -128,8 +128,9 @@ def out_of_order_audit(spark, base_dir, tolerance_s: int = 60):
 def strict_on_time_counts(spark, base_dir, delay_s: int = 60):
     """Started rides per taxi and minute, dropping each START at or behind the
     watermark ``M - delay - 1 microsecond`` at its arrival."""
-    s = ops.one_start_per_ride(_rides(spark, base_dir), ["taxi_id", "event_time"])
-    m = with_prior_max(s, [F.col("arrival_ts"), F.col("ride_id")], "event_time")
+    rides = _rides(spark, base_dir)
+    s = ops.one_start_per_ride(rides, ["taxi_id", "event_time"])
+    m = with_prior_max(s, [F.col("arrival_ts"), F.col("ride_id")], "event_time", bounds_from=rides)
     wm = F.unix_micros("max_prior") - F.lit(delay_s * 1_000_000 + 1)
     kept = m.filter(F.col("max_prior").isNull() | (F.unix_micros("event_time") > wm))
     end = F.timestamp_micros(F.unix_micros(bucket_start("event_time", MINUTE_US)) + MINUTE_US)
@@ -152,7 +153,8 @@ def session_window_join(spark, base_dir, gap_minutes: int = 30):
         "taxi_id", F.col("ride_id").alias("id"), F.col("event_time").alias("t"))
     fares = current_fares(_fares(spark, base_dir), ["taxi_id", "start_time"]).select(
         "taxi_id", F.col("ride_id").alias("id"), F.col("start_time").alias("t"))
-    pairs = session_pairs(rides, fares, "taxi_id", gap_minutes)
+    raw = _rides(spark, base_dir).filter(F.col("is_start")).select(F.col("event_time").alias("t"))
+    pairs = session_pairs(rides, fares, "taxi_id", gap_minutes, bounds_from=raw)
     return pairs.select("taxi_id", "session_start", F.col("left_id").alias("start_ride_id"),
                         F.col("right_id").alias("fare_ride_id"))
 
