@@ -63,3 +63,15 @@ def test_exact_side_output_stream(spark):
         _sorted(want.select("color", "window_start", "window_end", "item_count"))
     late = lateness.read_late(spark, out).select("item_id")
     assert _sorted(late) == _sorted(shape_ops.late_rows(items).select("item_id"))
+
+
+def test_expiring_dedup_stream(spark):
+    from eventide.operators.clicks import dedup_with_ttl
+    from eventide.streaming.keyed import run_expiring_dedup
+    raw = read_table(spark, data_dir("sf0.01"), "click_messages")
+    src, tgt, ckpt = _paths("src", "tgt", "ckpt")
+    for i, part in enumerate(_slices(raw, "broker_ts", 3)):
+        part.write.parquet(f"{src}/part={i}")
+        run_expiring_dedup(spark, src, tgt, ckpt)
+    got = spark.read.parquet(f"{tgt}/keyed").unionByName(spark.read.parquet(f"{tgt}/bare"))
+    assert _sorted(got) == _sorted(dedup_with_ttl(raw))
