@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
-from eventide.functions.timecols import bucket_start, floor_time, micros_between, minutes_between
+from eventide.functions.timecols import floor_time, micros_between, minutes_between
 from eventide.operators.dedup import current_fares, first_arrival, pick_per_key
 from eventide.operators.scan import Scan, ordered_scan
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.lateness import DROPPED, LATE, ON_TIME, revision_history, with_lateness
+from eventide.operators.lateness import DROPPED, ON_TIME, revision_history, with_lateness
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.operators.small import broadcast_if_small
 

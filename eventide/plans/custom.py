@@ -6,7 +6,6 @@ from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventide.functions.money import cents
 from eventide.operators.dedup import current_fares

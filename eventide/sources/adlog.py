@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from eventide.functions.timecols import from_micros
 from eventide.sources.schemas import AD_CLICKS, AD_FEEDBACK, AD_IMPRESSIONS

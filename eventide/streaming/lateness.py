@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import bucket_start
-from eventide.operators.lateness import ON_TIME
 from eventide.operators.scan import Scan, ordered_scan
 from eventide.sources.output import write_once
 

@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from eventide.operators import fares as fare_ops
 from eventide.operators import rides as ride_ops
 from eventide.operators import shapes as shape_ops

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators import fares as fare_ops
 from eventide.operators.dedup import current_fares
-from eventide.operators.upsert import merge_fares
 from eventide.sources.messages import decode_messages
 from eventide.sources.schemas import CLICK_MESSAGES, TAXI_FARES
 from eventide.sources.tables import read_table
