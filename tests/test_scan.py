@@ -66,3 +66,28 @@ def test_descending_order_by_negation(spark):
     df = spark.createDataFrame([(1, 10), (1, 20), (1, 30)], "k int, t long")
     out = ordered_scan(df, ["k"], [-F.col("t")], [Scan("prev", "t", "later")]).collect()
     assert {r.t: r.later for r in out} == {30: None, 20: 30, 10: 20}
+
+
+def test_hot_key_spans_many_segments(spark):
+    from eventide.operators.scan import segment_of
+    # a third of the rows on one key, the rest spread over many keys
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string, t long")
+    seg = df.withColumn("s", segment_of(df, [F.col("t")], 8))
+    per_seg = {r.s: r["count"] for r in seg.filter("k = 'hot'").groupBy("s").count().collect()}
+    assert len(per_seg) == 8
+    assert max(per_seg.values()) <= 2 * 2000 / 8
+    # segments are contiguous ranges of the order within the key
+    bounds = seg.filter("k = 'hot'").groupBy("s").agg(F.min("t").alias("lo"), F.max("t").alias("hi")) \
+        .orderBy("s").collect()
+    assert all(a.hi < b.lo for a, b in zip(bounds, bounds[1:]))
+
+
+def test_salted_top_n_equals_plain_top_n(spark):
+    from eventide.operators.topn import top_n_per_group
+    rows = [("hot" if i % 3 == 0 else f"g{i % 7}", i, (i * 37) % 101) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, id long, v long")
+    order = [F.col("v").desc(), F.col("id")]
+    plain = top_n_per_group(df, ["g"], order, 3)
+    salted = top_n_per_group(df, ["g"], order, 3, salt_column="id", salt_buckets=8)
+    assert sorted(plain.collect()) == sorted(salted.collect())
