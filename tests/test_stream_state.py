@@ -75,3 +75,24 @@ def test_expiring_dedup_stream(spark):
         run_expiring_dedup(spark, src, tgt, ckpt)
     got = spark.read.parquet(f"{tgt}/keyed").unionByName(spark.read.parquet(f"{tgt}/bare"))
     assert _sorted(got) == _sorted(dedup_with_ttl(raw))
+
+
+def test_idle_key_counts_stream(spark):
+    import datetime as dt
+    from eventide.operators.clicks import idle_key_counts
+    from eventide.sources.messages import decode_messages
+    from eventide.sources.schemas import CLICK_MESSAGES
+    from eventide.streaming.keyed import run_idle_key_counts
+    raw = read_table(spark, data_dir("sf0.01"), "click_messages")
+    src, tgt, ckpt = _paths("src", "tgt", "ckpt")
+    # the delay covers every disorder in the log (some clocks read 1970)
+    for i, part in enumerate(_slices(raw, "broker_ts", 2)):
+        part.write.parquet(f"{src}/part={i}")
+        run_idle_key_counts(spark, src, tgt, ckpt, delay="100000 days")
+    # a made-up message far in the future moves the watermark past every timer
+    spark.createDataFrame([(0, 10 ** 9, dt.datetime(9000, 1, 1),
+                            b'{"timestamp":"01-01-9000 00:00:00:000","page":"/closing"}')],
+                          CLICK_MESSAGES).write.parquet(f"{src}/part=9")
+    run_idle_key_counts(spark, src, tgt, ckpt, delay="100000 days")
+    got = spark.read.parquet(tgt)
+    assert _sorted(got) == _sorted(idle_key_counts(decode_messages(raw)))
