@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.money import cents
 from eventide.operators.dedup import current_fares
-from eventide.operators.upsert import apply_batch, merge_fares, merge_ride_status, read_version
+from eventide.operators.upsert import (apply_partitioned_batch, fare_day, merge_fares,
+                                       merge_ride_status, read_partitioned, ride_bucket)
 from eventide.operators.user_code import MergeableAggregate, window_aggregate, window_apply
 from eventide.plans._sql import CURRENT_FARES
 from eventide.plans.fares import HOURLY_TIPS_SQL
@@ -63,14 +64,16 @@ def window_custom_aggregate_tips(spark: SparkSession, base_dir: str) -> DataFram
 def fare_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Apply the fare log to a keyed current-fares table and return it."""
     table = table_dir or work_dir(spark, "current-fares")
-    apply_batch(spark, table, read_table(spark, base_dir, "taxi_fares"), merge_fares)
-    return read_version(spark, table)
+    apply_partitioned_batch(spark, table, read_table(spark, base_dir, "taxi_fares"), merge_fares,
+                            fare_day)
+    return read_partitioned(spark, table)
 
 
 def ride_status_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     table = table_dir or work_dir(spark, "ride-status")
-    apply_batch(spark, table, read_table(spark, base_dir, "taxi_rides"), merge_ride_status)
-    return read_version(spark, table)
+    apply_partitioned_batch(spark, table, read_table(spark, base_dir, "taxi_rides"),
+                            merge_ride_status, ride_bucket())
+    return read_partitioned(spark, table)
 
 
 WINDOW_APPLY_TIPS_SQL = HOURLY_TIPS_SQL

@@ -44,10 +44,10 @@ def test_hourly_winners_stream_equals_batch(spark):
         part.write.parquet(f"{src}/part={i}")
         stream = spark.readStream.schema(TAXI_FARES).parquet(src).drop("part")
         table_stream.run_hourly_winners(stream, cur, win, ckpt)   # stop and restart per slice
-    got = table_stream.read_table_version(spark, win)
+    got = table_stream.read_table_version(spark, win, partitioned=True)
     want = fare_ops.top_driver_per_hour(fare_ops.hourly_tips(fares))
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
-    cur_rows = table_stream.read_table_version(spark, cur)
+    cur_rows = table_stream.read_table_version(spark, cur, partitioned=True)
     assert sorted(cur_rows.collect(), key=repr) == sorted(current_fares(fares).collect(), key=repr)
 
 
@@ -78,7 +78,7 @@ def test_page_view_stream_publishes_closed_windows(spark):
 
 def test_ride_status_stream_upsert(spark):
     from eventide.operators.rides import ride_status
-    from eventide.operators.upsert import merge_ride_status
+    from eventide.operators.upsert import merge_ride_status, ride_bucket
     from eventide.sources.schemas import TAXI_RIDES
     rides = read_table(spark, data_dir("odd"), "taxi_rides")
     root = _root()
@@ -86,6 +86,6 @@ def test_ride_status_stream_upsert(spark):
     for i, part in enumerate(_slices(rides, "arrival_ts", 3)):
         part.write.parquet(f"{src}/part={i}")
         stream = spark.readStream.schema(TAXI_RIDES).parquet(src).drop("part")
-        table_stream.run_upsert(stream, tbl, ckpt, merge_ride_status)
-    got = table_stream.read_table_version(spark, tbl)
+        table_stream.run_upsert(stream, tbl, ckpt, merge_ride_status, part=ride_bucket(16))
+    got = table_stream.read_table_version(spark, tbl, partitioned=True)
     assert sorted(got.collect(), key=repr) == sorted(ride_status(rides).collect(), key=repr)
