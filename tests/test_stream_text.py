@@ -79,8 +79,8 @@ def test_ride_fare_pairing_stream(spark):
                     spark.readStream.schema(TAXI_FARES).parquet(fsrc).drop("part"), out, ckpt)
     got = read_pairs(spark, out)
     assert _sorted(got) == _sorted(ride_fare_enrichment(rides, fares).select(*got.columns))
-    from eventide.operators.upsert import read_version
-    waiting = read_version(spark, out + "/waiting_starts")
+    from eventide.operators.upsert import read_partitioned
+    waiting = read_partitioned(spark, out + "/waiting_starts")
     # a matched ride leaves no waiting state
     assert waiting.join(fares, "ride_id", "left_semi").count() == 0
     assert waiting.count() == rides.filter("is_start").join(fares, "ride_id", "left_anti") \
