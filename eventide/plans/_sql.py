@@ -44,7 +44,7 @@ area AS (SELECT * FROM st WHERE """ + in_area("start_lon", "start_lat") + " AND
 
 def bucket(ts: str, size_us: int) -> str:
     """Epoch-aligned bucket start of a timestamp, as a UTC timestamp."""
-    return f"make_timestamp((epoch_us({ts}) // {size_us}) * {size_us})"
+    return f"CAST(make_timestamp((epoch_us({ts}) // {size_us}) * {size_us}) AS TIMESTAMPTZ)"
 
 
 # Decoded click messages: JSON object, exact timestamp form, non-null page.
@@ -61,7 +61,7 @@ parsed AS (SELECT *, CASE WHEN ltrim(txt) LIKE '{%' AND json_valid(txt)
 dec AS (SELECT topic_partition, msg_offset, broker_ts, value,
                CASE WHEN ts_type = 'VARCHAR'
                      AND regexp_full_match(ts_text, '[0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}')
-                    THEN try_strptime(ts_text, '%d-%m-%Y %H:%M:%S:%g') END AS event_time,
+                    THEN CAST(try_strptime(ts_text, '%d-%m-%Y %H:%M:%S:%g') AS TIMESTAMPTZ) END AS event_time,
                page_text AS page
         FROM parsed),
 events AS (SELECT topic_partition, msg_offset, broker_ts, event_time, page FROM dec

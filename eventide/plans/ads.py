@@ -96,13 +96,13 @@ SELECT zone_id, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clic
        count(*) FILTER (WHERE clicked) / count(*) AS click_rate FROM l GROUP BY zone_id"""
 
 CAMPAIGN_HOURLY_CTR_SQL = f"""WITH {_JOINED},
-x AS (SELECT i.campaign_id, make_timestamp((i.ts_us // 3600000000) * 3600000000) AS hour_start,
+x AS (SELECT i.campaign_id, CAST(make_timestamp((i.ts_us // 3600000000) * 3600000000) AS TIMESTAMPTZ) AS hour_start,
              c.ts_us IS NOT NULL AS clicked FROM i LEFT JOIN c USING (ts_us, random_id))
 SELECT campaign_id, hour_start, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicked,
        count(*) FILTER (WHERE clicked) / count(*) AS ctr FROM x GROUP BY 1, 2"""
 
 TUMBLING_WINDOW_JOIN_SQL = """
-SELECT make_timestamp((i.ts_us // 1000000) * 1000000) AS window_start, i.random_id,
+SELECT CAST(make_timestamp((i.ts_us // 1000000) * 1000000) AS TIMESTAMPTZ) AS window_start, i.random_id,
        i.ts_us AS impression_ts_us, c.ts_us AS click_ts_us
 FROM ad_impressions i JOIN ad_clicks c
   ON i.random_id = c.random_id AND i.ts_us // 1000000 = c.ts_us // 1000000"""
@@ -114,7 +114,7 @@ WITH w AS (SELECT i.random_id, i.ts_us AS its, c.ts_us AS cts,
            FROM ad_impressions i JOIN ad_clicks c
              ON i.random_id = c.random_id AND abs(i.ts_us // 1000000 - c.ts_us // 1000000) <= 1),
 s AS (SELECT *, unnest(generate_series(hi - 1, lo)) AS s FROM w)
-SELECT make_timestamp(s * 1000000) AS window_start, random_id, its AS impression_ts_us,
+SELECT CAST(make_timestamp(s * 1000000) AS TIMESTAMPTZ) AS window_start, random_id, its AS impression_ts_us,
        cts AS click_ts_us FROM s"""
 
 INTERVAL_JOIN_SQL = """

@@ -79,8 +79,8 @@ SELECT {bucket('broker_ts', 15_000_000)} AS window_start,
 SLIDING_WINDOW_AGG_SQL = f"""WITH {DECODED},
 w AS (SELECT page, unnest([epoch_us(event_time) // 300000000,
                            epoch_us(event_time) // 300000000 - 1]) AS k FROM events)
-SELECT make_timestamp(k * 300000000) AS window_start,
-       make_timestamp(k * 300000000) + INTERVAL 10 MINUTE AS window_end, page,
+SELECT CAST(make_timestamp(k * 300000000) AS TIMESTAMPTZ) AS window_start,
+       CAST(make_timestamp(k * 300000000) AS TIMESTAMPTZ) + INTERVAL 10 MINUTE AS window_end, page,
        count(*) AS view_count FROM w GROUP BY 1, 2, 3"""
 
 TOP_PAGES_PER_MINUTE_SQL = f"""WITH {DECODED},

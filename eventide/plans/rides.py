@@ -202,8 +202,8 @@ SELECT taxi_id, {bucket('event_time', 20_000_000)} + INTERVAL 20 SECOND AS windo
 FROM st GROUP BY 1, 2"""
 
 OFFSET_TUMBLING_WINDOW_SQL = f"""WITH {ONE_START},
-b AS (SELECT *, make_timestamp(((epoch_us(event_time) - 900000000) // 3600000000) * 3600000000
-                               + 900000000) AS ws FROM st)
+b AS (SELECT *, CAST(make_timestamp(((epoch_us(event_time) - 900000000) // 3600000000) * 3600000000
+                               + 900000000) AS TIMESTAMPTZ) AS ws FROM st)
 SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end, count(*) AS ride_count,
        sum(passenger_cnt) AS passenger_sum
 FROM b GROUP BY ws"""

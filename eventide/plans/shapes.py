@@ -48,7 +48,7 @@ _CLASSIFIED = """WITH
 i AS (SELECT * FROM shape_items WHERE color IS NOT NULL),
 m AS (SELECT *, max(ts) OVER (ORDER BY arrival_ts, item_id
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mp,
-             make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS window_start
+             CAST(make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS TIMESTAMPTZ) AS window_start
       FROM i),
 c AS (SELECT *, window_start + INTERVAL 1 MINUTE AS window_end,
              CASE WHEN mp IS NULL OR mp < window_start + INTERVAL 1 MINUTE THEN 'on_time'

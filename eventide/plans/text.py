@@ -35,8 +35,8 @@ tok AS (SELECT line_id, ingest_ts, CAST(generate_subscripts(string_split(t, ' ')
 TOKENIZE_POSITIONS_SQL = _TOKENS + " SELECT line_id, position, token FROM tok"
 
 WINDOWED_WORD_COUNT_SQL = _TOKENS + """
-SELECT make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000) AS window_start,
-       make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000) + INTERVAL 5 SECOND AS window_end,
+SELECT CAST(make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000) AS TIMESTAMPTZ) AS window_start,
+       CAST(make_timestamp((epoch_us(ingest_ts) // 5000000) * 5000000) AS TIMESTAMPTZ) + INTERVAL 5 SECOND AS window_end,
        token, count(*) AS count, sum(position) AS position_sum FROM tok GROUP BY 1, 2, 3"""
 
 CONTROL_STREAM_BLOCKLIST_SQL = _TOKENS + """,
