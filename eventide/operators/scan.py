@@ -13,8 +13,9 @@ one key to one task, and a global order (no key) to a single task.
    fixed-size sketch).  The bounds are fixed literals, so every use of the
    segment number agrees and a re-run after a lost executor assigns the
    same segments.  Within every key, segments are contiguous ranges of the
-   order, and a key that holds a third of all rows spans about a third of
-   the segments;
+   order.  Each segment holds about an equal share of all rows, so a key
+   that holds a third of all rows is spread over many segments, never
+   gathered into one task;
 2. a window inside each ``(segment, key)`` computes the local running value;
 3. a small summary per ``(segment, key)`` is scanned across segments to get
    what earlier segments contribute (the carry), and joined back.
@@ -26,9 +27,10 @@ it into a broadcast from its measured size).
 
 Order columns are ascending; express a descending order by negating a
 numeric column.  The first order column should be numeric or a time; for
-other types every key is a single segment.  Rows tied on all order columns are in the same segment
-but their relative order is arbitrary: callers pass a total order, or a
-scan whose result does not depend on the order of ties.
+other types every key is a single segment.  Rows tied on all order
+columns are in the same segment but their relative order is arbitrary:
+callers pass a total order, or a scan whose result does not depend on the
+order of ties.
 """
 
 from __future__ import annotations
