@@ -34,8 +34,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 FIRST_CODE, SURROGATES, N_SURROGATES = 256, 0xD800, 0x800
 CHARACTER = "chr(({0} + 256 + CASE WHEN {0} + 256 < 55296 THEN 0 ELSE 2048 END)::INTEGER)"
 
-# Words per recursive query, which bounds the memory of one query.
-WORDS_AT_ONCE = 200_000
+# Words per recursive query, words or ids of the rows handled at once, and
+# words whose tokens a process remembers.  They bound a task's memory.
+WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 50_000, 1_500_000, 1_000_000
 
 MERGE_TABLE = f"""
 CREATE TABLE merges AS
@@ -70,7 +71,7 @@ SELECT arg_min(tokens, length(tokens)) AS tokens FROM step GROUP BY word ORDER B
 
 DECODE_WORDS = """
 SELECT unhex(string_agg(piece, '' ORDER BY place)) AS bytes
-FROM (SELECT word, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM words)
+FROM (SELECT word, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM coded_words)
 JOIN vocabulary ON id = token
 GROUP BY word ORDER BY word
 """
@@ -136,18 +137,65 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(values.astype("<u4"))])
 
 
+def _decode_words(words: pa.Array, ranks: bytes) -> pa.Array:
+    """The bytes that the packed ids of each word stand for."""
+    con = _tables(ranks)[0]
+    parts = []
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        some = words.slice(at, WORDS_AT_ONCE).to_pylist()
+        ends = np.cumsum([0, *(len(w) // 4 for w in some)])
+        con.register("coded_words", pa.table({
+            "word": pa.array(range(len(some)), pa.int32()),
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                            pa.array(np.frombuffer(b"".join(some), "<u4")))}))
+        parts += con.sql(DECODE_WORDS).to_arrow_table()["bytes"].chunks
+    return pa.concat_arrays([pa.array([], pa.binary()), *(p.cast(pa.binary()) for p in parts)])
+
+
+class _Memory:
+    """What a function made of the words that this process has met.
+
+    All is forgotten when there are too many.
+    """
+
+    def __init__(self, function, words: pa.DataType, made: pa.DataType) -> None:
+        self.function, self.types = function, (words, made)
+        self.words, self.made = pa.array([], words), pa.array([], made)
+
+    def of(self, words: pa.Array, ranks: bytes) -> pa.Array:
+        if len(self.words) > REMEMBERED:
+            self.words, self.made = (pa.array([], t) for t in self.types)
+        places = pc.index_in(words, value_set=self.words)
+        new = places.is_null()
+        if pc.any(new).as_py():
+            fresh, known = words.filter(new), len(self.words)
+            self.words = pa.concat_arrays([self.words, fresh])
+            self.made = pa.concat_arrays([self.made, self.function(fresh, ranks)])
+            at = places.fill_null(0).to_numpy().copy()
+            at[new.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
+            places = pa.array(at)
+        return self.made.take(places)
+
+
+@lru_cache(maxsize=2)
+def _memories(ranks: bytes) -> tuple[_Memory, _Memory]:
+    """For encoding and for decoding."""
+    return (_Memory(_encode_words, pa.string(), pa.list_(pa.uint32())),
+            _Memory(_decode_words, pa.large_binary(), pa.binary()))
+
+
 def _encode_pieces(pieces: pa.Array, ranks: bytes) -> pa.Array:
     """Packed ids of each row of a list<string> column without nulls."""
     rows = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
     coded = pieces.flatten().dictionary_encode()
-    taken = _encode_words(coded.dictionary, ranks).take(coded.indices)
+    taken = _memories(ranks)[0].of(coded.dictionary, ranks).take(coded.indices)
     ends = taken.offsets.to_numpy()[rows.astype(np.int64)] if len(taken) else rows
     return _packed(taken.flatten().to_numpy(), ends - ends[0])
 
 
 def _decode_packed(packed: pa.Array, ranks: bytes) -> pa.Array:
     """The bytes of each row of packed ids; a null row has none."""
-    con, _, spaced = _tables(ranks)
+    spaced = _tables(ranks)[2]
     values = packed.fill_null(b"").to_pylist()
     ids = np.frombuffer(b"".join(values), "<u4")
     if len(ids) and ids.max() >= len(spaced):
@@ -159,18 +207,24 @@ def _decode_packed(packed: pa.Array, ranks: bytes) -> pa.Array:
     if not len(starts):
         return pa.array([b""] * len(values), pa.binary())
     coded = _packed(ids, np.append(starts, len(ids))).dictionary_encode()
-    distinct = [np.frombuffer(w, "<u4") for w in coded.dictionary.to_pylist()]
-    con.register("words", pa.table({
-        "word": pa.array(range(len(distinct)), pa.int32()),
-        "ids": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, distinct)]), pa.int32()),
-                                        pa.array(np.concatenate(distinct), pa.uint32()))}))
-    words = con.sql(DECODE_WORDS).to_arrow_table()["bytes"].combine_chunks()
-    con.unregister("words")
+    words = _memories(ranks)[1].of(coded.dictionary, ranks)
     texts = pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, rows), pa.int32()),
                                      words.take(coded.indices))
     return pc.binary_join(texts, b"")
 
 
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows that are large together; a larger row is alone."""
+    values = batch.column(column)
+    length = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.divide(pc.binary_length(values), 4)
+    ends, first = np.cumsum(length.fill_null(0).to_numpy(zero_copy_only=False)), 0
+    while first < batch.num_rows:
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + SIZE_AT_ONCE, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _append(df: DataFrame, column: str, source: str, function, drop: bool) -> DataFrame:
     """df with ``function`` of the column ``source`` as binary ``column``."""
     kept = [c for c in df.columns if c != column and not (drop and c == source)]
@@ -178,9 +232,9 @@ def _append(df: DataFrame, column: str, source: str, function, drop: bool) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = function(batch.column(source)).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), made],
+            for part in _slices(batch, source):
+                made = function(part.column(source)).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), made],
                                                  names=[*kept, column])
 
     return df.mapInArrow(run, schema)
