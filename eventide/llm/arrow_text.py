@@ -8,9 +8,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from eventide.session import prepare
+
 # Bytes and texts taken at once, which bounds the memory of what is computed
 # from them; a longer text is taken alone.
-CHUNK_BYTES, CHUNK_TEXTS = 4 << 20, 2048
+CHUNK_BYTES, CHUNK_TEXTS = 1 << 20, 512
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -83,6 +85,7 @@ def append_columns(df: DataFrame, source: str, added: T.StructType, function) ->
     ``function(column)`` returns one Arrow array per field of ``added``.  A
     column of ``df`` that has the name of a new one is replaced.
     """
+    prepare(df.sparkSession)
     new = added.fieldNames()
     kept = [c for c in df.columns if c not in new]
     inputs = df.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{source}`").cast("string").alias("text to read"))

@@ -24,6 +24,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from eventide.session import prepare
+
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -36,7 +38,7 @@ CHARACTER = "chr(({0} + 256 + CASE WHEN {0} + 256 < 55296 THEN 0 ELSE 2048 END):
 
 # Words per recursive query, words or ids of the rows handled at once, and
 # words whose tokens a process remembers.  They bound a task's memory.
-WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 50_000, 1_500_000, 1_000_000
+WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 20_000, 500_000, 400_000
 
 MERGE_TABLE = f"""
 CREATE TABLE merges AS
@@ -227,6 +229,7 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
 
 def _append(df: DataFrame, column: str, source: str, function, drop: bool) -> DataFrame:
     """df with ``function`` of the column ``source`` as binary ``column``."""
+    prepare(df.sparkSession)
     kept = [c for c in df.columns if c != column and not (drop and c == source)]
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(column, T.BinaryType())])
 
@@ -236,6 +239,7 @@ def _append(df: DataFrame, column: str, source: str, function, drop: bool) -> Da
                 made = function(part.column(source)).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), made],
                                                  names=[*kept, column])
+                pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
