@@ -39,8 +39,10 @@ def build_session(master: str | None = None, app_name: str = "eventide",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings that results depend on in an existing session."""
+    """Pin the settings that results and task memory depend on in an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Rows of long texts make large batches: a worker holds several copies of one.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark
 
 
@@ -52,13 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; only when no folder is
-    configured (local runs and tests) is a fresh one made and registered.
+    configured is a fresh one made and registered, and only for a local master:
+    executors on other machines would not see it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             root = tempfile.mkdtemp(prefix="eventide-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
