@@ -1,29 +1,25 @@
-"""Iteration with a feedback edge, as a recursive query.
+"""Iteration with a feedback edge, in closed form.
 
-A step is applied to every row at least once; results that pass the
-feedback predicate go round again and the others are emitted.  Spark runs
-this as ``WITH RECURSIVE``: each round is a distributed job over only the
-rows still in flight, and the loop ends when no row is fed back.
+A step is applied to every row at least once; results that pass the feedback
+predicate go round again and the others are emitted.  Each row counts down by
+itself, so its last value and the number of steps follow from its first value:
+no rounds, no shuffle and no limit on either.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def countdown(values: DataFrame) -> DataFrame:
     """Subtract one from ``start_value`` until the result is 0 or less.
 
     Input: ``ride_id``, ``start_value``.  Output: ride_id, start_value,
-    final_value, steps (the number of subtractions applied).
+    final_value, steps (the number of subtractions applied).  A row without a
+    value is never emitted.
     """
-    spark = values.sparkSession
-    return spark.sql(
-        """
-        WITH RECURSIVE walk(ride_id, start_value, value, steps) AS (
-            SELECT ride_id, start_value, start_value - 1, 1 FROM {values}
-            UNION ALL
-            SELECT ride_id, start_value, value - 1, steps + 1 FROM walk WHERE value > 0
-        )
-        SELECT ride_id, start_value, value AS final_value, steps FROM walk WHERE value <= 0
-        """, values=values)
+    steps = F.greatest(F.col("start_value"), F.lit(1))
+    return (values.filter(F.col("start_value").isNotNull())
+            .select("ride_id", "start_value", (F.col("start_value") - steps).cast("int").alias("final_value"),
+                    steps.cast("int").alias("steps")))

@@ -205,13 +205,13 @@ def ride_status(rides: DataFrame) -> DataFrame:
 
 def ride_fare_reconciliation(rides: DataFrame, fares: DataFrame) -> DataFrame:
     started = (starts(rides).groupBy("ride_id")
-               .agg(F.min("driver_id").alias("ride_driver")))
+               .agg(F.min("driver_id").alias("ride_driver")).withColumn("_started", F.lit(True)))
     fared = (pick_per_key(fares.select("ride_id", "driver_id", "arrival_ts"), ["ride_id"],
                           [F.col("arrival_ts"), F.col("driver_id")])
-             .select("ride_id", F.col("driver_id").alias("fare_driver")))
+             .select("ride_id", F.col("driver_id").alias("fare_driver"), F.lit(True).alias("_fared")))
     j = started.join(fared, "ride_id", "full_outer")
-    issue = F.when(F.col("fare_driver").isNull(), "no_fare").otherwise("no_ride")
-    return (j.filter(F.col("ride_driver").isNull() | F.col("fare_driver").isNull())
+    issue = F.when(F.col("_fared").isNull(), "no_fare").otherwise("no_ride")
+    return (j.filter(F.col("_started").isNull() | F.col("_fared").isNull())
             .select("ride_id", issue.alias("issue"),
                     F.coalesce("ride_driver", "fare_driver").alias("driver_id")))
 

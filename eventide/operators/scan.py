@@ -80,19 +80,24 @@ def _comparable(df: DataFrame, c: Column) -> Column | None:
     return None
 
 
+# Quantiles that segment bounds are laid between.
+COARSE = 64
+
+
 def segment_of(df: DataFrame, order: Sequence[Column], segments: int,
                bounds_from: DataFrame | None = None) -> Column:
     """A deterministic segment number (0 .. segments-1), non-decreasing in the
     first order column.
 
-    Bounds are the approximate quantiles of that column, from one
-    aggregation pass whose sketch has a fixed size (partial aggregation, no
-    shuffle of rows); they become literals of the plan, so every use of the
-    segment number, and every retried task, agrees.  Quantiles follow the
-    density of the data, so a hot key or a busy time span is cut into as
-    many segments as its share of the rows.  Rows equal on the first column
-    share a segment, which keeps each segment a contiguous range of the
-    order, for every key.
+    Up to ``COARSE`` approximate quantiles of that column, from one
+    aggregation pass with a sketch of fixed size, become literals of the plan;
+    between two of them segments have equal width.  So neither the plan nor
+    the sketch grows with the number of segments, and every use of the segment
+    number, and every retried task, agrees.  Quantiles follow the density of
+    the data, so a hot key or a busy time span is cut into about as many
+    segments as its share of the rows.  Rows equal on the first column share a
+    segment, which keeps each segment a contiguous range of the order, for
+    every key.
     """
     if segments <= 1 or not order:
         return F.lit(0)
@@ -100,21 +105,28 @@ def segment_of(df: DataFrame, order: Sequence[Column], segments: int,
     if v is None:
         return F.lit(0)
     v = v.cast("double")
-    probs = [i / segments for i in range(1, segments)]
-    accuracy = max(10_000, 50 * segments)
+    coarse = min(segments, COARSE)
+    probs = [i / coarse for i in range(coarse + 1)]
     source = df if bounds_from is None else bounds_from
-    qs = source.select(F.percentile_approx(v, probs, accuracy)).first()[0] or []
+    qs = source.select(F.percentile_approx(v, probs, 10_000)).first()[0] or []
     bounds = sorted({float(q) for q in qs if q is not None})
-    if not bounds:
+    if len(bounds) < 2:
         return F.lit(0)
+    per_range = -(-segments // coarse)
+
+    def within(i: int) -> Column:
+        """The segment of a value from bound i up to the next one."""
+        share = (v - F.lit(bounds[i])) / F.lit(bounds[i + 1] - bounds[i])
+        inner = F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * per_range)
+        return F.lit(i * per_range) + F.least(inner, F.lit(per_range - 1)).cast("int")
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
-            return F.lit(lo)
+            return within(lo) if per_range > 1 else F.lit(lo)
         mid = (lo + hi + 1) // 2
-        return F.when(v < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+        return F.when(v < F.lit(bounds[mid]), build(lo, mid - 1)).otherwise(build(mid, hi))
 
-    return F.coalesce(build(0, len(bounds)), F.lit(0))
+    return F.coalesce(build(0, len(bounds) - 2), F.lit(0))
 
 
 def _col(c: str | Column | None) -> Column:

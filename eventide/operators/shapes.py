@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from eventide.operators.lateness import DROPPED, ON_TIME, revision_history, with_lateness
 from eventide.operators.scan import Scan, ordered_scan
-from eventide.operators.small import broadcast_if_small
 
 def arrival_order():
     return [F.col("arrival_ts"), F.col("item_id")]
@@ -58,19 +57,19 @@ def rule_versions(rules: DataFrame) -> DataFrame:
                         F.lead("valid_from").over(w).alias("valid_to"))
 
 
-def item_roles(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000) -> DataFrame:
+def item_roles(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Items joined to the rule version in force at their time, with their
-    roles under it: ``is_first`` and ``is_second``.  The versions are a small
-    table, broadcast after its size is checked, so they reach every task."""
-    versions = broadcast_if_small(rule_versions(rules), max_rule_rows)
+    roles under it: ``is_first`` and ``is_second``.  Each version stands once
+    for each of its shapes, so an item meets only versions that name its shape."""
+    shape = F.explode(F.array_distinct(F.array("first_shape", "second_shape"))).alias("of_shape")
+    versions = rule_versions(rules).select("*", shape)
     it = items.filter(F.col("color").isNotNull() & F.col("shape").isNotNull())
-    cond = (it["ts"] >= versions["valid_from"]) & (
+    cond = (it["shape"] == versions["of_shape"]) & (it["ts"] >= versions["valid_from"]) & (
         versions["valid_to"].isNull() | (it["ts"] < versions["valid_to"]))
-    roles = (it.join(versions, cond, "inner")
-             .select("color", "rule_name", "item_id", "ts",
-                     (F.col("shape") == F.col("first_shape")).alias("is_first"),
-                     (F.col("shape") == F.col("second_shape")).alias("is_second")))
-    return roles.filter(F.col("is_first") | F.col("is_second"))
+    return (it.join(versions, cond, "inner")
+            .select("color", "rule_name", "item_id", "ts",
+                    F.coalesce(F.col("shape") == F.col("first_shape"), F.lit(False)).alias("is_first"),
+                    F.coalesce(F.col("shape") == F.col("second_shape"), F.lit(False)).alias("is_second")))
 
 
 def pair_with_next_second(roles: DataFrame, bounds_from: DataFrame | None = None) -> DataFrame:
@@ -82,7 +81,7 @@ def pair_with_next_second(roles: DataFrame, bounds_from: DataFrame | None = None
     return nxt.filter(F.col("is_first"))
 
 
-def rule_matches(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000) -> DataFrame:
+def rule_matches(items: DataFrame, rules: DataFrame) -> DataFrame:
     """Per colour and rule, pair each waiting first-shape item with the next
     second-shape item.
 
@@ -92,7 +91,7 @@ def rule_matches(items: DataFrame, rules: DataFrame, max_rule_rows: int = 10_000
     So each first item's partner is the next later second item: a
     descending ordered scan per (colour, rule) finds it.
     """
-    firsts = pair_with_next_second(item_roles(items, rules, max_rule_rows), bounds_from=items)
+    firsts = pair_with_next_second(item_roles(items, rules), bounds_from=items)
     return (firsts.filter(F.col("partner").isNotNull())
             .select("color", "rule_name", F.col("item_id").alias("first_item_id"),
                     F.col("partner").alias("second_item_id")))

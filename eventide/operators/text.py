@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.small import broadcast_if_small
-
 
 def tokenize(lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per token: trailing U+0020 spaces removed, then split at every
@@ -26,15 +24,13 @@ def windowed_word_count(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
                     "token", "count", "position_sum"))
 
 
-def drop_blocked(tokens: DataFrame, blocked: DataFrame, time_col: str = "ingest_ts",
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def drop_blocked(tokens: DataFrame, blocked: DataFrame, time_col: str = "ingest_ts") -> DataFrame:
     """Drop tokens whose word was blocked at or before the token's time.
 
-    The blocklist is reduced to its earliest block time per word; it is
-    broadcast when its checked size allows, otherwise joined by shuffle.
+    The blocklist is reduced to its earliest block time per word; adaptive
+    execution broadcasts it when its measured size allows.
     """
-    first_block = blocked.groupBy("word").agg(F.min("blocked_at").alias("_blocked_at"))
-    side = broadcast_if_small(first_block, max_broadcast_rows)
+    side = blocked.groupBy("word").agg(F.min("blocked_at").alias("_blocked_at"))
     j = tokens.join(side, tokens["token"] == side["word"], "left")
     keep = F.col("_blocked_at").isNull() | (F.col(time_col) < F.col("_blocked_at"))
     return j.filter(keep).drop("word", "_blocked_at")

@@ -66,7 +66,9 @@ def grouped_map(df: DataFrame, group: Sequence[str],
         change[0] = True
         for c in group:
             col = pdf[c]
-            change[1:] |= (col.ne(col.shift())).to_numpy()[1:]
+            before = col.shift()
+            # two nulls are the same key
+            change[1:] |= (col.ne(before) & ~(col.isna() & before.isna())).to_numpy(dtype=bool)[1:]
         return np.flatnonzero(change)
 
     def call(pdf: pd.DataFrame, starts, stop: int) -> list:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.functions.money import cents
 from eventide.operators.dedup import current_fares
-from eventide.operators.upsert import (apply_partitioned_batch, fare_day, merge_fares,
+from eventide.operators.upsert import (apply_partitioned_batch, merge_fares,
                                        merge_ride_status, read_partitioned, ride_bucket)
 from eventide.operators.user_code import MergeableAggregate, window_aggregate, window_apply
 from eventide.plans._sql import CURRENT_FARES
@@ -62,10 +62,14 @@ def window_custom_aggregate_tips(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def fare_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Apply the fare log to a keyed current-fares table and return it."""
+    """Apply the fare log to a keyed current-fares table and return it.
+
+    The table is partitioned by ride, which no correction changes, so any
+    split of the log into runs gives the same table.
+    """
     table = table_dir or work_dir(spark, "current-fares")
     apply_partitioned_batch(spark, table, read_table(spark, base_dir, "taxi_fares"), merge_fares,
-                            fare_day)
+                            ride_bucket())
     return read_partitioned(spark, table)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from eventide.functions.timecols import from_micros
+from eventide.sources.output import exists
 from eventide.sources.schemas import AD_CLICKS, AD_FEEDBACK, AD_IMPRESSIONS
 
 LOG_COLUMNS = ["ts_us", "random_id", "user_id", "campaign_id", "group_id", "ad_id",
@@ -52,10 +53,8 @@ def read_split_logs(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = StructType(list(RESULT_SCHEMA.fields))
     parts = []
     for name, flag in (("clicked", True), ("unclicked", False)):
-        try:
-            df = read_log(spark, f"{out_dir}/log={name}", schema)
-        except Exception:
-            # the log is absent when no row fell into it
-            df = spark.createDataFrame([], schema)
+        path = f"{out_dir}/log={name}"
+        # the log is absent when no row fell into it
+        df = read_log(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
         parts.append(df.withColumn("clicked", F.lit(flag).cast(BooleanType())))
     return parts[0].unionByName(parts[1])

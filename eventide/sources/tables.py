@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventide.session import prepare
 from eventide.sources.schemas import TABLES
 
 
@@ -13,6 +14,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw table stored as Parquet under ``base_dir``."""
+    prepare(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 

@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import bucket_start
 from eventide.operators.scan import Scan, ordered_scan
-from eventide.sources.output import write_once
+from eventide.sources.output import exists, write_once
 
 
 def _prior_max(spark: SparkSession, progress_dir: str, batch_id: int):
-    try:
-        p = spark.read.parquet(progress_dir)
-    except Exception:
+    if not exists(spark, progress_dir):
         return None  # no earlier batch has finished
+    p = spark.read.parquet(progress_dir)
     return p.filter(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
 
 

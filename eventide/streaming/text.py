@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.text import drop_blocked, tokenize
-from eventide.sources.output import write_once
+from eventide.sources.output import exists, write_once
 from eventide.sources.schemas import BLOCKED_WORDS
 
 
@@ -50,9 +50,9 @@ def run_token_filter(lines: DataFrame, blocklist_dir: str, target_dir: str,
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
+        if exists(spark, blocklist_dir):
             blocked = spark.read.schema(BLOCKED_WORDS).parquet(blocklist_dir)
-        except Exception:
+        else:
             blocked = spark.createDataFrame([], BLOCKED_WORDS)  # nothing blocked yet
         kept = drop_blocked(tokenize(batch, ("line_id", "ingest_ts")), blocked)
         write_once(kept.select("line_id", "position", "token"), f"{target_dir}/batch={batch_id}")
