@@ -38,7 +38,7 @@ CHARACTER = "chr(({0} + 256 + CASE WHEN {0} + 256 < 55296 THEN 0 ELSE 2048 END):
 
 # Words per recursive query, words or ids of the rows handled at once, and
 # words whose tokens a process remembers.  They bound a task's memory.
-WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 20_000, 500_000, 400_000
+WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 50_000, 1_000_000, 1_000_000
 
 MERGE_TABLE = f"""
 CREATE TABLE merges AS
