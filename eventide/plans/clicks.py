@@ -10,7 +10,9 @@ from eventide.operators import clicks as ops
 from eventide.plans._sql import DECODED, bucket
 from eventide.session import work_dir
 from eventide.sources.messages import decode_messages
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, table_files
+from eventide.streaming.clicks import publish_open_windows, read_published, run_page_views
+from eventide.streaming.ingest import read_loaded, run_ingest
 
 
 def _raw(spark, base_dir) -> DataFrame:
@@ -22,13 +24,20 @@ def _events(spark, base_dir) -> DataFrame:
 
 
 def click_message_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed page-click events; undecodable messages are excluded (the
-    streaming ingest job writes them to a quarantine table)."""
-    return _events(spark, base_dir)
+    """Load the messages into a table of typed page-click events, and those that
+    do not decode into a quarantine table beside it; return the events."""
+    out = work_dir(spark, "click-events")
+    run_ingest(spark, table_files(base_dir, "click_messages"), f"{out}/events", f"{out}/quarantine", f"{out}/progress")
+    return read_loaded(spark, f"{out}/events")
 
 
 def page_view_counts(spark, base_dir):
-    return ops.page_view_counts(_events(spark, base_dir), bounds_from=_raw(spark, base_dir))
+    """Count page views as a stream and publish each window; return what was published."""
+    out = work_dir(spark, "page-views")
+    run_page_views(spark, table_files(base_dir, "click_messages"), f"{out}/published", f"{out}/quarantine",
+                   f"{out}/state", f"{out}/progress")
+    publish_open_windows(spark, f"{out}/published", f"{out}/state")
+    return read_published(spark, f"{out}/published")
 
 
 def processing_time_counts(spark, base_dir):

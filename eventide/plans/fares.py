@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators import fares as ops
 from eventide.operators.dedup import current_fares
 from eventide.plans._sql import CURRENT_FARES, cents
+from eventide.session import work_dir
 from eventide.sources.tables import read_table
 
 
@@ -21,8 +22,12 @@ def hourly_tips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship: the driver with the largest tip total in each hour."""
-    return ops.top_driver_per_hour(ops.hourly_tips(_fares(spark, base_dir)))
+    """Flagship: the driver with the largest tip total in each hour, written as a table.
+
+    ``streaming.tables.run_hourly_winners`` keeps the same table from a stream."""
+    table = work_dir(spark, "hourly-winners")
+    ops.top_driver_per_hour(ops.hourly_tips(_fares(spark, base_dir))).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def running_top_driver(spark: SparkSession, base_dir: str) -> DataFrame:

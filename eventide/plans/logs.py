@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import logs as ops
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table, table_files
+from eventide.streaming.logs import read_warnings, run_log_job
 
 
 def _lines(spark, base_dir) -> DataFrame:
@@ -13,7 +15,12 @@ def _lines(spark, base_dir) -> DataFrame:
 
 
 def log_severity_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.warnings(_lines(spark, base_dir))
+    """Write the warnings of a growing log, and its invalid lines to a quarantine
+    table; return the warnings."""
+    out = work_dir(spark, "log-warnings")
+    run_log_job(stream_table(spark, table_files(base_dir, "log_lines"), "log_lines"),
+                f"{out}/warnings", f"{out}/quarantine", f"{out}/progress")
+    return read_warnings(spark, f"{out}/warnings")
 
 
 def warning_counts_per_group(spark, base_dir):

@@ -13,7 +13,10 @@ from eventide.operators.iterate import countdown
 from eventide.operators.lateness import out_of_order_rows, with_prior_max
 from eventide.plans._sql import (AREA_STARTS, CURRENT_FARES, FIRST_EVENT, FIRST_RIDE_ORDER, ONE_START,
                                  bucket)
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table, table_files
+from eventide.streaming.pairing import read_pairs, run_pairing
+from eventide.streaming.tables import run_first_arrivals
 
 MINUTE_US = 60 * 1_000_000
 
@@ -84,7 +87,11 @@ def ride_fare_reconciliation(spark, base_dir):
 
 
 def ride_fare_enrichment(spark, base_dir):
-    return ops.ride_fare_enrichment(_rides(spark, base_dir), _fares(spark, base_dir))
+    """Pair the streams of rides and fares; return the table of pairs."""
+    out = work_dir(spark, "ride-fares")
+    run_pairing(*(stream_table(spark, table_files(base_dir, n), n) for n in ("taxi_rides", "taxi_fares")),
+                out, f"{out}/checkpoint")
+    return read_pairs(spark, out)
 
 
 def event_time_order(spark, base_dir):
@@ -92,7 +99,11 @@ def event_time_order(spark, base_dir):
 
 
 def dedup_first_per_key(spark, base_dir):
-    return ops.first_per_event(_rides(spark, base_dir)).select(*ops.RIDE_COLUMNS)
+    """Write each event's first arrival from a stream of events; return the table."""
+    out = work_dir(spark, "first-events")
+    run_first_arrivals(stream_table(spark, table_files(base_dir, "taxi_rides"), "taxi_rides"),
+                       ["ride_id", "is_start"], f"{out}/events", f"{out}/progress")
+    return spark.read.parquet(f"{out}/events").select(*ops.RIDE_COLUMNS)
 
 
 def merge_streams(spark, base_dir):
@@ -108,7 +119,11 @@ def session_window_agg(spark, base_dir):
 
 
 def ride_event_validation(spark, base_dir):
-    return ops.ride_event_problems(_rides(spark, base_dir))
+    """Write clean events to one table and failures with their reasons to another;
+    return the failures."""
+    out = work_dir(spark, "validated-rides")
+    ops.write_validated(_rides(spark, base_dir), f"{out}/clean", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def iterate_until(spark, base_dir):

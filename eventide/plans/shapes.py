@@ -5,13 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import shapes as ops
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table, table_files, table_path
+from eventide.streaming.lateness import read_late, run_side_output
+from eventide.streaming.rules import read_pairs, run_rule_matching
 
 
 def _items(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "shape_items")
 
 
+def _item_stream(spark, base_dir) -> DataFrame:
+    return stream_table(spark, table_files(base_dir, "shape_items"), "shape_items")
+
+
 def _rules(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "shape_rules")
 
@@ -29,7 +36,12 @@ def window_revision_history(spark, base_dir):
 
 
 def late_rows_side_output(spark, base_dir):
-    return ops.late_rows(_items(spark, base_dir))
+    """Split the stream of items into window counts and late items; return the
+    table of late items."""
+    out = work_dir(spark, "late-items")
+    run_side_output(ops.coloured(_item_stream(spark, base_dir)), ["color"], ops.arrival_order(), "ts",
+                    ops.MINUTE_US, out, f"{out}/checkpoint")
+    return read_late(spark, out).select("item_id", "color", "ts", "arrival_ts", "window_start")
 
 
 def shape_rule_versions(spark, base_dir):
@@ -37,7 +49,10 @@ def shape_rule_versions(spark, base_dir):
 
 
 def broadcast_rule_match(spark, base_dir):
-    return ops.rule_matches(_items(spark, base_dir), _rules(spark, base_dir))
+    """Match the stream of items by the rules; return the table of pairs."""
+    out = work_dir(spark, "rule-pairs")
+    run_rule_matching(_item_stream(spark, base_dir), table_path(base_dir, "shape_rules"), out, f"{out}/checkpoint")
+    return read_pairs(spark, out)
 
 
 def previous_value_pairs(spark, base_dir):

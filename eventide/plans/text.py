@@ -5,25 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import text as ops
-from eventide.sources.tables import read_table
+from eventide.session import work_dir
+from eventide.sources.tables import read_table, stream_table, table_files
+from eventide.streaming import text as streams
 
 
 def _lines(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "text_lines")
 
 
+def _stream(spark, base_dir, name) -> DataFrame:
+    return stream_table(spark, table_files(base_dir, name), name)
+
+
 def tokenize_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.tokenize(_lines(spark, base_dir))
 
 
 def windowed_word_count(spark, base_dir):
-    return ops.windowed_word_count(_lines(spark, base_dir))
+    """Count words as lines come in; return the table of counts."""
+    out = work_dir(spark, "word-counts")
+    streams.run_word_counts(_stream(spark, base_dir, "text_lines"), f"{out}/counts", f"{out}/progress")
+    return streams.read_word_counts(spark, f"{out}/counts")
 
 
 def control_stream_blocklist(spark, base_dir):
-    tokens = ops.tokenize(_lines(spark, base_dir), ("line_id", "ingest_ts"))
-    kept = ops.drop_blocked(tokens, read_table(spark, base_dir, "blocked_words"))
-    return kept.select("line_id", "position", "token")
+    """Load the blocklist from its stream, then filter the stream of lines by it;
+    return the table of surviving tokens."""
+    out = work_dir(spark, "allowed-tokens")
+    streams.run_blocklist_load(_stream(spark, base_dir, "blocked_words"), f"{out}/blocklist", f"{out}/control-progress")
+    streams.run_token_filter(_stream(spark, base_dir, "text_lines"), f"{out}/blocklist", f"{out}/tokens", f"{out}/progress")
+    return spark.read.parquet(f"{out}/tokens").drop("batch")
 
 
 _TOKENS = """WITH

@@ -18,9 +18,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def table_files(base_dir: str, name: str) -> str:
+    """A pattern for the table's path, as a stream reads a single file only by pattern."""
+    return f"{base_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of one raw table as a stream."""
+    prepare(spark)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

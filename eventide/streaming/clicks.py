@@ -1,60 +1,80 @@
 """Streaming page-view counts: queue records in, JSON window statistics out.
 
-The job decodes each micro-batch's messages with the declared payload
-schema, keeps a 200 ms watermark on event time and counts views per page
-and 15-second window in append mode, so a window is published once, when
-the watermark passes its end.  Published records carry the statistics as
-JSON in a ``value`` column, the shape a message-queue sink takes.  A
-second query on the same source writes undecodable messages to a
-quarantine table.  Both restart from their checkpoints: the sink's commit
-log makes a restarted query neither lose nor repeat a window.
+Each micro-batch decodes its messages once.  Those that do not decode go to a
+quarantine table.  The others are counted per page and 15-second window; a
+message is late, and left out, when an earlier message was 200 ms or more past
+the end of its window (see ``streaming.lateness``).  A window is published by
+the batch that closes it, as no later message can count for it.  Published
+records carry the statistics as JSON in a ``value`` column, the shape that a
+message-queue sink takes.  Every output is a folder per batch id, written
+once, so a restarted job neither loses nor repeats a window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sources.messages import decode_messages, undecodable_messages
-from eventide.sources.schemas import CLICK_MESSAGES
+from eventide.operators.clicks import arrival_order
+from eventide.sources.messages import EVENT_TIME_PATTERN, decoded_rows, undecoded_rows, with_decoded
+from eventide.sources.output import write_once
+from eventide.sources.tables import stream_table
+from eventide.streaming.lateness import count_on_time, latest_us, read_counts
 
+WINDOW_US, DISORDER_US = 15_000_000, 200_000
+# The batch id of windows that were still open when the source ended.
+AT_END = -1
 
-def window_statistics(events: DataFrame, size: str = "15 seconds",
-                      disorder: str = "200 milliseconds") -> DataFrame:
+
+def _records(counts: DataFrame) -> DataFrame:
     """Views per page and window as JSON records {windowStart, windowEnd, page, count}."""
-    counts = (events.withWatermark("event_time", disorder)
-              .groupBy(F.window("event_time", size).alias("w"), "page").count())
-    fmt = "dd-MM-yyyy HH:mm:ss:SSS"
-    payload = F.struct(F.date_format("w.start", fmt).alias("windowStart"),
-                       F.date_format("w.end", fmt).alias("windowEnd"),
-                       F.col("page"), F.col("count"))
+    payload = F.struct(F.date_format("window_start", EVENT_TIME_PATTERN).alias("windowStart"),
+                       F.date_format("window_end", EVENT_TIME_PATTERN).alias("windowEnd"),
+                       F.col("page"), F.col("item_count").alias("count"))
     return counts.select(F.col("page").alias("key"), F.to_json(payload).alias("value"))
 
 
+def _open_at(time_us: int | None) -> Column:
+    """Whether a window still takes messages after one of this event time."""
+    return F.lit(time_us is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(time_us or 0))
+
+
 def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quarantine_dir: str,
-                   checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    """Process every message file not yet processed, then stop."""
-    reader = spark.readStream.schema(CLICK_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
-    stats = window_statistics(decode_messages(raw))
-    q1 = (stats.writeStream.outputMode("append").format("json").option("path", publish_dir)
-          .option("checkpointLocation", f"{checkpoint_dir}/publish")
-          .trigger(availableNow=True).start())
-    q2 = (undecodable_messages(raw).writeStream.format("parquet").option("path", quarantine_dir)
-          .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-    q2.awaitTermination()
+                   state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every message file not yet processed, then stop.
+
+    ``state_dir`` keeps the window counts and progress of all batches.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = with_decoded(batch).persist()
+        try:
+            write_once(undecoded_rows(batch), f"{quarantine_dir}/batch={batch_id}")
+            count_on_time(decoded_rows(batch), batch_id, ["page"], arrival_order(), "event_time",
+                          WINDOW_US, state_dir, DISORDER_US)
+            before, now = (latest_us(spark, state_dir, i) for i in (batch_id, batch_id + 1))
+            closed = read_counts(spark, state_dir, ["page"], WINDOW_US).filter(_open_at(before) & ~_open_at(now))
+            write_once(_records(closed), f"{publish_dir}/batch={batch_id}", "json")
+        finally:
+            batch.unpersist()
+
+    q = (stream_table(spark, source_dir, "click_messages", max_files_per_trigger)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
+def publish_open_windows(spark: SparkSession, publish_dir: str, state_dir: str) -> None:
+    """Publish the windows that are still open; for a source that has ended."""
+    last = latest_us(spark, state_dir, 1 << 62)
+    rest = read_counts(spark, state_dir, ["page"], WINDOW_US).filter(_open_at(last))
+    write_once(_records(rest), f"{publish_dir}/batch={AT_END}", "json")
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:
     """Published statistics decoded back into typed rows."""
-    fmt = "dd-MM-yyyy HH:mm:ss:SSS"
     schema = "windowStart string, windowEnd string, page string, count bigint"
     rec = spark.read.schema("key string, value string").json(publish_dir) \
         .select(F.from_json("value", schema).alias("r"))
-    return rec.select(F.to_timestamp("r.windowStart", fmt).alias("window_start"),
-                      F.to_timestamp("r.windowEnd", fmt).alias("window_end"),
+    return rec.select(F.to_timestamp("r.windowStart", EVENT_TIME_PATTERN).alias("window_start"),
+                      F.to_timestamp("r.windowEnd", EVENT_TIME_PATTERN).alias("window_end"),
                       F.col("r.page").alias("page"), F.col("r.count").alias("view_count"))

@@ -13,17 +13,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.sources.messages import decode_messages, undecodable_messages
+from eventide.sources.messages import decoded_rows, undecoded_rows, with_decoded
 from eventide.sources.output import write_once
-from eventide.sources.schemas import CLICK_MESSAGES
+from eventide.sources.tables import stream_table
 
 
 def _write_batch(target_dir: str, quarantine_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = with_decoded(batch).persist()
         try:
-            write_once(decode_messages(batch), f"{target_dir}/batch={batch_id}")
-            write_once(undecodable_messages(batch), f"{quarantine_dir}/batch={batch_id}")
+            write_once(decoded_rows(batch), f"{target_dir}/batch={batch_id}")
+            write_once(undecoded_rows(batch), f"{quarantine_dir}/batch={batch_id}")
         finally:
             batch.unpersist()
     return run
@@ -32,10 +32,7 @@ def _write_batch(target_dir: str, quarantine_dir: str):
 def run_ingest(spark: SparkSession, source_dir: str, target_dir: str, quarantine_dir: str,
                checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Load every message file not loaded by an earlier run, then stop."""
-    reader = spark.readStream.schema(CLICK_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    q = (reader.parquet(source_dir).writeStream
+    q = (stream_table(spark, source_dir, "click_messages", max_files_per_trigger).writeStream
          .foreachBatch(_write_batch(target_dir, quarantine_dir))
          .option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())

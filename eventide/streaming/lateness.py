@@ -25,38 +25,41 @@ from eventide.operators.scan import Scan, ordered_scan
 from eventide.sources.output import exists, write_once
 
 
-def _prior_max(spark: SparkSession, progress_dir: str, batch_id: int):
-    if not exists(spark, progress_dir):
+def latest_us(spark: SparkSession, out_dir: str, before: int) -> int | None:
+    """The largest event time, in microseconds, among rows of batches below ``before``."""
+    if not exists(spark, f"{out_dir}/progress"):
         return None  # no earlier batch has finished
-    p = spark.read.parquet(progress_dir)
-    return p.filter(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0]
+    p = spark.read.parquet(f"{out_dir}/progress")
+    return p.filter(F.col("batch") < before).agg(F.max(F.unix_micros("max_time"))).first()[0]
+
+
+def count_on_time(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[Column],
+                  time_col: str, window_us: int, out_dir: str, allowed_us: int = 0) -> None:
+    """Split one batch into window counts and late rows, and record its progress."""
+    prior = latest_us(batch.sparkSession, out_dir, batch_id)
+    staged = batch.withColumn("window_start", bucket_start(time_col, window_us))
+    scanned = ordered_scan(staged, [], order, [Scan("max", time_col, "_m")])
+    m = F.greatest(F.unix_micros("_m"), F.lit(prior).cast("long"))
+    end_us = F.unix_micros("window_start") + F.lit(window_us + allowed_us)
+    classified = scanned.withColumn("_late", F.coalesce(m >= end_us, F.lit(False))).persist()
+    try:
+        write_once(classified.filter(~F.col("_late"))
+                   .groupBy(*keys, "window_start").agg(F.count(F.lit(1)).alias("item_count")),
+                   f"{out_dir}/counts/batch={batch_id}")
+        write_once(classified.filter(F.col("_late")).drop("_late", "_m"),
+                   f"{out_dir}/late/batch={batch_id}")
+        # progress last: a batch counts as done for later batches once it is here
+        write_once(batch.agg(F.max(time_col).alias("max_time")),
+                   f"{out_dir}/progress/batch={batch_id}")
+    finally:
+        classified.unpersist()
 
 
 def run_side_output(stream: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     time_col: str, window_us: int, out_dir: str, checkpoint_dir: str,
                     allowed_us: int = 0) -> None:
-    spark = stream.sparkSession
-    keys = list(keys)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = _prior_max(spark, f"{out_dir}/progress", batch_id)
-        staged = batch.withColumn("window_start", bucket_start(time_col, window_us))
-        scanned = ordered_scan(staged, [], order, [Scan("max", time_col, "_m")])
-        m = F.col("_m") if prior is None else F.greatest(F.col("_m"), F.lit(prior))
-        end_us = F.unix_micros("window_start") + F.lit(window_us + allowed_us)
-        late = m.isNotNull() & (F.unix_micros(m) >= end_us)
-        classified = scanned.withColumn("_late", late).persist()
-        try:
-            write_once(classified.filter(~F.col("_late"))
-                       .groupBy(*keys, "window_start").agg(F.count(F.lit(1)).alias("item_count")),
-                       f"{out_dir}/counts/batch={batch_id}")
-            write_once(classified.filter(F.col("_late")).drop("_late", "_m"),
-                       f"{out_dir}/late/batch={batch_id}")
-            # progress last: a batch counts as done for later batches once it is here
-            write_once(batch.agg(F.max(time_col).alias("max_time")),
-                       f"{out_dir}/progress/batch={batch_id}")
-        finally:
-            classified.unpersist()
+        count_on_time(batch, batch_id, list(keys), order, time_col, window_us, out_dir, allowed_us)
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())

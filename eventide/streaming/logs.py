@@ -1,7 +1,6 @@
 """Streaming log job: a folder that keeps receiving log files.
 
-Each new file is a batch of log records (JSON lines with the log-line
-schema).  A micro-batch parses ``SEVERITY GROUP`` lines, writes the
+Log records come as JSON lines (``log_files``) or from a growing table.  A micro-batch parses ``SEVERITY GROUP`` lines, writes the
 warnings to the warnings table and every invalid line, with its id and raw
 text, to a quarantine table, each into a folder named by the batch id and
 written once, so a retried batch adds nothing twice.
@@ -25,12 +24,13 @@ def write_log_files(lines: DataFrame, folder: str) -> None:
     lines.write.mode("append").option("timestampFormat", TIME_FORMAT).json(folder)
 
 
-def run_log_job(spark: SparkSession, log_dir: str, warnings_dir: str, quarantine_dir: str,
-                checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
-    reader = spark.readStream.schema(LOG_LINES).option("timestampFormat", TIME_FORMAT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+def log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's files as a stream of log records."""
+    return spark.readStream.schema(LOG_LINES).option("timestampFormat", TIME_FORMAT).json(folder)
 
+
+def run_log_job(lines: DataFrame, warnings_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
+    """Process every log file not yet processed, then stop."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -39,7 +39,7 @@ def run_log_job(spark: SparkSession, log_dir: str, warnings_dir: str, quarantine
         finally:
             batch.unpersist()
 
-    q = (reader.json(log_dir).writeStream.foreachBatch(handle)
+    q = (lines.writeStream.foreachBatch(handle)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
 

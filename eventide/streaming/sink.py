@@ -3,8 +3,8 @@
 Inside ``foreachBatch`` the batch's rows are numbered in one deterministic
 order (a skew-safe ordered scan, no single-task step) and cut into groups
 of ``threshold`` rows; the last group of a batch holds the remainder.
-Each group is one delivery unit (its own folder under the batch's folder,
-which is named by the batch id).  A batch whose folder is already committed
+A group lies whole in one file and is named by its ``group_no``; files hold
+many groups, in a folder named by the batch id.  A batch whose folder is already committed
 is not delivered again, and a partial attempt is replaced by the same
 groups, so a retry or a restart after a crash delivers nothing twice and
 loses nothing.
@@ -30,8 +30,8 @@ def group_rows(batch: DataFrame, threshold: int) -> DataFrame:
 def deliver_in_groups(store_dir: str, threshold: int):
     def run(batch: DataFrame, batch_id: int) -> None:
         grouped = group_rows(batch, threshold)
-        write_once(grouped.repartition("group_no"), f"{store_dir}/batch_id={batch_id}",
-                   partition_by=["group_no"])
+        write_once(grouped.repartition("group_no").sortWithinPartitions("group_no"),
+                   f"{store_dir}/batch_id={batch_id}")
     return run
 
 

@@ -1,43 +1,41 @@
 """Streaming text jobs: windowed word counts and blocklist filtering.
 
-Word counts window tokens by their line's ingest time with a zero-delay
-watermark, in append mode: a window is written once, when a later line
-moves the watermark past its end.
+Word counts window tokens by their line's ingest time.  Each micro-batch adds
+its counts to a table, and readers sum them per window and token, so lines may
+come in any order and no window waits to be closed.
 
 The blocklist job runs two queries.  The control query appends blocked
 words to a blocklist table.  The data query tokenizes each micro-batch of
 lines and drops tokens whose word is in the current blocklist with a
 block time at or before the token's time (the control row wins a tie).
 The blocklist is a table, so blocked words survive restarts; it is
-reduced to one row per word and broadcast only after its size is checked.
+reduced to one row per word before the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.operators.text import drop_blocked, tokenize
+from eventide.operators.text import drop_blocked, tokenize, windowed_word_count
 from eventide.sources.output import exists, write_once
 from eventide.sources.schemas import BLOCKED_WORDS
 
 
-def word_count_stream(lines: DataFrame, size: str = "5 seconds") -> DataFrame:
-    tokens = tokenize(lines, ("line_id", "ingest_ts"))
-    return (tokens.withWatermark("ingest_ts", "0 seconds")
-            .groupBy(F.window("ingest_ts", size).alias("w"), "token")
-            .agg(F.count(F.lit(1)).alias("count"), F.sum("position").cast("long").alias("position_sum"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "token", "count", "position_sum"))
-
-
 def run_word_counts(lines: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
-    q = (word_count_stream(lines).writeStream.outputMode("append").format("parquet")
-         .option("path", target_dir).option("checkpointLocation", checkpoint_dir)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_once(windowed_word_count(batch), f"{target_dir}/batch={batch_id}")
+
+    q = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def read_word_counts(spark: SparkSession, target_dir: str) -> DataFrame:
+    return (spark.read.parquet(target_dir).groupBy("window_start", "window_end", "token")
+            .agg(F.sum("count").alias("count"), F.sum("position_sum").alias("position_sum")))
+
+
 def run_blocklist_load(control: DataFrame, blocklist_dir: str, checkpoint_dir: str) -> None:
     """Append control rows (blocked words) to the blocklist table."""
     q = (control.writeStream.format("parquet").option("path", blocklist_dir)

@@ -1,15 +1,15 @@
 """Streaming jobs against their batch definitions, across stops and restarts."""
 
-import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from eventide.operators import fares as fare_ops
+from eventide.operators.clicks import page_view_counts
 from eventide.operators.dedup import current_fares
 from eventide.sources.messages import decode_messages
-from eventide.sources.schemas import CLICK_MESSAGES, TAXI_FARES
+from eventide.sources.schemas import TAXI_FARES
 from eventide.sources.tables import read_table
 from eventide.streaming import clicks as click_stream
 from eventide.streaming import tables as table_stream
@@ -38,12 +38,19 @@ def _slices(df, col, parts):
 def test_hourly_winners_stream_equals_batch(spark):
     fares = read_table(spark, data_dir("odd"), "taxi_fares")
     root = _root()
-    src, cur, win, ckpt = (os.path.join(root, n) for n in ("src", "cur", "win", "ckpt"))
+    src, out, ckpt = (os.path.join(root, n) for n in ("src", "out", "ckpt"))
+    cur, win = f"{out}/fares", f"{out}/winners"
+    # a made-up correction that moves the only fare of an hour to another day
+    first = fares.filter("start_time IS NOT NULL").orderBy("start_time").limit(1)
+    moved = first.withColumns({"start_time": F.expr("start_time + INTERVAL 400 DAYS"),
+                               "arrival_ts": F.expr("TIMESTAMP '2100-01-01 00:00:00'")})
+    alone = first.withColumns({"start_time": F.expr("start_time - INTERVAL 400 DAYS")})
+    fares = fares.join(first, "ride_id", "left_anti").select(*fares.columns).union(alone).union(moved).cache()
     parts = _slices(fares, "arrival_ts", 3)
     for i, part in enumerate(parts):
         part.write.parquet(f"{src}/part={i}")
         stream = spark.readStream.schema(TAXI_FARES).parquet(src).drop("part")
-        table_stream.run_hourly_winners(stream, cur, win, ckpt)   # stop and restart per slice
+        table_stream.run_hourly_winners(stream, out, ckpt)   # stop and restart per slice
     got = table_stream.read_table_version(spark, win, partitioned=True)
     want = fare_ops.top_driver_per_hour(fare_ops.hourly_tips(fares))
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
@@ -51,28 +58,18 @@ def test_hourly_winners_stream_equals_batch(spark):
     assert sorted(cur_rows.collect(), key=repr) == sorted(current_fares(fares).collect(), key=repr)
 
 
-def test_page_view_stream_publishes_closed_windows(spark):
+def test_page_view_stream_publishes_each_window_once(spark):
     raw = read_table(spark, data_dir("sf0.01"), "click_messages")
     root = _root()
-    src, pub, quar, ckpt = (os.path.join(root, n) for n in ("src", "pub", "quar", "ckpt"))
-    ordered = raw.orderBy("broker_ts", "topic_partition", "msg_offset")
-    ordered.write.parquet(f"{src}/part=0")
-    click_stream.run_page_views(spark, src, pub, quar, ckpt)
-    # a made-up far-future message closes every window
-    far = spark.createDataFrame(
-        [(0, 10 ** 9, dt.datetime(2100, 1, 1),
-          b'{"timestamp":"01-01-2100 00:00:00:000","page":"/closing"}')], CLICK_MESSAGES)
-    far.write.parquet(f"{src}/part=1")
-    click_stream.run_page_views(spark, src, pub, quar, ckpt)   # restart from the checkpoint
+    src, pub, quar, state, ckpt = (os.path.join(root, n) for n in ("src", "pub", "quar", "state", "ckpt"))
+    for i, part in enumerate(_slices(raw, "broker_ts", 3)):
+        part.write.parquet(f"{src}/part={i}")
+        click_stream.run_page_views(spark, src, pub, quar, state, ckpt)   # restart from the checkpoint
+    click_stream.publish_open_windows(spark, pub, state)
     got = click_stream.read_published(spark, pub)
     assert got.count() == got.select("window_start", "page").distinct().count()
-    # one input file is one micro-batch: nothing was behind the watermark, so
-    # every decoded message is counted exactly once
-    want = (decode_messages(raw).groupBy(F.window("event_time", "15 seconds").alias("w"), "page")
-            .count().select(F.col("w.start").alias("window_start"), "page",
-                            F.col("count").alias("view_count")))
-    assert sorted(got.select("window_start", "page", "view_count").collect(), key=repr) == \
-        sorted(want.collect(), key=repr)
+    want = page_view_counts(decode_messages(raw)).select(*got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert spark.read.parquet(quar).count() + decode_messages(raw).count() == raw.count()
 
 

@@ -10,9 +10,10 @@ from eventide.operators import shapes as shape_ops
 from eventide.operators.logs import warnings
 from eventide.operators.rides import first_per_event, RIDE_COLUMNS
 from eventide.sources.schemas import SHAPE_ITEMS
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import lateness, logs
 from eventide.streaming.keyed import run_first_per_key
+from eventide.streaming.tables import run_first_arrivals
 from tests.compare import data_dir
 from tests.test_stream_jobs import _slices
 
@@ -36,13 +37,23 @@ def test_first_per_key_stream(spark):
     assert _sorted(got) == _sorted(first_per_event(rides).select(*RIDE_COLUMNS))
 
 
+def test_first_arrivals_table(spark):
+    rides = read_table(spark, data_dir("odd"), "taxi_rides")
+    src, tgt, ckpt = _paths("src", "tgt", "ckpt")
+    for i, part in enumerate(_slices(rides, "arrival_ts", 3)):
+        part.write.parquet(f"{src}/part={i}")
+        run_first_arrivals(stream_table(spark, src, "taxi_rides"), ["ride_id", "is_start"], tgt, ckpt)
+    got = spark.read.parquet(tgt).select(*RIDE_COLUMNS)
+    assert _sorted(got) == _sorted(first_per_event(rides).select(*RIDE_COLUMNS))
+
+
 def test_log_folder_stream(spark):
     lines = read_table(spark, data_dir("odd"), "log_lines")
     folder, warn, quar, ckpt = _paths("logs", "warn", "quar", "ckpt")
     half = lines.filter(F.col("log_id") % 2 == 0), lines.filter(F.col("log_id") % 2 == 1)
     for part in half:
         logs.write_log_files(part, folder)
-        logs.run_log_job(spark, folder, warn, quar, ckpt)
+        logs.run_log_job(logs.log_files(spark, folder), warn, quar, ckpt)
     assert _sorted(logs.read_warnings(spark, warn)) == _sorted(warnings(lines))
     n_events = lines.filter(F.col("marker_ts").isNull()).count()
     valid = n_events - spark.read.parquet(quar).count()

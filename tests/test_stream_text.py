@@ -1,6 +1,5 @@
 """Streaming word counts and blocklist filtering against the batch jobs."""
 
-import datetime as dt
 import os
 import tempfile
 
@@ -26,13 +25,10 @@ def _sorted(df):
 def test_word_count_stream(spark):
     lines = read_table(spark, data_dir("sf0.01"), "text_lines")
     src, tgt, ckpt = _paths("src", "tgt", "ckpt")
-    lines.write.parquet(f"{src}/part=0")
-    text_stream.run_word_counts(spark.readStream.schema(TEXT_LINES).parquet(src), tgt, ckpt)
-    # a made-up far-future line closes the last windows
-    spark.createDataFrame([(-1, dt.datetime(2100, 1, 1), "end")], TEXT_LINES) \
-        .write.parquet(f"{src}/part=1")
-    text_stream.run_word_counts(spark.readStream.schema(TEXT_LINES).parquet(src), tgt, ckpt)
-    got = spark.read.parquet(tgt)
+    for i in range(2):  # windows are cut across the two runs
+        lines.filter(F.col("line_id") % 2 == i).write.parquet(f"{src}/part={i}")
+        text_stream.run_word_counts(spark.readStream.schema(TEXT_LINES).parquet(src).drop("part"), tgt, ckpt)
+    got = text_stream.read_word_counts(spark, tgt)
     assert _sorted(got) == _sorted(windowed_word_count(lines))
 
 
