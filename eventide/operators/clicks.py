@@ -94,11 +94,14 @@ def dedup_with_ttl(raw: DataFrame, ttl_s: int = 3600) -> DataFrame:
 
 
 def duplicate_message_audit(raw: DataFrame) -> DataFrame:
-    d = with_decoded(raw)
-    s = ordered_scan(d.select("topic_partition", "msg_offset", "broker_ts", "value", "decoded"),
-                     ["value"], arrival_order(), [Scan("count", None, "_before")], bounds_from=raw)
-    resent = _has_payload(s) & (F.col("_before") > 0)
-    return (s.groupBy(F.to_date("broker_ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.count(F.when(resent, 1)).alias("resent"),
-                 F.count(F.when(~F.col("decoded"), 1)).alias("bad_values")))
+    """Messages, re-sent ones and undecodable ones per day of arrival: all of a
+    payload but its first arrival are re-sent."""
+    day = F.to_date("broker_ts").alias("day")
+    days = with_decoded(raw).groupBy(day).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(_has_payload(raw)).alias("_sent"),
+        F.count_if(~F.col("decoded")).alias("bad_values"))
+    firsts = (raw.filter(_has_payload(raw)).groupBy("value").agg(F.min("broker_ts").alias("broker_ts"))
+              .groupBy(day.alias("_day")).agg(F.count(F.lit(1)).alias("_firsts")))
+    resent = F.col("_sent") - F.coalesce("_firsts", F.lit(0))
+    return (days.join(firsts, F.col("day").eqNullSafe(F.col("_day")), "left")
+            .select("day", "messages", resent.alias("resent"), "bad_values"))

@@ -44,9 +44,13 @@ def window_join(left: DataFrame, right: DataFrame, key: str, left_us: str, right
 
 
 def interval_join(left: DataFrame, right: DataFrame, key: str, left_us: str, right_us: str,
-                  lower_us: int, upper_us: int) -> DataFrame:
+                  lower_us: int, upper_us: int, with_lower: bool = True,
+                  with_upper: bool = True) -> DataFrame:
     """Pairs with equal key and ``left + lower <= right <= left + upper``.
 
+    ``with_lower`` and ``with_upper`` tell whether the bounds themselves belong
+    to the interval.
+
     Both sides are cut into time buckets of the interval's width, so each
     join group is a key within a short time span: a key that is hot over the
     whole log still splits into many small groups.
@@ -62,6 +66,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_us: str, rig
     r = rb.select(*[F.col(c).alias("r_" + c) if c not in (key, "_b") else F.col(c)
                     for c in rb.columns])
     j = l.join(r, [key, "_b"])
-    cond = ((F.col("r_" + right_us) >= F.col("l_" + left_us) + lower_us)
-            & (F.col("r_" + right_us) <= F.col("l_" + left_us) + upper_us))
+    # times are whole microseconds
+    first, last = lower_us + (not with_lower), upper_us - (not with_upper)
+    cond = (F.col("r_" + right_us) - F.col("l_" + left_us)).between(first, last)
     return j.filter(cond).drop("_b")

@@ -8,7 +8,7 @@ before they count or join anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions import geo
@@ -102,11 +102,12 @@ def route_cells(x1, y1, x2, y2) -> "F.Column":
 def route_cell_traffic(rides: DataFrame) -> DataFrame:
     s = (_in_area_starts(rides)
          .select(geo.grid_x("start_lon").alias("x1"), geo.grid_y("start_lat").alias("y1"),
-                 geo.grid_x("end_lon").alias("x2"), geo.grid_y("end_lat").alias("y2")))
-    cells = s.select(F.explode(route_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")))
+                 geo.grid_x("end_lon").alias("x2"), geo.grid_y("end_lat").alias("y2"))
+         .groupBy("x1", "y1", "x2", "y2").agg(F.count(F.lit(1)).alias("n")))  # one route for all its rides
+    cells = s.select("n", F.explode(route_cells(F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")))
                      .alias("c"))
     return (cells.groupBy(geo.cell_id(F.col("c.x"), F.col("c.y")).alias("cell_id"))
-            .agg(F.count(F.lit(1)).alias("ride_count")))
+            .agg(F.sum("n").alias("ride_count")))
 
 
 def rides_near_point(rides: DataFrame, plon: float = -73.9855, plat: float = 40.758,
@@ -264,20 +265,21 @@ def session_window_agg(rides: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .drop("session_no"))
 
 
-def with_sessions(df: DataFrame, key: str, time_col: str, tie_break, gap_minutes: int,
+def with_sessions(df: DataFrame, key: str, time_col: str, tie_break, gap_minutes: int | Column,
                   bounds_from: DataFrame | None = None) -> DataFrame:
-    """Number activity sessions per key: a new one starts after a gap longer
-    than ``gap_minutes``.  Two skew-safe ordered scans: previous time, then
-    the running count of session starts."""
+    """Number activity sessions per key.  Each row keeps its session open for
+    ``gap_minutes`` (a column lets the gap differ by row); a later row starts a
+    new one.  Two skew-safe ordered scans: how long earlier rows keep a session
+    open, then the running count of session starts."""
     order = [F.col(time_col)] + list(tie_break)
-    prev = ordered_scan(df, [key], order, [Scan("prev", time_col, "_prev_t")], bounds_from=bounds_from)
-    gap_us = gap_minutes * 60 * 1_000_000
-    flagged = prev.withColumn(
-        "_new", (F.col("_prev_t").isNull()
-                 | (micros_between(F.col(time_col), F.col("_prev_t")) > gap_us)).cast("int"))
+    gap = gap_minutes if isinstance(gap_minutes, Column) else F.lit(gap_minutes)
+    until = F.unix_micros(time_col) + (gap * F.lit(60_000_000).cast("long")).cast("long")
+    earlier = ordered_scan(df, [key], order, [Scan("max", until, "_until")], bounds_from=bounds_from)
+    flagged = earlier.withColumn(
+        "_new", (F.col("_until").isNull() | (F.unix_micros(time_col) > F.col("_until"))).cast("int"))
     return (ordered_scan(flagged, [key], order, [Scan("sum", "_new", "session_no", inclusive=True)],
                          bounds_from=df if bounds_from is None else bounds_from)
-            .drop("_prev_t", "_new"))
+            .drop("_until", "_new"))
 
 
 def ride_event_problems(rides: DataFrame) -> DataFrame:
