@@ -1,19 +1,21 @@
 """Near-duplicate vectors by NN-descent.
 
-Every vector keeps a list of its nearest neighbours so far.  First lists come
-from small cells cut by random hyperplanes.  In each round all vectors that
-are listed by, or list, the same vector are compared with one another, as a
-neighbour's neighbour is likely to be near.  Listed pairs at or above the
-threshold link vectors into components.  A list full of links is saturated and
-could miss some, so the members of a component are then compared with all of
-it, in tiles.  An audit compares sampled vectors with every vector; more rounds
-follow until it finds nearly all links.
+Vectors at or above the threshold link into components.  Every vector keeps a
+list of its nearest neighbours so far in its own component, and one of those
+outside it.  First lists come from small cells cut by random hyperplanes.  In
+each round all vectors that are listed by, or list, the same vector are
+compared with one another, as a neighbour's neighbour is likely to be near.
+Each link found between two components makes them one, whether or not a list
+has room for it; members then leave the outer lists, which so never fill up
+with known links.  When rounds find no more such links, an audit compares
+sampled vectors with every vector, and the search goes on from what it finds.
+At last the members of each component are compared with all of it, in tiles.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,13 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from eventide.llm.components import connected_components, stored
 
 THRESHOLD = 0.98
-# Length of a neighbour list, hyperplane trees for the first lists, vectors
+# Length of each neighbour list, hyperplane trees for the first lists, vectors
 # compared at once, and of a tile of a component.
 NEIGHBOURS, TREES, CELL, TILE = 10, 4, 64, 1024
 # Groups of one call of the comparing function, about.
 GROUPS_AT_ONCE = 512
-# Sampled vectors of the audit, the recall it asks for, and the most rounds.
-AUDITED, RECALL, MOST_ROUNDS = 256, 0.995, 8
+# Sampled vectors of the audit, and the rounds without a new link before it.
+AUDITED, QUIET = 256, 2
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -70,51 +72,121 @@ def _cells(rows: DataFrame, seed: int) -> DataFrame:
     return cells.select(F.xxhash64("label", "width", "tree", "code").alias("cell"), "node")
 
 
-def _compare(rows: DataFrame, groups: DataFrame, graph: DataFrame | None) -> DataFrame:
-    """New neighbours ``(node, other, near)`` from comparing the members of each group.
+def _joined(links: np.ndarray, components: np.ndarray) -> np.ndarray:
+    """Components that links make one with a smaller one, above the smallest of these."""
+    links, least, before = links | (components[:, None] == components), components, None
+    while before is None or (least != before).any():
+        least, before = np.where(links, least, np.iinfo(np.int64).max).min(axis=1), least
+    return np.unique(np.stack([components, least])[:, least != components], axis=1)
 
-    A group larger than a cell is dealt into several, and only pairs nearer
-    than a vector's farthest neighbour in ``graph`` come back.
+
+def _compare(rows: DataFrame, groups: DataFrame, lists: DataFrame | None, threshold: float) -> DataFrame:
+    """What comparing the members of each group finds, as ``(node, other, near)``.
+
+    These are new neighbours and, with ``near`` null, pairs of components that
+    a link makes one.  A group larger than a cell is dealt into several, and
+    only neighbours nearer than the farthest of a full list come back.
     """
     sizes = groups.groupBy("cell").agg(F.ceil(F.count("*") / CELL).alias("pieces"))
     dealt = groups.join(sizes, "cell").select("node", F.xxhash64(
         "cell", F.pmod(F.xxhash64("node", "cell"), F.col("pieces"))).alias("cell"))
     n_calls = max(1, rows.count() // GROUPS_AT_ONCE)
-    worst = F.lit(-2.0)
-    if graph is not None:
-        full = graph.groupBy("node").agg(F.min("near").alias("near"), F.count("*").alias("n"))
-        rows = rows.join(full, "node", "left")
-        worst = F.when(F.col("n") >= NEIGHBOURS, F.col("near")).otherwise(worst)
-    members = dealt.join(rows.select("node", "label", "width", "vector", worst.alias("worst")), "node")
+    inner = outer = F.lit(-2.0)
+    if lists is not None:
+        def farthest(of: Column) -> Column:
+            return F.when(F.count_if(of) >= NEIGHBOURS, F.min(F.when(of, F.col("near"))))
+
+        rows = rows.join(lists.groupBy("node").agg(farthest(F.col("own")).alias("inner"), farthest(~F.col("own")).alias("outer")), "node", "left")
+        inner, outer = F.coalesce("inner", inner), F.coalesce("outer", outer)
+    members = dealt.join(rows.select("node", "component", "label", "width", "vector", inner.alias("inner"), outer.alias("outer")), "node")
 
     def nearest(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("node", "ascending")])
-        nodes, cells = table["node"].to_numpy(), table["cell"].to_numpy()
+        nodes, cells, components = (table[c].to_numpy() for c in ("node", "cell", "component"))
         labels = np.unique(table["label"].cast(pa.string()).to_numpy(zero_copy_only=False).astype(str), return_inverse=True)[1]
-        worst, vectors = table["worst"].to_numpy(), _matrix(table["vector"])
+        inner, outer, vectors = table["inner"].to_numpy(), table["outer"].to_numpy(), _matrix(table["vector"])
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1), len(cells)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             near = vectors[a:b] @ vectors[a:b].T
             near[(labels[a:b, None] != labels[a:b]) | (nodes[a:b, None] == nodes[a:b])] = -3
-            near[near <= worst[a:b, None]] = -3
-            best = np.argsort(-near, axis=1, kind="stable")[:, :NEIGHBOURS]
-            value = np.take_along_axis(near, best, axis=1)
-            i, j = np.nonzero(value > -3)
-            found.append((nodes[a:b][i], nodes[a:b][best[i, j]], value[i, j]))
-        return pa.table(dict(zip(("node", "other", "near"), map(np.concatenate, zip(*found)))))
+            own = components[a:b, None] == components[a:b]
+            if ((near >= threshold) & ~own).any():
+                one, other = _joined(near >= threshold, components[a:b])
+                found.append((one, other, np.full(len(one), np.nan)))
+            for listed, worst in ((own, inner), (~own, outer)):
+                new = np.where(listed & (near > worst[a:b, None]), near, -3)
+                best = np.argsort(-new, axis=1, kind="stable")[:, :NEIGHBOURS]
+                value = np.take_along_axis(new, best, axis=1)
+                i, j = np.nonzero(value > -3)
+                found.append((nodes[a:b][i], nodes[a:b][best[i, j]], value[i, j]))
+        node, other, near = map(np.concatenate, zip(*found))
+        return pa.table({"node": node, "other": other, "near": pa.array(near, from_pandas=True)})
 
     calls = members.withColumn("call", F.pmod(F.xxhash64("cell"), F.lit(n_calls)))
     return calls.groupBy("call", "width").applyInArrow(nearest, "node long, other long, near double")
 
 
-def _refined(found: DataFrame) -> DataFrame:
-    """Each vector's list of nearest neighbours."""
-    order = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    return stored(found.groupBy("node", "other").agg(F.max("near").alias("near"))
+def _refined(found: DataFrame, components: DataFrame) -> DataFrame:
+    """Each vector's lists of nearest neighbours, in its ``own`` component and outside."""
+    order = Window.partitionBy("node", "own").orderBy(F.desc("near"), "other")
+    named = (found.groupBy("node", "other").agg(F.max("near").alias("near"))
+             .join(components, "node").join(components.toDF("other", "component of other"), "other"))
+    return stored(named.select("node", "other", "near", (F.col("component") == F.col("component of other")).alias("own"))
                   .withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
 
 
+def _merged(components: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``components`` with those of each pair made one."""
+    groups = connected_components(components.union(pairs).toDF("a", "b")).withColumnRenamed("component", "least")
+    return stored(components.join(groups, "node", "left").select("node", F.coalesce("least", "node").alias("component")), "components")
+
+
+def _missed(rows: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Pairs of components with a link between a sampled vector of one and any of the other."""
+    rows = rows.select("node", "component", F.col("label").cast("string").alias("label"), "width", "vector")
+    sampled = {}
+    for r in rows.orderBy(F.xxhash64(F.lit(turn), "node")).limit(AUDITED).collect():
+        sampled.setdefault((r.label, r.width), []).append((r.component, r.vector))
+    sampled = {key: (np.array([c for c, _ in found]), _matrix(pa.array([v for _, v in found]))) for key, found in sampled.items()}
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, widths = batch.column("label").to_numpy(zero_copy_only=False), batch.column("width").to_numpy()
+            found = [np.zeros((2, 0), np.int64)]
+            for (label, width), (components, vectors) in sampled.items():
+                part = batch.filter(pa.array((labels == label) & (widths == width)))
+                if part.num_rows:
+                    own = part.column("component").to_numpy()
+                    i, j = np.nonzero((_matrix(part.column("vector")) @ vectors.T >= threshold) & (own[:, None] != components))
+                    found.append(np.unique(np.stack([own[i], components[j]]), axis=1))
+            one, other = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], names=["node", "other"])
+
+    return rows.mapInArrow(seek, "node long, other long")
+
+
+def _components(rows: DataFrame, threshold: float) -> DataFrame:
+    """``(node, component)``: the vectors that links connect, named by the smallest node."""
+    components, lists, groups, quiet = rows.select("node", F.col("node").alias("component")), None, _cells(rows, 0), 0
+    for turn in count():
+        named = rows.join(components, "node")
+        found = stored(_compare(named, groups, lists, threshold), "found")
+        pairs = found.where("near is null").select("node", "other")
+        quiet = quiet + 1 if turn and pairs.isEmpty() else 0
+        if quiet >= QUIET:
+            pairs = stored(_missed(named, threshold, turn), "missed")
+            if pairs.isEmpty():
+                return components
+            quiet = 0
+        if not pairs.isEmpty():
+            components = _merged(components, pairs)
+        found = found.where("near is not null")
+        lists = _refined(found if lists is None else found.union(lists.drop("own")), components)
+        listed = lists.select(F.col("node").alias("cell"), F.col("other").alias("node"))
+        groups = listed.union(listed.select("node", "cell")).union(rows.select("node", "node")).distinct()
+
+
 def _in_component(table: pa.Table, threshold: float) -> pa.Table:
     """How many rows of the one part each vector of the other links with, and reverse."""
     part, nodes = table["part"].to_numpy(), table["node"].to_numpy()
@@ -128,43 +200,16 @@ def _in_component(table: pa.Table, threshold: float) -> pa.Table:
                      "n": np.concatenate([links @ weight[high], weight[low] @ links])})
 
 
-def _linked(rows: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
-    """``(node, component, n)``: the links of each vector that has any."""
-    groups = connected_components(graph.where(F.col("near") >= threshold).select(F.col("node").alias("a"), F.col("other").alias("b")))
-    groups = stored(groups, "components")
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("parts"))
-    members = (groups.join(parts, "component").join(rows, "node")
+def _counted(rows: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """``(node, n)``: the links of each vector that is not alone in its component."""
+    parts = components.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
+    members = (components.join(parts, "component").join(rows, "node")
+               .withColumn("parts", F.ceil(F.col("size") / TILE))
                .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
                .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     tiles = members.groupBy("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"))
     counts = tiles.applyInArrow(lambda t: _in_component(t, threshold), "node long, n long")
-    return stored(groups.join(counts.groupBy("node").agg(F.sum("n").alias("n")), "node"), "links")
-
-
-def _recall(rows: DataFrame, links: DataFrame, n_rows: int, threshold: float) -> float:
-    """The share of a sample's links, counted against all vectors, that were found."""
-    share = min(1.0, AUDITED / max(n_rows, 1))
-    sampled = F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(1 << 20)) < share * (1 << 20)
-    chosen = [(r.node, str(r.label), np.array(r.vector, float)) for r in rows.where(sampled).collect()]
-    if not chosen:
-        return 1.0
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels, width = batch.column("label").cast(pa.string()).to_numpy(zero_copy_only=False), batch.column("width").to_numpy()
-            found = []
-            for node, label, vector in chosen:
-                same = (labels == label) & (width == len(vector)) & (batch.column("node").to_numpy() != node)
-                if same.any():
-                    part = batch.filter(pa.array(same))
-                    near = _matrix(part.column("vector")) @ _matrix(pa.array([vector]))[0]
-                    found.append((node, int(part.column("copies").to_numpy()[near >= threshold].sum())))
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
-                                              pa.array([f[1] for f in found], pa.int64())], names=["node", "every"])
-
-    exact = rows.mapInArrow(count, "node long, every long").groupBy("node").agg(F.sum("every").alias("every"))
-    sums = exact.join(links, "node", "left").agg(F.sum("every"), F.sum(F.least("every", F.coalesce("n", F.lit(0))))).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+    return counts.groupBy("node").agg(F.sum("n").alias("n"))
 
 
 def link(vectors: DataFrame, threshold: float = THRESHOLD, vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -184,22 +229,10 @@ def link(vectors: DataFrame, threshold: float = THRESHOLD, vector: str = "embedd
                   .groupBy("node").agg(F.first("label").alias("label"), F.first("vector").alias("vector"),
                                        F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
                   .withColumn("width", F.size("vector")), "vectors")
-    n_rows = rows.count()
-    graph = _refined(_compare(rows, _cells(rows, 0), None)) if n_rows else None
-    links = None
-    for _ in range(MOST_ROUNDS if n_rows else 0):
-        pairs = graph.select(F.col("node").alias("cell"), F.col("other").alias("node"))
-        around = pairs.union(pairs.select("node", "cell")).union(rows.select("node", "node")).distinct()
-        graph = _refined(graph.union(_compare(rows, around, graph)))
-        links = _linked(rows, graph, threshold)
-        if _recall(rows, links, n_rows, threshold) >= RECALL:
-            break
-    if links is None:
-        found = rows.select("node", "copies", F.col("first_id").alias("component_id"), F.lit(0).alias("n"))
-    else:
-        named = rows.select("node", "copies", "first_id").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        found = named.join(least, "component").select("node", "copies", "component_id", F.coalesce("n", F.lit(0)).alias("n"))
+    components = _components(rows, threshold)
+    named = rows.select("node", "copies", "first_id").join(components, "node").join(_counted(rows, components, threshold), "node", "left")
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = named.join(least, "component").select("node", "copies", "component_id", F.coalesce("n", F.lit(0)).alias("n"))
     component = F.coalesce("component_id", "vec_id")
     return ids.join(found, "node", "left").select(
         "vec_id", F.coalesce(F.col("n") + F.col("copies") - 1, F.lit(0)).cast("long").alias("n_links"),

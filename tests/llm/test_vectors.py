@@ -35,6 +35,19 @@ def test_links_equal_all_pairs(spark):
         assert (got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True)
 
 
+def test_links_between_groups_larger_than_a_list(spark):
+    draw, rows = np.random.default_rng(3), []
+    for g in range(3):
+        for side in (0.0, 0.17):  # cosine 0.985 between the two halves
+            centre = np.eye(32)[2 * g] * np.cos(side) + np.eye(32)[2 * g + 1] * np.sin(side)
+            rows += [(len(rows) + i, (centre + draw.normal(size=32) * 0.001).tolist(), 1) for i in range(20 + 40 * g)]
+    got = {r.vec_id: r for r in vector_links.link(spark.createDataFrame(rows, SCHEMA)).collect()}
+    first = 0
+    for n in (40, 120, 200):
+        assert {(got[i].n_links, got[i].component_id) for i in range(first, first + n)} == {(n - 1, first)}
+        first += n
+
+
 def test_links_of_an_empty_table(spark):
     assert vector_links.link(spark.createDataFrame([], SCHEMA)).count() == 0
 
