@@ -2,18 +2,20 @@
 
 Vectors at or above the threshold link into components.  Every vector keeps a
 list of its nearest neighbours so far in its own component, and one of those
-outside it.  First lists come from small cells cut by random hyperplanes.  In
-each round all vectors that are listed by, or list, the same vector are
-compared with one another, as a neighbour's neighbour is likely to be near.
+outside it.  In each round all vectors that are listed by, or list, the same
+vector are compared with one another, as a neighbour's neighbour is likely to
+be near, and so are those in the same small cell cut by new random hyperplanes.
 Each link found between two components makes them one, whether or not a list
 has room for it; members then leave the outer lists, which so never fill up
 with known links.  When rounds find no more such links, an audit compares
-sampled vectors with every vector, and the search goes on from what it finds.
+sampled vectors, with known links and without, with every vector, and the
+search goes on from what it finds.
 At last the members of each component are compared with all of it, in tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -24,12 +26,15 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from eventide.llm.components import connected_components, stored
 
 THRESHOLD = 0.98
-# Length of each neighbour list, hyperplane trees for the first lists, vectors
-# compared at once, and of a tile of a component.
-NEIGHBOURS, TREES, CELL, TILE = 10, 4, 64, 1024
+# Length of each neighbour list, vectors compared at once, and of a tile of a
+# component.
+NEIGHBOURS, CELL, TILE = 10, 64, 1024
+# The share of pairs at the threshold that all hyperplane trees of a round may
+# cut apart: the smaller the cells are beside the table, the more trees it takes.
+CUT_APART = 0.05
 # Groups of one call of the comparing function, about.
 GROUPS_AT_ONCE = 512
-# Sampled vectors of the audit, and the rounds without a new link before it.
+# Sampled vectors of the audit, of either kind, and the rounds without a new link before it.
 AUDITED, QUIET = 256, 2
 
 
@@ -48,28 +53,33 @@ def valid(vector: Column, label: Column) -> Column:
     return F.coalesce(label.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _cells(rows: DataFrame, seed: int) -> DataFrame:
+def _cells(rows: DataFrame, seed: int, threshold: float) -> DataFrame:
     """``(cell, node)``: each vector's cell in every tree, small enough for its label's size."""
     sizes = rows.groupBy("label", "width").agg(F.count("*").alias("n"))
     bits = F.greatest(F.ceil(F.log2(F.col("n") / CELL)), F.lit(0)).cast("int")
     sized = rows.join(sizes, ["label", "width"]).select("node", "label", "width", bits.alias("bits"), "vector")
 
+    same_side = 1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi  # of one hyperplane, for a pair at the threshold
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch.column("width").to_numpy()
             for width in np.unique(widths):
                 part = batch.filter(pa.array(widths == width))
                 vectors, bits = _matrix(part.column("vector")), part.column("bits").to_numpy()
-                for tree in range(TREES):
+                together = np.minimum(same_side ** bits, 1 - CUT_APART)
+                trees = np.ceil(np.log(CUT_APART) / np.log(1 - together) - 1e-9)
+                for tree in range(int(trees.max())):
                     planes = np.random.default_rng([seed, tree, width]).normal(size=(width, 62))
                     sides = (vectors @ planes > 0) & (np.arange(62) < bits[:, None])
                     code = (sides * (1 << np.arange(62))).sum(axis=1)
                     yield pa.RecordBatch.from_arrays(
                         [part.column("node"), part.column("label").cast(pa.string()), part.column("width"),
-                         pa.array(np.full(len(code), tree)), pa.array(code)], names=["node", "label", "width", "tree", "code"])
+                         pa.array(np.full(len(code), tree)), pa.array(code)],
+                        names=["node", "label", "width", "tree", "code"]).filter(pa.array(tree < trees))
 
     cells = sized.mapInArrow(cut, "node long, label string, width int, tree long, code long")
-    return cells.select(F.xxhash64("label", "width", "tree", "code").alias("cell"), "node")
+    return cells.select(F.xxhash64(F.lit(seed), "label", "width", "tree", "code").alias("cell"), "node")
 
 
 def _joined(links: np.ndarray, components: np.ndarray) -> np.ndarray:
@@ -146,8 +156,10 @@ def _missed(rows: DataFrame, threshold: float, turn: int) -> DataFrame:
     """Pairs of components with a link between a sampled vector of one and any of the other."""
     rows = rows.select("node", "component", F.col("label").cast("string").alias("label"), "width", "vector")
     sampled = {}
-    for r in rows.orderBy(F.xxhash64(F.lit(turn), "node")).limit(AUDITED).collect():
-        sampled.setdefault((r.label, r.width), []).append((r.component, r.vector))
+    named = F.col("node") == F.col("component")  # true of vectors without known links, and of one in each component
+    for kind in (named, ~named):
+        for r in rows.where(kind).orderBy(F.xxhash64(F.lit(turn), "node")).limit(AUDITED).collect():
+            sampled.setdefault((r.label, r.width), []).append((r.component, r.vector))
     sampled = {key: (np.array([c for c, _ in found]), _matrix(pa.array([v for _, v in found]))) for key, found in sampled.items()}
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +180,7 @@ def _missed(rows: DataFrame, threshold: float, turn: int) -> DataFrame:
 
 def _components(rows: DataFrame, threshold: float) -> DataFrame:
     """``(node, component)``: the vectors that links connect, named by the smallest node."""
-    components, lists, groups, quiet = rows.select("node", F.col("node").alias("component")), None, _cells(rows, 0), 0
+    components, lists, groups, quiet = rows.select("node", F.col("node").alias("component")), None, _cells(rows, 0, threshold), 0
     for turn in count():
         named = rows.join(components, "node")
         found = stored(_compare(named, groups, lists, threshold), "found")
@@ -184,7 +196,8 @@ def _components(rows: DataFrame, threshold: float) -> DataFrame:
         found = found.where("near is not null")
         lists = _refined(found if lists is None else found.union(lists.drop("own")), components)
         listed = lists.select(F.col("node").alias("cell"), F.col("other").alias("node"))
-        groups = listed.union(listed.select("node", "cell")).union(rows.select("node", "node")).distinct()
+        around = listed.union(listed.select("node", "cell")).union(rows.select("node", "node")).distinct()
+        groups = around.union(_cells(rows, turn + 1, threshold))
 
 
 def _in_component(table: pa.Table, threshold: float) -> pa.Table:

@@ -48,6 +48,17 @@ def test_links_between_groups_larger_than_a_list(spark):
         first += n
 
 
+def test_few_links_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "CELL", 4)  # cells as narrow as those of a much larger table
+    vectors = np.random.default_rng(4).normal(size=(4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    for i in range(0, 24, 2):
+        aside = vectors[i + 1] - vectors[i + 1] @ vectors[i] * vectors[i]
+        vectors[i + 1] = vectors[i] * 0.981 + aside / np.linalg.norm(aside) * (1 - 0.981 ** 2) ** 0.5
+    got = vector_links.link(spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], SCHEMA)).where("n_links > 0")
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got.collect()) == [(i, 1, i - i % 2) for i in range(24)]
+
+
 def test_links_of_an_empty_table(spark):
     assert vector_links.link(spark.createDataFrame([], SCHEMA)).count() == 0
 
