@@ -1,4 +1,10 @@
-"""Texts and notices of common public licences, by SPDX identifier."""
+"""Texts and notices of common public licences, by SPDX identifier.
+
+The longer texts are in the folder ``license_files``, one file for each.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT = """\
 MIT License
@@ -71,3 +77,20 @@ KNOWN_TEXTS = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under CC BY-NC 4.0."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Released under the BSD 3-Clause License."],
 }
+
+
+def _copies(text: str) -> list[str]:
+    """The forms in which a whole text is passed on: with or without its title,
+    the reservation of rights, the numbers of a short list and the appendix."""
+    found = [text]
+    if "\nEND OF TERMS AND CONDITIONS" in (plain := re.sub(r"(?m)^[ \t]+", "", text)):
+        end = re.search(r"\nEND OF TERMS AND CONDITIONS[^\n]*", plain)
+        found += [plain[:end.end()], plain[:end.start()]]
+    if text.startswith("BSD"):
+        for cut in (r"\ABSD [^\n]*", r"(?m)^All rights reserved\.$", r"(?m)^\d\. "):
+            found += [re.sub(cut, "", t) for t in found]
+    return found
+
+
+for _file in sorted(files("eventide.llm").joinpath("license_files").iterdir(), key=lambda f: f.name):
+    KNOWN_TEXTS.setdefault(_file.name.removesuffix(".txt"), []).extend(_copies(_file.read_text(encoding="utf-8")))
