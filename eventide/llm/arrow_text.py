@@ -38,12 +38,13 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each run of non-space bytes, and the first word of each text.
+def words(data: np.ndarray, ends: np.ndarray,
+          between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes not marked in ``between``, and the first word of each text.
 
     The last array has one entry more than there are texts, like ``ends``.
     """
-    solid = ~IS_SPACE[data]
+    solid = ~between[data]
     edge = np.zeros(len(data) + 1, bool)  # a text ends before this place
     edge[ends] = True
     before = np.concatenate([[False], solid[:-1]]) & ~edge[:-1] if len(data) else solid

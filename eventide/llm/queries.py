@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.llm import (bpe, language, licenses, mixing, ngram_join, quality, secrets, top_k,
-                          url_filter, vector_links)
+from eventide.llm import (bpe, language, lexical, licenses, mixing, ngram_join, periodic_runs, quality,
+                          secrets, top_k, url_filter, vector_links)
 from eventide.llm.components import stored
 from eventide.session import work_dir
 from eventide.sources.tables import table_path
@@ -109,3 +109,19 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate vectors."""
     return vector_links.link(_table(spark, base_dir, "embeddings", "vec_id", "embedding", "label"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    return lexical.search(_table(spark, base_dir, "documents", "doc_id", "text"),
+                          _table(spark, base_dir, "benchmark", "item_id", "text"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The repeating stretches of each document: their number, the most repeated one, and digests."""
+    found = periodic_runs.scan(docs.select("doc_id", "text")).withColumn("top", periodic_runs.most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
