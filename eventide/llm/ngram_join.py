@@ -4,9 +4,9 @@ Every document is the set of its word n-grams in one global order, that of
 their hashes.  Similar sets have stretches of equal n-grams near their
 beginning, so documents with a common path of a few n-grams are brought
 together in blocks.  Paths that lie wholly in passages of very many documents
-say little and are left out, unless a document is mostly made of such passages.
-In a block the sets are stored in a
-prefix tree.  A set is compared with the whole tree at once: sets that share a
+say little and are left out, unless so much of a document is made of such
+passages that a similar one might have no other path in common with it.  In a
+block the sets are stored in a prefix tree.  A set is compared with the whole tree at once: sets that share a
 beginning share their overlap so far, and a branch is left as soon as what
 remains of it, or of the probing set, cannot reach the threshold any more.
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from eventide.llm.arrow_text import LOWER, append_columns, mix, text_chunks, word_hashes, words
 from eventide.llm.components import connected_components, stored
@@ -32,15 +32,20 @@ SIMILAR = 80
 # N-grams of at least this share of the documents count as very common.  A
 # text of n words has at most n, so there are about words / share of them.
 COMMON_SHARE = 0.002
-# Paths are looked for among this many first n-grams.  Sets with a similarity
-# of 0.8 have no common path there in about one case of a million; sets that
-# are no longer than this always have one.
-PATH, FIRST = 4, 64
+# N-grams of a path.  Two sets with a similarity of 0.8 differ so little that
+# they always have a fifth of the smaller one's paths in common, less three.
+PATH = 4
+# Paths are looked for among this many first n-grams, or this part of a set if
+# that is more.  Sets that are no longer always have a common path there, longer
+# ones do but for less than one case of 10^11 right at the threshold.
+FIRST, PART = 128, 4
 # Sets of fewer n-grams can be similar without a common path; they are brought
 # together by single n-grams.
 SHORT = 16
 # N-grams of one prefix tree, and levels of it that are taken at once.
 TREE_SIZE, LEVELS = 2_000_000, 16
+# So many places of sets in blocks (about 50 MB) may go to every executor.
+FEW_PLACES = 1_000_000
 
 
 def ngram_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -91,21 +96,43 @@ def _set_id(grams: np.ndarray) -> int | None:
 
 def signatures(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Keys that two similar sets have in common."""
-    found, first = [], grams[:FIRST]
+    found, first = [], grams[:max(FIRST, len(grams) // PART)]
     if len(grams) < SHORT:
         found.append(mix(grams[:len(grams) - -(-SIMILAR * len(grams) // 100) + 1]))
     if len(grams) >= SHORT * SIMILAR // 100:
         often = np.zeros(len(first), bool)
         if len(common):
             often = common[np.minimum(np.searchsorted(common, first), len(common) - 1)] == first
-        paths, own = np.zeros(len(first) - PATH + 1, np.uint64), np.full(len(first) - PATH + 1, often.mean() >= 0.5)
+        paths, own = np.zeros(len(first) - PATH + 1, np.uint64), np.zeros(len(first) - PATH + 1, bool)
         for i in range(PATH):
             paths = mix(paths * np.uint64(3) + first[i:i + len(paths)])
             own |= ~often[i:i + len(paths)]
+        if 100 * (np.sum(~own) + 3) >= (100 - SIMILAR) * len(first):
+            own[:] = True
         found.append(paths[own])
     return np.concatenate(found).astype(np.int64) if found else np.zeros(0, np.int64)
 
 
+def _shared_signatures(ids: list[int | None], signed: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Each signature left to the first of some sets that has it, and for each set those it met this way.
+
+    So a passage of very many documents is passed on once for all these sets.
+    """
+    sizes = [len(s) for s in signed]
+    of_set = np.repeat(np.array([i or 0 for i in ids], np.int64), sizes)
+    _, first, which = np.unique(np.concatenate([np.zeros(0, np.int64), *signed]), return_index=True, return_inverse=True)
+    new = np.zeros(len(of_set), bool)
+    new[first] = True
+    met = of_set[first][which]
+    left, others, at = [], [], 0
+    for own, size in zip(signed, sizes):
+        here = slice(at, at + size)
+        left.append(own[new[here]])
+        others.append(np.unique(met[here][met[here] != of_set[here]]))
+        at += size
+    return left, others
+
+
 def linked(sets: list[bytes]) -> np.ndarray:
     """For each set the first of those it is connected with by similar sets.
 
@@ -172,7 +199,9 @@ def linked(sets: list[bytes]) -> np.ndarray:
 def _links(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("grams")
     ids = rows["set_id"].to_numpy()
-    first = linked(rows["grams"].to_pylist())
+    single = np.append(True, ids[1:] != ids[:-1])  # rows that repeat a document repeat its set
+    ids = ids[single]
+    first = linked(rows["grams"].filter(pa.array(single)).to_pylist())
     other = first != np.arange(len(first))
     return pa.table({"a": ids[other], "b": ids[first[other]]})
 
@@ -189,8 +218,10 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def summary(column: pa.Array) -> list[pa.Array]:
         sets = list(ngram_sets(column))
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()),
-                pa.array([signatures(s, common) for s in sets], pa.list_(pa.int64()))]
+        ids = [_set_id(s) for s in sets]
+        left, met = _shared_signatures(ids, [signatures(s, common) for s in sets])
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()),
+                pa.array(left, pa.list_(pa.int64())), pa.array(met, pa.list_(pa.int64()))]
 
     def whole(column: pa.Array) -> list[pa.Array]:
         sets = list(ngram_sets(column))
@@ -201,13 +232,13 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     rows = docs.select(F.col(key), F.col(text))
     read = stored(append_columns(rows, text, T.StructType([
         field("n_shingles", T.LongType()), field("set_id", T.LongType()),
-        field("signatures", T.ArrayType(T.LongType()))]), summary).drop(text), "ngram-sets")
+        field("signatures", T.ArrayType(T.LongType())), field("met", T.ArrayType(T.LongType()))]), summary).drop(text), "ngram-sets")
     sets = read.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(key).alias("first_key"), F.first("n_shingles").alias("size"))
 
     # Sets with a common signature, linked to the smallest of them, form blocks.
-    signed = read.where("set_id IS NOT NULL").select("set_id", F.explode("signatures").alias("signature"))
-    least = signed.groupBy("signature").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b <> most")
-    pairs = signed.join(least, "signature").select(F.col("set_id").alias("a"), "b")
+    signed = read.where("set_id IS NOT NULL").select(F.col("set_id").alias("a"), F.explode("signatures").alias("signature"))
+    pairs = (signed.withColumn("b", F.min("a").over(Window.partitionBy("signature"))).where("a <> b").select("a", "b")
+             .union(read.select("set_id", F.explode("met"))))
     blocks = connected_components(pairs).toDF("set_id", "block")
 
     # A block too large for one tree is cut into parts, and every two parts meet.
@@ -215,9 +246,11 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     parts = members.groupBy("block").agg(F.ceil(F.sum("size") * 2 / TREE_SIZE).alias("parts"))
     parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
     placed = members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
-    texts = rows.join(placed.withColumnRenamed("first_key", key).withColumnRenamed("set_id", "of_set"), key)
+    placed = placed.withColumnRenamed("first_key", key).withColumnRenamed("set_id", "of_set")
+    # Texts stay where they are while the places of their sets are few.
+    texts = rows.join(F.broadcast(placed) if members.count() <= FEW_PLACES else placed, key)
     grams = (append_columns(texts, text, T.StructType([field("set_id", T.LongType()), field("grams", T.BinaryType())]), whole)
-             .where("set_id = of_set").select("block", "parts", "part", "set_id", "grams").dropDuplicates(["set_id"]))
+             .where("set_id = of_set").select("block", "parts", "part", "set_id", "grams"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     meeting = (grams.withColumn("other", other).where("parts = 1 OR part <> other")
                .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_id", "grams"))

@@ -109,6 +109,22 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, tree_size):
     assert all(r.n_shingles == len(grams(texts[r.doc_id])) for r in got)
 
 
+def test_similar_documents_right_at_the_threshold(spark, monkeypatch):
+    """Long texts of which some are half, some almost wholly made of passages that most documents share."""
+    monkeypatch.setattr(ngram_join, "COMMON_SHARE", 0.3)
+    draw, texts = random.Random(11), {}
+    passages = [" ".join(f"p{i}w{j}" for j in range(60)) for i in range(6)]
+    for i in range(60):
+        own = [f"d{i}w{j}" for j in range(draw.choice([0, 40, 300, 700]))]
+        shared = draw.sample(passages, 5)
+        texts[2 * i] = " ".join([*own, *shared])
+        n = len(grams(texts[2 * i]))
+        # New words in front: a copy with n of n + k shingles has a similarity of 0.8 for the largest k.
+        texts[2 * i + 1] = " ".join([*(f"x{i}w{j}" for j in range(n // 4 + draw.randrange(2))), texts[2 * i]])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in ngram_join.join_similar(docs).collect()} == groups_by_hand(texts)
+
+
 def test_similar_documents_of_empty_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert ngram_join.join_similar(spark.createDataFrame([], schema)).count() == 0
