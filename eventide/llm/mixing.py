@@ -173,19 +173,26 @@ def draw(docs: DataFrame, mix: Mix) -> DataFrame:
 
     ``draws`` has one ``(copy, shard)`` for each time that the mix takes the
     document; it is empty for documents left out.  Rows that repeat a key are
-    taken alike.
+    taken alike.  Columns of ``docs`` with these three names are replaced.
     """
-    blocked = _blocked(docs, mix.sources, mix.key)
+    # All other columns travel as one, so that their names can't clash with those of the plan.
+    kept = docs.drop("source_size", "target", "draws")
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept.columns)).alias("row"), mix.key, "source")
+    blocked = _blocked(packed, mix.sources, mix.key)
     chosen = mix.chosen.withColumn("chosen", F.lit(True))
     joined = blocked.join(mix.blocks, ["source_no", "block"], "left").join(chosen, ["source_no", mix.key], "left")
     once_less = F.slice("draws", F.lit(1), F.size("draws") - 1)
     draws = F.when(F.col("partial") & F.col("chosen").isNull(), once_less).otherwise(F.col("draws"))
     return joined.withColumn("draws", F.coalesce(draws, F.slice("draws", 1, 0), F.array().cast("array<struct<copy:int,shard:bigint>>"))
-                             ).drop("source_no", "block", "n_blocks", "partial", "chosen")
+                             ).select("row.*", "source_size", "target", "draws")
 
 
 def shuffled(drawn: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mix itself: one row per draw, by ``shard`` and in random order within it."""
-    rows = drawn.withColumn("draw", F.explode("draws")).drop("draws")
-    rows = rows.withColumn("shard", F.col("draw.shard")).withColumn("place", F.xxhash64(F.lit(SEED), "draw.copy", key))
-    return rows.repartition("shard").sortWithinPartitions("shard", "place", key).drop("draw", "place")
+    """The mix itself: one row per draw, by ``shard`` and in random order within it.
+
+    A column of ``drawn`` named ``shard`` is replaced.
+    """
+    draw, place = "draw of the mix", "place in the shard"
+    rows = drawn.withColumn(draw, F.explode("draws")).drop("draws")
+    rows = rows.withColumn("shard", F.col(draw)["shard"]).withColumn(place, F.xxhash64(F.lit(SEED), F.col(draw)["copy"], F.col(key)))
+    return rows.repartition("shard").sortWithinPartitions("shard", place, key).drop(draw, place)

@@ -26,13 +26,14 @@ def keep_good(docs: DataFrame, model: quality.Model) -> DataFrame:
 def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     """The document of smallest id of each group of similar ones.
 
-    Rows that repeat an id and a text give one row; rows without an id are no
-    copies of others.
+    Rows that repeat an id and a text give one row, different texts under one
+    id are judged each for itself, and a row without an id comes before others.
     """
-    groups = ngram_join.join_similar(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn("hash of text", F.xxhash64("text"))
-    return _like(docs, kept.dropDuplicates(["doc_id", "hash of text"]))
+    own = "id and hash of text"
+    named = docs.withColumn(own, F.struct("doc_id", F.xxhash64("text").alias("hash")))
+    groups = ngram_join.join_similar(named.select(own, "text"), own)
+    copies = groups.where(F.col(own) != F.col("component_id")).select(own).distinct()
+    return _like(docs, named.join(copies, own, "left_anti").dropDuplicates([own]))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
@@ -47,10 +48,12 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 def mix_sources(docs: DataFrame) -> DataFrame:
     """One row for each time that the mix takes a document, by shard and shuffled there."""
     sized = stored(docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size")), "sizes")
-    return _like(docs, mixing.shuffled(mixing.draw(docs, mixing.plan(sized))))
+    packed = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    return mixing.shuffled(mixing.draw(packed, mixing.plan(sized))).select("document.*")
 
 
 def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``docs`` with their packed token ids in place of the text."""
-    encoded = bpe.encode(docs, ranks_path)
-    return encoded.withColumn("n_tokens", F.expr("octet_length(tokens) div 4")).drop("text")
+    """``docs`` with packed token ids and their number; ``text`` is what the ids decode to."""
+    tokens = bpe.encode(docs, ranks_path).drop("text")
+    return (bpe.decode(tokens, ranks_path, decoded="text").withColumn("text", F.col("text").cast("string"))
+            .withColumn("n_tokens", F.expr("octet_length(tokens) div 4")))
