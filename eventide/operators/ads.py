@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timecols import floor_time, from_micros
+from eventide.operators.chains import follow_chains
 from eventide.operators.dedup import pick_per_key
 from eventide.operators.joins import interval_join, window_join
+from eventide.operators.scan import Scan, ordered_scan
+from eventide.session import work_dir
 
 KEY = ["ts_us", "random_id"]
 IMPRESSION_COLUMNS = ["ts_us", "random_id", "user_id", "campaign_id", "group_id", "ad_id"]
@@ -125,3 +128,49 @@ def ad_log_by_priority(imps: DataFrame, feedback: DataFrame, clicks: DataFrame)
              .unionByName(clicked.withColumn("clicked", F.lit(True)).withColumn("_order", F.lit(1)))
              .withColumn("_window", F.floor(F.col("ts_us") / 1_000_000)))
     return dedup_window_priority(cands, KEY, "_window", "clicked", "_order").drop("_order", "_window")
+
+
+def frequency_capped(imps: DataFrame, cap_us: int = 24 * 3600 * 1_000_000) -> DataFrame:
+    """Impressions that count when a user sees a campaign once per ``cap_us`` at most.
+
+    An impression counts if the last counted one of its user and campaign is
+    more than ``cap_us`` ago.  ``suppressed`` is how many were left out before
+    the next counted one.  Impressions without a user always count.
+    """
+    rows = distinct_impressions(imps.select(*KEY, "user_id", "campaign_id"))
+    pair = ["user_id", "campaign_id"]
+    known = rows.where("user_id IS NOT NULL")
+    # Each impression's place in its pair, and how many there are up to the end of its cap.
+    own = known.select("*", F.col("ts_us").alias("at"), F.lit(0).alias("kind"))
+    end = known.select("*", (F.col("ts_us") + cap_us).alias("at"), F.lit(1).alias("kind"))
+    tie = F.when(F.col("kind") == 0, F.col("random_id"))
+    counted = ordered_scan(own.union(end), pair, ["at", "kind", tie],
+                           [Scan("count", F.when(F.col("kind") == 0, 1), "n", inclusive=True)], bounds_from=known.select(F.col("ts_us").alias("at")))
+    placed = counted.groupBy(*KEY, *pair).agg(F.max(F.when(F.col("kind") == 0, F.col("n"))).alias("place"),
+                                              F.max(F.when(F.col("kind") == 1, F.col("n"))).alias("last_capped"))
+    folder = work_dir(imps.sparkSession, "capped-impressions")
+    placed.write.parquet(folder)
+    placed = imps.sparkSession.read.parquet(folder)
+
+    node = lambda place: F.struct(*pair, place.alias("place"))
+    sizes = placed.groupBy(*pair).agg(F.max("place").alias("n"))
+    # Most pairs are over before the first cap ends; only the others have a chain.
+    links = (placed.join(sizes.where("n > 1"), pair).where("last_capped < n")
+             .select(node(F.col("place")).alias("node"), node(F.col("last_capped") + 1).alias("next")))
+    reached = follow_chains(links, sizes.select(node(F.lit(1).cast("long")).alias("node"))).select("node.*")
+    kept = (placed.join(reached, [*pair, "place"])
+            .select(*KEY, *pair, (F.col("last_capped") - F.col("place")).alias("suppressed")))
+    return kept.unionByName(rows.where("user_id IS NULL").withColumn("suppressed", F.lit(0).cast("long")))
+
+
+def campaign_reach_curve(imps: DataFrame, clicks: DataFrame, every: int = 50) -> DataFrame:
+    """After every so many impressions of a campaign, the users reached and impressions clicked so far."""
+    rows = distinct_impressions(imps.select(*KEY, "user_id", "campaign_id"))
+    first = (rows.where("user_id IS NOT NULL").groupBy("campaign_id", "user_id").agg(F.min(F.struct(*KEY)).alias("key"))
+             .select("campaign_id", "key.*", F.lit(1).alias("new_user")))
+    marked = flag_clicked(rows, clicks).join(first, ["campaign_id", *KEY], "left")
+    curve = ordered_scan(marked, ["campaign_id"], ["ts_us", "random_id"], [
+        Scan("count", None, "impressions", inclusive=True), Scan("count", "new_user", "users", inclusive=True),
+        Scan("count", F.when(F.col("clicked"), 1), "clicks", inclusive=True)], bounds_from=imps)
+    return curve.where(F.col("impressions") % every == 0).select(
+        "campaign_id", "impressions", from_micros("ts_us").alias("reached_at"), "users", F.col("clicks").alias("clicked"))

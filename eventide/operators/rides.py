@@ -338,3 +338,25 @@ def write_validated(rides: DataFrame, clean_dir: str, quarantine_dir: str) -> No
                          .alias("_x")).drop("_x")
     out.write.parquet(clean_dir)
     problems.write.parquet(quarantine_dir)
+
+
+def fleet_peak_load(rides: DataFrame) -> DataFrame:
+    """For each hour with a ride under way, the most at one instant, and when that was first so.
+
+    A ride is under way from its START until just before its END.  The changes
+    of each instant are summed first, and hours without any change carry the
+    load of the hour before.
+    """
+    events = first_arrival(rides, ["ride_id", "is_start"], columns=["ride_id", "is_start", "event_time"])
+    spans = (events.groupBy("ride_id").agg(F.max(F.when(F.col("is_start"), F.col("event_time"))).alias("begin"),
+                                           F.max(F.when(~F.col("is_start"), F.col("event_time"))).alias("end"))
+             .where(F.col("begin") < F.col("end")))
+    changes = spans.select(F.explode(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("change")),
+                                             F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("c")).select("c.*")
+    hours = spans.select(F.explode(F.sequence(floor_time("begin", "hour"), F.col("end"), F.expr("INTERVAL 1 HOUR"))).alias("at")).distinct()
+    moments = changes.union(hours.withColumn("change", F.lit(0))).groupBy("at").agg(F.sum("change").alias("change"))
+    load = ordered_scan(moments, [], ["at"], [Scan("sum", "change", "riding", inclusive=True)],
+                        bounds_from=rides.select(F.col("event_time").alias("at")))
+    peak = F.max(F.struct("riding", (-F.unix_micros("at")).alias("earliest")))
+    return (load.groupBy(floor_time("at", "hour").alias("hour_start")).agg(peak.alias("peak")).where("peak.riding > 0")
+            .select("hour_start", F.col("peak.riding").alias("peak_rides"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at")))

@@ -76,6 +76,16 @@ def zone_click_rates(spark, base_dir):
                                 _t(spark, base_dir, "ad_clicks"))
 
 
+def frequency_capped_impressions(spark, base_dir):
+    """Impressions that count when a user sees a campaign once in 24 hours at most."""
+    return ops.frequency_capped(_t(spark, base_dir, "ad_impressions"))
+
+
+def campaign_reach_curve(spark, base_dir):
+    """Users reached and impressions clicked after every 50th impression of a campaign."""
+    return ops.campaign_reach_curve(_t(spark, base_dir, "ad_impressions"), _t(spark, base_dir, "ad_clicks"))
+
+
 _JOINED = """
 i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
       ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
@@ -124,3 +134,29 @@ c AS (SELECT DISTINCT ts_us, random_id FROM ad_clicks)
 SELECT i.ts_us AS impression_ts_us, i.random_id, c.ts_us AS click_ts_us,
        c.ts_us - i.ts_us AS delay_us, i.campaign_id
 FROM i JOIN c ON i.random_id = c.random_id AND c.ts_us BETWEEN i.ts_us AND i.ts_us + 1000000"""
+
+FREQUENCY_CAPPED_IMPRESSIONS_SQL = """
+WITH RECURSIVE i AS (SELECT DISTINCT ON (ts_us, random_id) ts_us, random_id, user_id, campaign_id FROM ad_impressions
+                     ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id, campaign_id ORDER BY ts_us, random_id) AS place,
+             count(*) OVER (PARTITION BY user_id, campaign_id ORDER BY ts_us
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND 86400000000 FOLLOWING) AS capped
+      FROM i WHERE user_id IS NOT NULL),
+c AS (SELECT * FROM n WHERE place = 1
+      UNION ALL
+      SELECT n.* FROM c JOIN n ON n.user_id = c.user_id AND n.campaign_id = c.campaign_id AND n.place = c.capped + 1)
+SELECT ts_us, random_id, user_id, campaign_id, capped - place AS suppressed FROM c
+UNION ALL SELECT *, 0 FROM i WHERE user_id IS NULL"""
+
+CAMPAIGN_REACH_CURVE_SQL = """
+WITH i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
+           ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
+c AS (SELECT DISTINCT ts_us, random_id FROM ad_clicks),
+f AS (SELECT i.*, c.ts_us IS NOT NULL AS hit, user_id IS NOT NULL AND row_number() OVER (
+          PARTITION BY campaign_id, user_id ORDER BY i.ts_us, i.random_id) = 1 AS fresh
+      FROM i LEFT JOIN c USING (ts_us, random_id)),
+r AS (SELECT campaign_id, ts_us, count(*) OVER w AS n, count(*) FILTER (WHERE fresh) OVER w AS users,
+             count(*) FILTER (WHERE hit) OVER w AS clicked
+      FROM f WINDOW w AS (PARTITION BY campaign_id ORDER BY ts_us, random_id ROWS UNBOUNDED PRECEDING))
+SELECT campaign_id, n AS impressions, CAST(make_timestamp(ts_us) AS TIMESTAMPTZ) AS reached_at, users, clicked
+FROM r WHERE n % 50 = 0"""

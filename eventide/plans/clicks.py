@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from eventide.operators import clicks as ops
+from eventide.operators.rollup import load_day, read_hours
 from eventide.plans._sql import DECODED, bucket
 from eventide.session import work_dir
 from eventide.sources.messages import decode_messages
@@ -23,6 +24,14 @@ def _events(spark, base_dir) -> DataFrame:
     return decode_messages(_raw(spark, base_dir))
 
 
+def page_hour_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the messages one arrival day after another; return the table of hourly page views."""
+    raw, out = _raw(spark, base_dir), work_dir(spark, "page-hours")
+    for (day,) in raw.select(F.to_date("broker_ts").alias("day")).distinct().orderBy("day").collect():
+        load_day(raw, day, out)
+    return read_hours(spark, out)
+
+
 def click_message_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the messages into a table of typed page-click events, and those that
     do not decode into a quarantine table beside it; return the events."""
@@ -145,3 +154,9 @@ SELECT CAST(broker_ts AS DATE) AS day, count(*) AS messages,
 FROM k GROUP BY 1"""
 
 OBSERVED_ROW_COUNT_SQL = "SELECT count(*) AS rows_seen FROM click_messages"
+
+PAGE_HOUR_ROLLUP_SQL = f"""WITH {DECODED},
+v AS (SELECT value, any_value(page) AS page, any_value(event_time) AS t, min(CAST(broker_ts AS DATE)) AS day
+      FROM dec WHERE event_time IS NOT NULL AND page IS NOT NULL GROUP BY value)
+SELECT page, date_trunc('hour', t) AS hour_start, count(*) AS view_count, min(day) AS first_day, max(day) AS last_day,
+       count(DISTINCT day) AS change_count FROM v GROUP BY 1, 2"""

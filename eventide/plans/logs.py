@@ -31,6 +31,11 @@ def marker_completeness_audit(spark, base_dir):
     return ops.marker_completeness_audit(_lines(spark, base_dir))
 
 
+def deadly_event_precursors(spark, base_dir):
+    """The warnings in the hour before each DEADLY line."""
+    return ops.deadly_event_precursors(_lines(spark, base_dir))
+
+
 _WARN = """WITH w AS (SELECT log_id, split_part(line, ' ', 2) AS log_group, logged_at FROM log_lines
            WHERE marker_ts IS NULL
              AND line IN ('WARNING ADMIN', 'WARNING EMPLOYEE', 'WARNING USER'))"""
@@ -47,3 +52,12 @@ c AS (SELECT *, max(marker_ts) OVER (PARTITION BY file_name ORDER BY line_no, lo
       FROM log_lines)
 SELECT log_id, file_name, line_no, logged_at, cm AS covering_marker_ts FROM c
 WHERE marker_ts IS NULL AND logged_at IS NOT NULL AND cm IS NOT NULL AND logged_at <= cm"""
+
+DEADLY_EVENT_PRECURSORS_SQL = """
+WITH e AS (SELECT log_id, file_name, logged_at, split_part(line, ' ', 1) AS severity, split_part(line, ' ', 2) AS log_group
+           FROM log_lines WHERE marker_ts IS NULL AND logged_at IS NOT NULL
+             AND regexp_full_match(line, '(WARNING|DEADLY) (ADMIN|EMPLOYEE|USER)'))
+SELECT d.log_id, d.file_name, d.log_group, d.logged_at, count(w.log_id) AS warning_count, min(w.logged_at) AS first_warning_at
+FROM e d LEFT JOIN e w ON w.severity = 'WARNING' AND w.file_name = d.file_name AND w.log_group = d.log_group
+     AND w.logged_at < d.logged_at AND w.logged_at > d.logged_at - INTERVAL 1 HOUR
+WHERE d.severity = 'DEADLY' GROUP BY ALL"""

@@ -78,6 +78,11 @@ def approx_ride_duration_quantiles(spark, base_dir):
     return ops.approx_duration_quantiles(_rides(spark, base_dir))
 
 
+def fleet_peak_load(spark, base_dir):
+    """The most rides under way at one instant of each hour."""
+    return ops.fleet_peak_load(_rides(spark, base_dir))
+
+
 def ride_status_table(spark, base_dir):
     return ops.ride_status(_rides(spark, base_dir))
 
@@ -355,3 +360,14 @@ b AS (SELECT taxi_id, sno, min(t) AS session_start FROM n GROUP BY 1, 2)
 SELECT l.taxi_id, b.session_start, l.id AS start_ride_id, r.id AS fare_ride_id
 FROM n l JOIN n r ON l.taxi_id = r.taxi_id AND l.sno = r.sno AND l.side = 0 AND r.side = 1
 JOIN b ON b.taxi_id = l.taxi_id AND b.sno = l.sno"""
+
+FLEET_PEAK_LOAD_SQL = """
+WITH e AS (SELECT * FROM taxi_rides QUALIFY row_number() OVER (
+               PARTITION BY ride_id, is_start ORDER BY arrival_ts, event_time) = 1),
+r AS (SELECT s.event_time AS b, e2.event_time AS e FROM e s JOIN e e2 USING (ride_id)
+      WHERE s.is_start AND NOT e2.is_start AND s.event_time < e2.event_time),
+h AS (SELECT DISTINCT unnest(generate_series(date_trunc('hour', b), e, INTERVAL 1 HOUR)) AS t FROM r),
+m AS (SELECT t FROM h UNION SELECT b FROM r),
+n AS (SELECT t, (SELECT count(*) FROM r WHERE b <= m.t AND e > m.t) AS n FROM m)
+SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_rides, arg_min(t, (-n, t)) AS peak_at
+FROM n GROUP BY 1 HAVING max(n) > 0"""
