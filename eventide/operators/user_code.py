@@ -15,7 +15,6 @@ from __future__ import annotations
 import pickle
 from typing import Any, Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,71 +29,21 @@ def with_window(df: DataFrame, time_col: str, size_us: int) -> DataFrame:
             .withColumn("window_end", F.timestamp_micros(F.unix_micros(start) + F.lit(size_us))))
 
 
-def _as_frame(parts: list) -> pd.DataFrame | None:
-    frames, records = [], []
-    for part in parts:
-        if part is None:
-            continue
-        if isinstance(part, pd.DataFrame):
-            frames.append(part)
-        else:
-            records.extend(part)
-    if records:
-        frames.append(pd.DataFrame.from_records(records))
-    frames = [f for f in frames if len(f)]
-    return pd.concat(frames, ignore_index=True) if frames else None
-
-
-def grouped_map(df: DataFrame, group: Sequence[str],
-                fn: Callable[[tuple, pd.DataFrame], Any],
+def grouped_map(df: DataFrame, group: Sequence[str], fn: Callable[[tuple, pd.DataFrame], Any],
                 schema: str | StructType, hide: Sequence[str] = ()) -> DataFrame:
     """Call ``fn(key, rows)`` once per group with all of the group's rows.
 
-    ``fn`` returns a pandas frame or a list of row dicts.  The rows are
-    shuffled by the group key and sorted inside each task, and one Arrow
-    stream per task feeds Python, which cuts the sorted batches at key
-    changes (a group cut by a batch boundary is carried into the next
-    batch).  This avoids a Python round trip per group, which dominates
-    when groups are many and small.  Columns in ``hide`` are left out of the
-    rows handed to ``fn`` (they are still part of the key).
+    ``fn`` returns a pandas frame, a list of row dicts or None.  Columns in
+    ``hide`` are left out of the rows handed to it.
     """
-    group = list(group)
-    hide = list(hide)
-
-    def bounds(pdf: pd.DataFrame):
-        change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
-        for c in group:
-            col = pdf[c]
-            before = col.shift()
-            # two nulls are the same key
-            change[1:] |= (col.ne(before) & ~(col.isna() & before.isna())).to_numpy(dtype=bool)[1:]
-        return np.flatnonzero(change)
-
-    def call(pdf: pd.DataFrame, starts, stop: int) -> list:
-        cols = [pdf[c].to_numpy() for c in group]
-        body = pdf.drop(columns=hide) if hide else pdf
-        ends = list(starts[1:]) + [stop]
-        return [fn(tuple(col[a] for col in cols), body.iloc[a:b]) for a, b in zip(starts, ends)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            starts = bounds(pdf)
-            carry = pdf.iloc[starts[-1]:].reset_index(drop=True)
-            out = _as_frame(call(pdf, starts[:-1], starts[-1])) if len(starts) > 1 else None
-            if out is not None:
-                yield out
-        if carry is not None and len(carry):
-            out = _as_frame(call(carry, bounds(carry), len(carry)))
-            if out is not None:
-                yield out
-
-    return df.repartition(*group).sortWithinPartitions(*group).mapInPandas(run, schema)
+    schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    names, hide = schema.fieldNames(), list(hide)
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        made = fn(key, rows.drop(columns=hide))
+        return made if isinstance(made, pd.DataFrame) else pd.DataFrame.from_records(made or [], columns=names)
+
+    return df.groupBy(*group).applyInPandas(run, schema)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size_us: int,

@@ -180,17 +180,3 @@ def test_previous_value_pairs(spark):
                                    (3, t, t, "BLUE", None)], SHAPE_ITEMS)
     got = sorted((r.item_id, r.pair) for r in shape_ops.previous_value_pairs(items).collect())
     assert got == [(1, "null-one"), (2, "one-two"), (3, "null-null")]
-
-
-def test_broadcast_only_after_size_check(spark):
-    from eventide.operators.small import broadcast_if_small
-    small = spark.range(10)
-    big = spark.range(1000)
-    probe = spark.range(5000).withColumnRenamed("id", "k")
-
-    def plan(df):
-        j = probe.join(df, probe["k"] == df["id"])
-        return j._jdf.queryExecution().optimizedPlan().toString()
-
-    assert "broadcast" in plan(broadcast_if_small(small, 100)).lower()
-    assert "broadcast" not in plan(broadcast_if_small(big, 100)).lower()

@@ -1,6 +1,7 @@
 """Less common forms of joins and windows, on hand-made rows."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -44,7 +45,10 @@ def test_count_windows_that_keep_earlier_groups(spark):
 def test_dedup_memory_refreshed_by_kept_messages_only(spark, tmp_path):
     # a made-up message sent every 40 minutes, remembered for an hour
     rows = [(0, i, NOON + dt.timedelta(minutes=40 * i), b"same") for i in range(5)]
-    spark.createDataFrame(rows, CLICK_MESSAGES).write.parquet(f"{tmp_path}/in")
+    for i in (2, 0, 4, 1, 3):  # files come in any order; a last message ends all waiting
+        spark.createDataFrame([rows[i]], CLICK_MESSAGES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        time.sleep(0.02)
+    spark.createDataFrame([(0, 9, NOON + dt.timedelta(days=9), b"end")], CLICK_MESSAGES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
     for refresh, want in ((True, [0]), (False, [0, 2, 4])):
-        run_expiring_dedup(spark, f"{tmp_path}/in", f"{tmp_path}/{refresh}", f"{tmp_path}/c{refresh}", refresh_on_repeat=refresh)
+        run_expiring_dedup(spark, f"{tmp_path}/in", f"{tmp_path}/{refresh}", f"{tmp_path}/c{refresh}", refresh_on_repeat=refresh, disorder="3 hours")
         assert sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/{refresh}/keyed").collect()) == want
