@@ -1,8 +1,7 @@
 """Streaming rule matching with upserted rules and durable waiting items.
 
 Each micro-batch of items is joined to the rule versions in force (the
-rule table is re-read per batch, so upserts reach later batches, and it is
-broadcast to every task after a size check).  The first-shape items still
+rule table is re-read per batch, so upserts reach later batches).  The first-shape items still
 waiting from earlier batches are merged in front of the batch's items; each
 first item pairs with the next second-shape item of its colour and rule.
 Pairs are written per batch; first items without a partner become the

@@ -84,6 +84,10 @@ def test_expiring_dedup_stream(spark):
     for i, part in enumerate(_slices(raw, "broker_ts", 3)):
         part.write.parquet(f"{src}/part={i}")
         run_expiring_dedup(spark, src, tgt, ckpt)
+    # a made-up message far in the future ends all waiting
+    raw.limit(1).withColumn("broker_ts", F.lit("2100-01-01").cast("timestamp")).withColumn("value", F.lit("end").cast("binary")) \
+        .write.parquet(f"{src}/part=9")
+    run_expiring_dedup(spark, src, tgt, ckpt)
     got = spark.read.parquet(f"{tgt}/keyed").unionByName(spark.read.parquet(f"{tgt}/bare"))
     assert _sorted(got) == _sorted(dedup_with_ttl(raw))
 
