@@ -44,8 +44,8 @@ FIRST, PART = 128, 4
 SHORT = 16
 # N-grams of one prefix tree, and levels of it that are taken at once.
 TREE_SIZE, LEVELS = 2_000_000, 16
-# So many places of sets in blocks (about 50 MB) may go to every executor.
-FEW_PLACES = 1_000_000
+# So many rows of a few numbers each (about 50 MB) may go to every executor.
+FEW = 1_000_000
 
 
 def ngram_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -196,6 +196,14 @@ def linked(sets: list[bytes]) -> np.ndarray:
     return group
 
 
+def small(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``rows`` marked for broadcast if they are few; texts joined with them then stay where they are.
+
+    ``counted`` is a stored table of as many rows.
+    """
+    return F.broadcast(rows) if (counted or rows).count() <= FEW else rows
+
+
 def _links(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("grams")
     ids = rows["set_id"].to_numpy()
@@ -247,8 +255,7 @@ def join_similar(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
     placed = members.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")))
     placed = placed.withColumnRenamed("first_key", key).withColumnRenamed("set_id", "of_set")
-    # Texts stay where they are while the places of their sets are few.
-    texts = rows.join(F.broadcast(placed) if members.count() <= FEW_PLACES else placed, key)
+    texts = rows.join(small(placed, members), key)
     grams = (append_columns(texts, text, T.StructType([field("set_id", T.LongType()), field("grams", T.BinaryType())]), whole)
              .where("set_id = of_set").select("block", "parts", "part", "set_id", "grams"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -32,8 +32,12 @@ def keep_one_of_similar(docs: DataFrame) -> DataFrame:
     own = "id and hash of text"
     named = docs.withColumn(own, F.struct("doc_id", F.xxhash64("text").alias("hash")))
     groups = ngram_join.join_similar(named.select(own, "text"), own)
-    copies = groups.where(F.col(own) != F.col("component_id")).select(own).distinct()
-    return _like(docs, named.join(copies, own, "left_anti").dropDuplicates([own]))
+    # Only copies and repeated rows are looked up, so that all other texts stay where they are.
+    marks = stored(groups.groupBy(own).agg(F.max(F.col(own) != F.col("component_id")).alias("is copy"), F.count("*").alias("rows of id and text"))
+                   .where(F.col("is copy") | (F.col("rows of id and text") > 1)), "copies")
+    kept = named.join(ngram_join.small(marks), own, "left").where(F.coalesce("is copy", F.lit(False)) == F.lit(False))
+    repeated = F.col("rows of id and text").isNotNull()
+    return _like(docs, kept.where(~repeated).union(kept.where(repeated).dropDuplicates([own])))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
