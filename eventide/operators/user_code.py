@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from eventide.functions.timecols import bucket_start
+from eventide.session import shuffle_partitions
 
 
 def with_window(df: DataFrame, time_col: str, size_us: int) -> DataFrame:
@@ -37,13 +38,15 @@ def grouped_map(df: DataFrame, group: Sequence[str], fn: Callable[[tuple, pd.Dat
     ``hide`` are left out of the rows handed to it.
     """
     schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names, hide = schema.fieldNames(), list(hide)
+    names, shown = schema.fieldNames(), [c for c in df.columns if c not in hide]
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        made = fn(key, rows.drop(columns=hide))
-        return made if isinstance(made, pd.DataFrame) else pd.DataFrame.from_records(made or [], columns=names)
+        made = fn(key, rows[shown] if hide else rows)
+        return made if isinstance(made, pd.DataFrame) else pd.DataFrame(made or [], columns=names)
 
-    return df.groupBy(*group).applyInPandas(run, schema)
+    # User code is slow for its bytes, so its partitions are not merged by size.
+    spread = df.repartition(shuffle_partitions(df.sparkSession), *group)
+    return spread.groupBy(*group).applyInPandas(run, schema)
 
 
 def window_apply(df: DataFrame, keys: Sequence[str], time_col: str, size_us: int,
