@@ -174,3 +174,43 @@ def campaign_reach_curve(imps: DataFrame, clicks: DataFrame, every: int = 50) ->
         Scan("count", F.when(F.col("clicked"), 1), "clicks", inclusive=True)], bounds_from=imps)
     return curve.where(F.col("impressions") % every == 0).select(
         "campaign_id", "impressions", from_micros("ts_us").alias("reached_at"), "users", F.col("clicks").alias("clicked"))
+
+
+def touch_credit(imps: DataFrame, clicks: DataFrame, before_us: int = 7 * 24 * 3600 * 1_000_000) -> DataFrame:
+    """Each campaign's share of the clicks that its impressions led up to.
+
+    A clicked impression gives one credit, in equal shares to all impressions
+    that its user saw in the ``before_us`` before it, itself included; without a
+    known user it keeps the credit.  How many impressions share a credit, and
+    the shares that fall into an impression's time, are differences of running
+    sums, so no impression is paired with a click.  Shares are summed as decimals:
+    an impression that no click follows gets exactly nothing.
+    """
+    rows = flag_clicked(distinct_impressions(imps.select(*KEY, "user_id", "campaign_id")), clicks)
+    known = rows.where("user_id IS NOT NULL")
+    times = imps.select(F.col("ts_us").alias("at"))
+
+    def marked(frame: DataFrame, shift_us: int, kind: int) -> DataFrame:
+        return frame.withColumns({"at": F.col("ts_us") + shift_us, "kind": F.lit(kind)})
+
+    # Of equal times, a range begins before the rows it counts and ends behind them.
+    clicked = known.where("clicked")
+    counted = ordered_scan(marked(clicked, -before_us, 0).union(marked(known, 0, 1)).union(marked(clicked, 0, 2)),
+                           ["user_id"], ["at", "kind", "random_id"],
+                           [Scan("count", F.when(F.col("kind") == 1, 1), "n", inclusive=True)], bounds_from=times)
+    share = F.round(1 / F.sum(F.when(F.col("kind") == 2, F.col("n")).otherwise(-F.col("n"))), 13).cast("decimal(14,13)")
+    shares = counted.where("kind <> 1").groupBy(*KEY, "user_id").agg(share.alias("share"))
+
+    seen = known.select(*KEY, "user_id", "campaign_id", F.lit(None).cast("decimal(14,13)").alias("share"))
+    given = shares.select(*KEY, "user_id", F.lit(None).cast("int").alias("campaign_id"), "share")
+    summed = ordered_scan(marked(seen, 0, 0).union(marked(given, 0, 1)).union(marked(seen, before_us, 2)),
+                          ["user_id"], ["at", "kind", "random_id"],
+                          [Scan("sum", "share", "total", inclusive=True)], bounds_from=times)
+    credit = summed.where("kind <> 1").groupBy("campaign_id").agg(
+        F.sum(F.when(F.col("kind") == 2, F.col("total")).otherwise(-F.col("total"))).alias("shared"))
+    campaigns = rows.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if("clicked").alias("clicked"),
+        F.count_if(F.col("clicked") & F.col("user_id").isNull()).alias("own"))
+    return campaigns.join(credit, "campaign_id", "left").select(
+        "campaign_id", "impressions", "clicked",
+        (F.col("own") + F.coalesce(F.col("shared").cast("double"), F.lit(0.0))).alias("credit"))

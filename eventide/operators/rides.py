@@ -269,11 +269,18 @@ def with_sessions(df: DataFrame, key: str, time_col: str, tie_break, gap_minutes
                   bounds_from: DataFrame | None = None) -> DataFrame:
     """Number activity sessions per key.  Each row keeps its session open for
     ``gap_minutes`` (a column lets the gap differ by row); a later row starts a
-    new one.  Two skew-safe ordered scans: how long earlier rows keep a session
-    open, then the running count of session starts."""
-    order = [F.col(time_col)] + list(tie_break)
+    new one."""
     gap = gap_minutes if isinstance(gap_minutes, Column) else F.lit(gap_minutes)
     until = F.unix_micros(time_col) + (gap * F.lit(60_000_000).cast("long")).cast("long")
+    return sessions_open_until(df, key, time_col, tie_break, until, bounds_from)
+
+
+def sessions_open_until(df: DataFrame, key: str, time_col: str, tie_break, until: Column,
+                        bounds_from: DataFrame | None = None) -> DataFrame:
+    """Number sessions per key where each row keeps its session open up to and
+    including ``until`` (microseconds).  Two skew-safe ordered scans: how long
+    earlier rows keep a session open, then the running count of session starts."""
+    order = [F.col(time_col)] + list(tie_break)
     earlier = ordered_scan(df, [key], order, [Scan("max", until, "_until")], bounds_from=bounds_from)
     flagged = earlier.withColumn(
         "_new", (F.col("_until").isNull() | (F.unix_micros(time_col) > F.col("_until"))).cast("int"))

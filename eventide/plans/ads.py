@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import ads as ops
+from eventide.operators import click_model
 from eventide.plans._sql import FIRST_FEEDBACK_ORDER, FIRST_IMPRESSION_ORDER
 from eventide.session import work_dir
 from eventide.sources import adlog
@@ -86,6 +87,27 @@ def campaign_reach_curve(spark, base_dir):
     return ops.campaign_reach_curve(_t(spark, base_dir, "ad_impressions"), _t(spark, base_dir, "ad_clicks"))
 
 
+def multi_touch_attribution(spark, base_dir):
+    """Each campaign's credit for clicks that followed its impressions within a week."""
+    return ops.touch_credit(_t(spark, base_dir, "ad_impressions"), _t(spark, base_dir, "ad_clicks"))
+
+
+def click_prediction(spark, base_dir):
+    """Learn click probabilities from the ad log and predict those of its newest week.
+
+    The joined log and the learned weights are written as tables."""
+    out = work_dir(spark, "click-model")
+    ops.ad_log(_t(spark, base_dir, "ad_impressions"), _t(spark, base_dir, "ad_feedback"),
+               _t(spark, base_dir, "ad_clicks")).write.parquet(f"{out}/log")
+    log = spark.read.parquet(f"{out}/log")
+    newest = log.ts_us >= (click_model.newest_days(log) or 0)
+    weights = click_model.click_weights(log.where(~newest))
+    if weights is None:  # nothing to learn from
+        return log.where("false").selectExpr("ts_us", "random_id", "clicked", "0D AS click_probability")
+    weights.write.parquet(f"{out}/weights")
+    return click_model.click_probabilities(log.where(newest), spark.read.parquet(f"{out}/weights"))
+
+
 _JOINED = """
 i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
       ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
@@ -160,3 +182,17 @@ r AS (SELECT campaign_id, ts_us, count(*) OVER w AS n, count(*) FILTER (WHERE fr
       FROM f WINDOW w AS (PARTITION BY campaign_id ORDER BY ts_us, random_id ROWS UNBOUNDED PRECEDING))
 SELECT campaign_id, n AS impressions, CAST(make_timestamp(ts_us) AS TIMESTAMPTZ) AS reached_at, users, clicked
 FROM r WHERE n % 50 = 0"""
+
+MULTI_TOUCH_ATTRIBUTION_SQL = """
+WITH i AS (SELECT DISTINCT ON (ts_us, random_id) * FROM ad_impressions
+           ORDER BY ts_us, random_id, """ + FIRST_IMPRESSION_ORDER + """),
+c AS (SELECT DISTINCT ts_us, random_id FROM ad_clicks),
+f AS (SELECT i.*, c.ts_us IS NOT NULL AS hit FROM i LEFT JOIN c USING (ts_us, random_id)),
+n AS (SELECT *, count(*) OVER (PARTITION BY user_id ORDER BY ts_us
+                               RANGE BETWEEN 604800000000 PRECEDING AND CURRENT ROW) AS touches
+      FROM f WHERE user_id IS NOT NULL),
+s AS (SELECT campaign_id, hit, coalesce(sum(CASE WHEN hit THEN CAST(1 AS DOUBLE) / touches END) OVER (
+                 PARTITION BY user_id ORDER BY ts_us RANGE BETWEEN CURRENT ROW AND 604800000000 FOLLOWING), 0) AS credit FROM n
+      UNION ALL SELECT campaign_id, hit, CAST(hit AS DOUBLE) FROM f WHERE user_id IS NULL)
+SELECT campaign_id, count(*) AS impressions, count(*) FILTER (WHERE hit) AS clicked, sum(credit) AS credit
+FROM s GROUP BY campaign_id"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timecols import bucket_start
 from eventide.operators import rides as ops
+from eventide.operators import shifts
 from eventide.operators.asof import asof_previous_dropoff, session_pairs
 from eventide.operators.dedup import current_fares
 from eventide.operators.iterate import countdown
@@ -179,6 +180,16 @@ def session_window_join(spark, base_dir, gap_minutes: int = 30):
                         F.col("right_id").alias("fare_ride_id"))
 
 
+def driver_shift_report(spark, base_dir):
+    """Rides and earnings of each working shift of each driver."""
+    return shifts.driver_shifts(_rides(spark, base_dir), _fares(spark, base_dir))
+
+
+def shared_taxi_groups(spark, base_dir):
+    """Per day, the groups of drivers linked by shared taxis."""
+    return shifts.shared_taxi_groups(_rides(spark, base_dir))
+
+
 FILTER_ROWS_SQL = "SELECT * FROM taxi_rides WHERE is_start"
 
 RIDES_IN_AREA_SQL = f"""WITH {AREA_STARTS}
@@ -371,3 +382,24 @@ m AS (SELECT t FROM h UNION SELECT b FROM r),
 n AS (SELECT t, (SELECT count(*) FROM r WHERE b <= m.t AND e > m.t) AS n FROM m)
 SELECT date_trunc('hour', t) AS hour_start, max(n) AS peak_rides, arg_min(t, (-n, t)) AS peak_at
 FROM n GROUP BY 1 HAVING max(n) > 0"""
+
+DRIVER_SHIFT_REPORT_SQL = """
+WITH s AS (SELECT ride_id, driver_id, event_time AS s FROM taxi_rides WHERE is_start QUALIFY row_number() OVER (
+               PARTITION BY ride_id ORDER BY arrival_ts, event_time, driver_id) = 1),
+e AS (SELECT ride_id, event_time AS e FROM taxi_rides WHERE NOT is_start QUALIFY row_number() OVER (
+          PARTITION BY ride_id ORDER BY arrival_ts, event_time, driver_id) = 1),
+f AS (SELECT ride_id, CAST(round(CAST(total_fare AS DOUBLE), 2) AS DECIMAL(12,2)) AS fare FROM taxi_fares
+      QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY arrival_ts DESC, total_fare DESC) = 1),
+t AS (SELECT s.*, greatest(s, coalesce(e, s)) AS e, fare FROM s LEFT JOIN e USING (ride_id) LEFT JOIN f USING (ride_id)),
+o AS (SELECT *, max(e) OVER (PARTITION BY driver_id ORDER BY s, ride_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 30 MINUTES AS open_until FROM t),
+n AS (SELECT *, count(*) FILTER (WHERE open_until IS NULL OR s > open_until)
+                OVER (PARTITION BY driver_id ORDER BY s, ride_id ROWS UNBOUNDED PRECEDING) AS shift FROM o)
+SELECT driver_id, min(s) AS shift_start, max(e) AS shift_end, count(*) AS ride_count,
+       CAST(coalesce(sum(fare), 0) AS DECIMAL(16,2)) AS earnings FROM n GROUP BY driver_id, shift"""
+
+SHARED_TAXI_GROUPS_SQL = """
+WITH RECURSIVE u AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, taxi_id, driver_id FROM taxi_rides),
+l AS (SELECT DISTINCT a.day, a.driver_id AS a, b.driver_id AS b FROM u a JOIN u b USING (day, taxi_id)),
+r AS (SELECT * FROM l UNION SELECT r.day, r.a, l.b FROM r JOIN l ON r.day = l.day AND r.b = l.a)
+SELECT day, a AS driver_id, min(b) AS group_id, count(DISTINCT b) AS group_size FROM r GROUP BY day, a"""
