@@ -4,7 +4,8 @@ Each micro-batch decodes its messages once.  Those that do not decode go to a
 quarantine table.  The others are counted per page and 15-second window; a
 message is late, and left out, when an earlier message was 200 ms or more past
 the end of its window (see ``streaming.lateness``).  A window is published by
-the batch that closes it, as no later message can count for it.  Published
+the batch that closes it, as no later message can count for it; windows still
+open are handed from batch to batch, so a batch never reads older history.  Published
 records carry the statistics as JSON in a ``value`` column, the shape that a
 message-queue sink takes.  Every output is a folder per batch id, written
 once, so a restarted job neither loses nor repeats a window.
@@ -12,7 +13,7 @@ once, so a restarted job neither loses nor repeats a window.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.clicks import arrival_order
@@ -24,6 +25,7 @@ from eventide.streaming.lateness import count_on_time, latest_us, read_counts
 WINDOW_US, DISORDER_US = 15_000_000, 200_000
 # The batch id of windows that were still open when the source ended.
 AT_END = -1
+OPEN_WINDOWS = "page string, window_start timestamp, window_end timestamp, item_count bigint"
 
 
 def _records(counts: DataFrame) -> DataFrame:
@@ -34,16 +36,16 @@ def _records(counts: DataFrame) -> DataFrame:
     return counts.select(F.col("page").alias("key"), F.to_json(payload).alias("value"))
 
 
-def _open_at(time_us: int | None) -> Column:
-    """Whether a window still takes messages after one of this event time."""
-    return F.lit(time_us is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(time_us or 0))
+def _open_windows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Views in the windows that were open after a batch."""
+    return spark.read.schema(OPEN_WINDOWS).parquet(f"{state_dir}/open/batch={batch_id}")
 
 
 def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quarantine_dir: str,
                    state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every message file not yet processed, then stop.
 
-    ``state_dir`` keeps the window counts and progress of all batches.
+    ``state_dir`` keeps the open windows and the progress after each batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = with_decoded(batch).persist()
@@ -51,11 +53,16 @@ def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quara
             write_once(undecoded_rows(batch), f"{quarantine_dir}/batch={batch_id}")
             count_on_time(decoded_rows(batch), batch_id, ["page"], arrival_order(), "event_time",
                           WINDOW_US, state_dir, DISORDER_US)
-            before, now = (latest_us(spark, state_dir, i) for i in (batch_id, batch_id + 1))
-            closed = read_counts(spark, state_dir, ["page"], WINDOW_US).filter(_open_at(before) & ~_open_at(now))
-            write_once(_records(closed), f"{publish_dir}/batch={batch_id}", "json")
         finally:
             batch.unpersist()
+        views = read_counts(spark, state_dir, ["page"], WINDOW_US, batch_id).select("page", "window_start", "window_end", "item_count")
+        if batch_id > 0:
+            views = views.union(_open_windows(spark, state_dir, batch_id - 1))
+        views = views.groupBy("page", "window_start", "window_end").agg(F.sum("item_count").alias("item_count"))
+        now = latest_us(spark, state_dir, batch_id + 1)
+        is_open = F.lit(now is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(now or 0))
+        write_once(_records(views.filter(~is_open)), f"{publish_dir}/batch={batch_id}", "json")
+        write_once(views.filter(is_open), f"{state_dir}/open/batch={batch_id}")
 
     q = (stream_table(spark, source_dir, "click_messages", max_files_per_trigger)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
@@ -65,9 +72,8 @@ def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quara
 
 def publish_open_windows(spark: SparkSession, publish_dir: str, state_dir: str) -> None:
     """Publish the windows that are still open; for a source that has ended."""
-    last = latest_us(spark, state_dir, 1 << 62)
-    rest = read_counts(spark, state_dir, ["page"], WINDOW_US).filter(_open_at(last))
-    write_once(_records(rest), f"{publish_dir}/batch={AT_END}", "json")
+    last = spark.read.parquet(f"{state_dir}/progress").agg(F.max("batch")).first()[0]
+    write_once(_records(_open_windows(spark, state_dir, last)), f"{publish_dir}/batch={AT_END}", "json")
 
 
 def read_published(spark: SparkSession, publish_dir: str) -> DataFrame:

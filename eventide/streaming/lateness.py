@@ -10,7 +10,7 @@ within the batch comes from an ordered scan in arrival order.
 
 Outputs, each in a folder named by the batch id and written once:
 per-window partial counts of the kept rows, the late rows (the
-side output) and the batch's maximum event time.
+side output), on request the kept rows, and the batch's maximum event time.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def latest_us(spark: SparkSession, out_dir: str, before: int) -> int | None:
 
 
 def count_on_time(batch: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[Column],
-                  time_col: str, window_us: int, out_dir: str, allowed_us: int = 0) -> None:
+                  time_col: str, window_us: int, out_dir: str, allowed_us: int = 0, keep_rows: bool = False) -> None:
     """Split one batch into window counts and late rows, and record its progress."""
     prior = latest_us(batch.sparkSession, out_dir, batch_id)
     staged = batch.withColumn("window_start", bucket_start(time_col, window_us))
@@ -48,6 +48,8 @@ def count_on_time(batch: DataFrame, batch_id: int, keys: Sequence[str], order: S
                    f"{out_dir}/counts/batch={batch_id}")
         write_once(classified.filter(F.col("_late")).drop("_late", "_m"),
                    f"{out_dir}/late/batch={batch_id}")
+        if keep_rows:
+            write_once(classified.filter(~F.col("_late")).drop("_late", "_m"), f"{out_dir}/on_time/batch={batch_id}")
         # progress last: a batch counts as done for later batches once it is here
         write_once(batch.agg(F.max(time_col).alias("max_time")),
                    f"{out_dir}/progress/batch={batch_id}")
@@ -57,20 +59,28 @@ def count_on_time(batch: DataFrame, batch_id: int, keys: Sequence[str], order: S
 
 def run_side_output(stream: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     time_col: str, window_us: int, out_dir: str, checkpoint_dir: str,
-                    allowed_us: int = 0) -> None:
+                    allowed_us: int = 0, keep_rows: bool = False) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        count_on_time(batch, batch_id, list(keys), order, time_col, window_us, out_dir, allowed_us)
+        count_on_time(batch, batch_id, list(keys), order, time_col, window_us, out_dir, allowed_us, keep_rows)
 
     q = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def read_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], window_us: int) -> DataFrame:
-    c = spark.read.parquet(f"{out_dir}/counts")
+def read_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], window_us: int,
+                batch_id: int | None = None) -> DataFrame:
+    """Kept rows per window, of all batches or of one."""
+    c = spark.read.option("basePath", f"{out_dir}/counts").parquet(f"{out_dir}/counts" + ("" if batch_id is None else f"/batch={batch_id}"))
     return (c.groupBy(*keys, "window_start").agg(F.sum("item_count").alias("item_count"))
             .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + window_us)))
 
 
 def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late").drop("batch")
+
+
+def read_judged(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Late and kept rows together, told apart by ``late``; needs ``keep_rows``."""
+    kept = spark.read.parquet(f"{out_dir}/on_time").drop("batch").withColumn("late", F.lit(False))
+    return kept.unionByName(read_late(spark, out_dir).withColumn("late", F.lit(True)))
