@@ -10,6 +10,7 @@ from eventide.operators import rides as ops
 from eventide.operators import shifts
 from eventide.operators.asof import asof_previous_dropoff, session_pairs
 from eventide.operators.dedup import current_fares
+from eventide.operators.dispatch import nearest_free_taxi as nearest_free
 from eventide.operators.iterate import countdown
 from eventide.operators.lateness import out_of_order_rows, with_prior_max
 from eventide.plans._sql import (AREA_STARTS, CURRENT_FARES, FIRST_EVENT, FIRST_RIDE_ORDER, ONE_START,
@@ -190,6 +191,11 @@ def shared_taxi_groups(spark, base_dir):
     return shifts.shared_taxi_groups(_rides(spark, base_dir))
 
 
+def nearest_free_taxi(spark, base_dir):
+    """For each pickup, the nearest taxi that stood free, and its distance."""
+    return nearest_free(_rides(spark, base_dir))
+
+
 FILTER_ROWS_SQL = "SELECT * FROM taxi_rides WHERE is_start"
 
 RIDES_IN_AREA_SQL = f"""WITH {AREA_STARTS}
@@ -403,3 +409,16 @@ WITH RECURSIVE u AS (SELECT DISTINCT CAST(event_time AS DATE) AS day, taxi_id, d
 l AS (SELECT DISTINCT a.day, a.driver_id AS a, b.driver_id AS b FROM u a JOIN u b USING (day, taxi_id)),
 r AS (SELECT * FROM l UNION SELECT r.day, r.a, l.b FROM r JOIN l ON r.day = l.day AND r.b = l.a)
 SELECT day, a AS driver_id, min(b) AS group_id, count(DISTINCT b) AS group_size FROM r GROUP BY day, a"""
+
+NEAREST_FREE_TAXI_SQL = """
+WITH ev AS (SELECT * FROM taxi_rides QUALIFY row_number() OVER (PARTITION BY ride_id, is_start
+                ORDER BY arrival_ts, event_time, start_lon, start_lat, end_lon, end_lat, passenger_cnt, taxi_id, driver_id) = 1),
+n AS (SELECT *, lead(event_time) OVER (PARTITION BY taxi_id ORDER BY event_time, is_start, ride_id) AS next_time FROM ev),
+p AS (SELECT s.ride_id, n.taxi_id, 110.25 * sqrt(pow(CAST(n.end_lat AS DOUBLE) - s.start_lat, 2)
+                 + pow((CAST(n.end_lon AS DOUBLE) - s.start_lon) * cos(radians(CAST(s.start_lat AS DOUBLE))), 2)) AS km
+      FROM ev s JOIN n ON NOT n.is_start AND n.event_time <= s.event_time AND n.event_time >= s.event_time - INTERVAL 30 MINUTES
+                      AND (n.next_time IS NULL OR n.next_time > s.event_time)
+      WHERE s.is_start),
+b AS (SELECT * FROM p WHERE km <= 3 QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY km, taxi_id) = 1)
+SELECT ride_id, event_time AS pickup_time, b.taxi_id AS free_taxi_id, km AS distance_km
+FROM ev LEFT JOIN b USING (ride_id) WHERE is_start"""
