@@ -99,3 +99,23 @@ def test_rule_matching_stream_keeps_waiting_items(spark):
         run_rule_matching(spark.readStream.schema(SHAPE_ITEMS).parquet(src).drop("part"),
                           rdir, out, ckpt)
     assert _sorted(read_pairs(spark, out)) == _sorted(rule_matches(items, rules))
+
+
+def test_rule_matching_stream_of_late_items(spark):
+    from eventide.operators.shapes import rule_matches
+    from eventide.sources.schemas import SHAPE_ITEMS
+    from eventide.streaming.rules import read_pairs, run_rule_matching
+    from tests.test_stream_jobs import _slices
+    items = read_table(spark, data_dir("sf0.01"), "shape_items")
+    rules = read_table(spark, data_dir("sf0.01"), "shape_rules")
+    src, rdir, out, ckpt = _paths("items", "rules", "out", "ckpt")
+    rules.write.parquet(rdir)
+    # made-up lateness: every third item comes up to three days behind; an item of the far future ends all waiting
+    came = items.withColumn("came", F.expr("ts + make_dt_interval(IF(item_id % 3 = 0, item_id % 4, 0))"))
+    end = items.limit(1).withColumns({"ts": F.lit("2100-01-01").cast("timestamp"), "shape": F.lit("none")})
+    for i, part in enumerate([*_slices(came, "came", 4), end]):
+        part.select(*SHAPE_ITEMS.fieldNames()).write.parquet(f"{src}/part={i}")
+        run_rule_matching(spark.readStream.schema(SHAPE_ITEMS).parquet(src).drop("part"), rdir, out, ckpt, disorder="3 days")
+        if i == 1:
+            assert read_pairs(spark, out).count() > 0
+    assert _sorted(read_pairs(spark, out)) == _sorted(rule_matches(items, rules))
