@@ -37,6 +37,29 @@ def test_user_code_is_called_once_for_a_null_key(spark):
     assert sorted(r.n for r in got.collect()) == [1, 3]
 
 
+def test_user_code_gets_whole_groups_across_batches(spark):
+    """Groups longer than an Arrow batch, and numbers beside nulls of other groups, arrive unchanged."""
+    big = 2 ** 60 + 1
+    rows = spark.range(9000).select(
+        F.when(F.col("id") < 5000, 1).otherwise(F.col("id")).alias("k"), F.lit(NOON).alias("at"),
+        F.when(F.col("id") % 7 != 6, F.col("id") + big).alias("v"), (F.col("id") % 2 == 0).alias("even"))
+
+    def seen(key, start, end, r):
+        assert list(r.columns) == ["k", "at", "v", "even"] and r.index[0] == 0 and r.index[-1] == len(r) - 1
+        return [{"k": key[0], "n": len(r), "v": None if r["v"].isna().any() else int(r["v"].max()), "start": start}]
+
+    got = {r.k: r for r in window_apply(rows, ["k"], "at", 3_600_000_000, seen, "k long, n long, v long, start timestamp").collect()}
+    assert len(got) == 4001 and got[1].n == 5000 and {r.start for r in got.values()} == {NOON}
+    assert all(got[k].n == 1 and got[k].v == (None if k % 7 == 6 else k + big) for k in range(5000, 9000))
+
+
+def test_many_small_groups_share_their_batches(spark):
+    rows = spark.range(3000).select(F.col("id").alias("k"), F.lit(NOON).alias("at"))
+    made = window_apply(rows, ["k"], "at", 3_600_000_000, lambda key, start, end, r: [{"k": key[0]}], "k long")
+    batches = made.mapInArrow(lambda parts: (p.slice(0, 1) for p in parts if p.num_rows), "k long").count()
+    assert made.count() == 3000 and "FlatMapGroups" not in made._jdf.queryExecution().toString() and batches < 300
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     want = rows_of_spark(fares.driver_daily_earnings(spark, data_dir("sf0.001")))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
