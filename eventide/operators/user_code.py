@@ -162,10 +162,12 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_col: str, size_us:
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for pdf in batches:
-            for k, idx in pdf.groupby(group, sort=False, dropna=False).indices.items():
-                k = k if isinstance(k, tuple) else (k,)
+            number = pdf.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
+            order = np.argsort(number, kind="stable")
+            pdf, starts = pdf.iloc[order], np.flatnonzero(np.diff(number[order], prepend=-1))
+            for k, (begin, end) in zip(zip(*(pdf[c].iloc[starts] for c in group)), _slices(starts, len(pdf))):
                 acc = accs.get(k)
-                accs[k] = agg.add(agg.create() if acc is None else acc, pdf.iloc[idx])
+                accs[k] = agg.add(agg.create() if acc is None else acc, pdf.iloc[begin:end])
         if accs:
             out = pd.DataFrame([list(k) + [pickle.dumps(a)] for k, a in accs.items()],
                                columns=group + ["acc"])

@@ -9,7 +9,7 @@ from eventide.operators.iterate import countdown
 from eventide.operators.rides import ride_fare_reconciliation
 from eventide.operators.scan import segment_of
 from eventide.operators.shapes import item_roles
-from eventide.operators.user_code import window_apply
+from eventide.operators.user_code import MergeableAggregate, window_aggregate, window_apply
 from eventide.plans import fares
 from eventide.sources.schemas import TAXI_FARES, TAXI_RIDES
 from tests.compare import data_dir, rows_of_spark
@@ -60,6 +60,20 @@ def test_many_small_groups_share_their_batches(spark):
     assert made.count() == 3000 and "FlatMapGroups" not in made._jdf.queryExecution().toString() and batches < 300
 
 
+class Ids(MergeableAggregate):
+    create = lambda self: ()
+    add = lambda self, acc, rows: acc + tuple(rows["v"])
+    merge = lambda self, a, b: a + b
+    result = lambda self, acc: {"ids": ",".join(map(str, sorted(acc)))}
+
+
+def test_aggregate_adds_each_row_once_to_its_group(spark):
+    rows = spark.range(4500).select((F.col("id") % 3).alias("k"), F.lit(NOON).alias("at"), F.col("id").alias("v"))
+    made = window_aggregate(rows, ["k"], "at", 3_600_000_000, Ids(), "ids string")
+    assert {r.k: r.ids for r in made.collect()} == {k: ",".join(map(str, range(k, 4500, 3))) for k in range(3)}
+    assert "FlatMapGroups" not in made._jdf.queryExecution().toString()
+
+
 def test_results_do_not_depend_on_the_session_time_zone(spark):
     want = rows_of_spark(fares.driver_daily_earnings(spark, data_dir("sf0.001")))
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
