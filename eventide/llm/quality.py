@@ -3,12 +3,15 @@
 In the Bradley-Terry model the better of two documents wins with the logistic
 probability of their score difference.  Scores are linear in features of the
 writing (no word lists, so they hold for any language), and are fitted by
-logistic loss on the feature differences of pairs of a good and a bad
-document.  The threshold is a quantile of the fitted scores.
+logistic loss on all pairs of a good and a bad document.  A pair's loss depends
+on its two scores only, so each document meets the other label as a histogram
+of scores, and the work grows with the documents, not with their pairs.  The
+threshold is a quantile of the fitted scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from eventide.llm.arrow_text import append_columns, text_chunks, word_hashes, words
+from eventide.llm.components import stored
 
-# Labelled documents that the model is fitted on, about, and pairs drawn from them.
-FIT_DOCS, FIT_PAIRS = 20_000, 50_000
-ROUNDS, RIDGE = 25, 1e-3
+ROUNDS, RIDGE, SETTLED = 25, 1e-3, 1e-4
+# Places of the histograms of scores; a score between two of them counts for both in part.
+GRID = np.linspace(-30, 30, 1201)
 # The score given to the threshold.
 THRESHOLD = 0.3
 
@@ -65,41 +69,83 @@ def _features_of(column: pa.Array) -> np.ndarray:
     return np.vstack([features(data, ends) for data, ends in text_chunks(column)])
 
 
+def _total(rows: DataFrame, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``of(labels, features)`` over all rows; each task adds up its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                part = of(batch.column(0).to_numpy(zero_copy_only=False) == 1, x)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"total": [total.ravel().tobytes()]})
+
+    return sum(np.frombuffer(bytes(r.total)) for r in rows.mapInArrow(run, "total binary").collect())
+
+
+def _histograms(good: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Documents of both labels (bad, good) by score."""
+    at = (np.clip(scores, GRID[0], GRID[-1]) - GRID[0]) / (GRID[1] - GRID[0])
+    low = np.minimum(at.astype(int), len(GRID) - 2)
+    return np.stack([np.bincount(low[m], 1 - (at - low)[m], len(GRID)) + np.bincount(low[m] + 1, (at - low)[m], len(GRID))
+                     for m in (~good, good)])
+
+
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
         label: str = "quality") -> Model:
-    """A model from a sample of the labelled documents, drawn by a hash of ``key``.
+    """A model from all labelled documents.
 
     ``labels`` has ``key`` and a label of 1 (good) or 0; null labels are left
     out.  Where one of the two labels is missing, all documents score alike,
     above the threshold unless all labels are 0.
     """
-    labels = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(key, label)
-    share = min(1.0, FIT_DOCS / max(labels.count(), 1))
-    sample = labels.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates()
-    # The sample is bounded by FIT_DOCS, so it can go to every task.
-    rows = append_columns(docs.select(key, text).join(F.broadcast(sample), key), text,
-                          T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]),
-                          lambda column: [pa.array(_features_of(column).tolist(), pa.list_(pa.float64()))]
-                          if len(column) else [pa.array([], pa.list_(pa.float64()))])
-    found = rows.select(label, "features").orderBy(label, "features").collect()
-    good = np.array([r.features for r in found if r[0] == 1])
-    bad = np.array([r.features for r in found if r[0] == 0])
+    labels = labels.where(F.col(key).isNotNull() & F.col(label).isin(0, 1)).select(key, label).dropDuplicates()
+    # Features are far smaller than texts, so only they are moved to the labels.
+    described = append_columns(docs.select(key, text), text,
+                               T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))]),
+                               lambda column: [pa.array(_features_of(column).tolist(), pa.list_(pa.float64()))]
+                               if len(column) else [pa.array([], pa.list_(pa.float64()))])
+    rows = stored(described.select(key, "features").join(labels, key).select(label, "features"), "labelled-features")
     width = len(features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0])
-    if not len(good) or not len(bad):
-        return Model(np.zeros(width), np.zeros(width), 1.0 if len(bad) else -1.0)
-    draw = np.random.default_rng(7)
-    pairs = good[draw.integers(len(good), size=FIT_PAIRS)] - bad[draw.integers(len(bad), size=FIT_PAIRS)]
-    scale = pairs.std(axis=0) + 1e-6
-    x, w = pairs / scale, np.zeros(width)
+    sums = _total(rows, lambda good, x: np.stack([np.concatenate([[m.sum()], x[m].sum(0), (x[m] ** 2).sum(0)]) for m in (~good, good)]))
+    sums = np.zeros((2, 2 * width + 1)) if np.ndim(sums) == 0 else sums.reshape(2, -1)
+    n = sums[:, 0]
+    if not n.all():
+        return Model(np.zeros(width), np.zeros(width), 1.0 if n[0] else -1.0)
+    means, squares = sums[:, 1:width + 1] / n[:, None], sums[:, width + 1:] / n[:, None]
+    centre = n @ means / n.sum()
+    scale, w = np.sqrt(np.maximum(squares - means ** 2, 0).sum(0)) + 1e-6, np.zeros(width)
+    wins = 1 / (1 + np.exp(np.clip(GRID[None, :] - GRID[:, None], -60, 60)))  # of the row's score over the column's
+
+    def count(w: np.ndarray) -> np.ndarray:
+        return _total(rows, lambda good, x: _histograms(good, (x - centre) / scale @ w)).reshape(2, -1)
+
+    bends = wins * (1 - wins)
     for _ in range(ROUNDS):  # Newton's method for the logistic loss
-        lost = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
-        slope = x.T @ lost / len(x) - RIDGE * w
-        bend = (x * (lost * (1 - lost))[:, None]).T @ x / len(x) + RIDGE * np.eye(width)
-        w = w + np.linalg.solve(bend, slope)
-    weights, everything = w / scale, np.vstack([good, bad])
-    centre = everything.mean(axis=0)
-    scores = (everything - centre) @ weights
-    return Model(centre, weights, float(np.quantile(scores, len(bad) / len(everything))))
+        bad, good = count(w) / n[:, None]
+        # By score of a bad and of a good document: how far its pairs are lost, on average, and how fast that changes.
+        lost, bend = (wins @ good, bad @ wins), (bends @ good, bends @ bad)
+
+        def moments(is_good: np.ndarray, x: np.ndarray, w=w, lost=lost, bend=bend) -> np.ndarray:
+            x, out = (x - centre) / scale, []
+            for no, own in enumerate((x[~is_good], x[is_good])):
+                scores = np.clip(own @ w, GRID[0], GRID[-1])
+                bent = own * np.interp(scores, GRID, bend[no])[:, None]
+                out.append(np.vstack([np.interp(scores, GRID, lost[no]) @ own, bent.sum(0), bent.T @ own]))
+            return np.stack(out)
+
+        (lost_bad, *of_bad), (lost_good, *of_good) = _total(rows, moments).reshape(2, width + 2, width) / n[:, None, None]
+        slope = lost_good - lost_bad - RIDGE * w
+        # Features of the two documents of a pair are taken as independent here; that only steers the steps.
+        cross = np.outer(of_good[0], of_bad[0]) / max(good @ bends @ bad, 1e-12)
+        step = np.linalg.solve(np.array(of_good[1:]) + np.array(of_bad[1:]) - cross - cross.T + RIDGE * np.eye(width), slope)
+        w = w + step
+        if np.abs(step).max() < SETTLED:
+            break
+    below, share = np.cumsum(count(w).sum(0)) / n.sum(), n[0] / n.sum()
+    between = GRID[[np.searchsorted(below, share - 1e-9), min(np.searchsorted(below, share + 1e-9), len(GRID) - 1)]]
+    return Model(centre, w / scale, float(between.mean()))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", column: str = "score") -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -68,6 +69,21 @@ def test_quality_of_held_out_texts(spark):
     assert quality.score(docs, alike).where(F.col("score") < quality.THRESHOLD).count() == 0
 
 
+def test_quality_is_fitted_on_all_pairs(spark):
+    """At the fitted weights the loss over every pair of a good and a bad text has no slope."""
+    draw = random.Random(4)
+    texts = [prose("en", i) + " |#9"[:draw.randrange(5)] * draw.randrange(6) for i in range(240)]
+    rows = [(i, t, int(draw.random() < (0.3 if "|" in t else 0.7))) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(docs, docs.select("doc_id", "quality"))
+    x, good = quality._features_of(pa.array(texts)), np.array([q for _, _, q in rows]) == 1
+    scale = np.sqrt(x[good].var(0) + x[~good].var(0)) + 1e-6
+    pairs = ((x[good][:, None] - x[~good][None]) / scale).reshape(-1, x.shape[1])
+    w = model.weights * scale
+    slope = pairs.T @ (1 / (1 + np.exp(pairs @ w))) / len(pairs) - quality.RIDGE * w
+    assert np.abs(slope).max() < 2e-4 and np.abs(w).max() > 0.1
+
+
 def grams(text):
     words = (text or "").translate({i: i + 32 for i in range(65, 91)}).replace("\n", " ").split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
