@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventide.functions.timecols import floor_time
 from eventide.sources.messages import with_decoded
@@ -26,14 +26,19 @@ def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
+def _short(digest: Column) -> Column:
+    """128 bits of a digest tell payloads apart; each day's run moves them for all earlier payloads."""
+    return F.substring(digest, 1, 16)
+
+
 def load_day(messages: DataFrame, day: dt.date, out_dir: str) -> None:
     """Add the messages that arrived on one UTC day to the tables below ``out_dir``; days come in order."""
     spark, begin = messages.sparkSession, dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     arrived = messages.where((F.col("broker_ts") >= begin) & (F.col("broker_ts") < begin + dt.timedelta(days=1)))
     earlier = _table(spark, f"{out_dir}/payloads", PAYLOADS).where(F.col("day") < F.lit(day))
     views = (with_decoded(arrived).where("decoded")
-             .select(F.unhex(F.sha2("value", 256)).alias("payload"), "page", floor_time("event_time", "hour").alias("hour_start"))
-             .dropDuplicates(["payload"]).join(earlier.select("payload"), "payload", "left_anti"))
+             .select(_short(F.unhex(F.sha2("value", 256))).alias("payload"), "page", floor_time("event_time", "hour").alias("hour_start"))
+             .dropDuplicates(["payload"]).join(earlier.select(_short(F.col("payload")).alias("payload")), "payload", "left_anti"))
     write_once(views, f"{out_dir}/payloads/day={day}")
     new = _table(spark, f"{out_dir}/payloads", PAYLOADS).where(F.col("day") == F.lit(day))
     write_once(new.groupBy("page", "hour_start").agg(F.count("*").alias("view_count")), f"{out_dir}/views/day={day}")
