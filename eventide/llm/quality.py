@@ -144,8 +144,9 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         if np.abs(step).max() < SETTLED:
             break
     below, share = np.cumsum(count(w).sum(0)) / n.sum(), n[0] / n.sum()
-    between = GRID[[np.searchsorted(below, share - 1e-9), min(np.searchsorted(below, share + 1e-9), len(GRID) - 1)]]
-    return Model(centre, w / scale, float(between.mean()))
+    # The quantile lies between the scores before and behind it, as far as its rank does.
+    low, high = GRID[np.minimum(np.searchsorted(below, [share - 1e-9, share + 1e-9]), len(GRID) - 1)]
+    return Model(centre, w / scale, float(low + (1 - share) * (high - low)))
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", column: str = "score") -> DataFrame:
