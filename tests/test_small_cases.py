@@ -5,6 +5,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import functions as F
 
+from eventide.operators.asof import session_pairs
 from eventide.operators.iterate import countdown
 from eventide.operators.rides import ride_fare_reconciliation
 from eventide.operators.scan import segment_of
@@ -98,3 +99,20 @@ def test_rule_roles_join_on_the_shape(spark):
     got = item_roles(items, rules)
     assert sorted((r.rule_name, r.is_first, r.is_second) for r in got.collect()) == [("r", True, False), ("same", True, True)]
     assert "NestedLoop" not in got._jdf.queryExecution().toString()
+
+
+def test_pairs_of_one_long_session_are_spread_over_tasks(spark):
+    at = lambda hours: (F.lit(NOON).cast("timestamp") + F.make_dt_interval(mins=F.col("id"), hours=F.lit(hours)))
+    rows = spark.range(300).select(F.lit(7).alias("k"), "id", at(0).alias("t"))
+    lone = spark.range(1000, 1002).select(F.lit(8).alias("k"), "id", at(0).alias("t"))
+    adaptive = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(adaptive, "false")
+    try:
+        pairs = session_pairs(rows.union(lone), rows, "k", 30).withColumn("task", F.spark_partition_id())
+        few = session_pairs(rows.union(lone), rows, "k", 30, block_rows=20).withColumn("task", F.spark_partition_id())
+        for got, tasks in ((pairs, 1), (few, 4)):
+            found = got.agg(F.count("*"), F.count_distinct("left_id", "right_id"), F.count_distinct("session_start"),
+                            F.count_distinct("task")).first()
+            assert tuple(found) == (90_000, 90_000, 1, tasks)
+    finally:
+        spark.conf.set(adaptive, "true")
