@@ -1,9 +1,9 @@
 """Ad logs joined while they are written.
 
 Impressions meet their feedback and clicks as rows of three streams, whichever
-comes first.  A row waits until the watermarks of the other streams have passed
-its time by the tolerated disorder; only then is an impression known to be
-unclicked.  Each micro-batch adds its rows to a log of clicked and a log of
+comes first.  They wait until the watermarks of all three streams have passed
+their time by the tolerated disorder; only then is an impression known to be
+clicked or not, and all that waited for it is forgotten.  Each micro-batch adds its rows to a log of clicked and a log of
 unclicked impressions, written once however often the batch is tried.
 """
 
@@ -15,23 +15,35 @@ from eventide.functions.timecols import from_micros
 from eventide.operators.ads import FEEDBACK_COLUMNS, IMPRESSION_COLUMNS
 from eventide.sources.adlog import LOG_COLUMNS, RESULT_SCHEMA, read_log
 from eventide.sources.output import exists, write_once
+from eventide.streaming.keyed import ROCKSDB
 
 KEY = ["at", "random_id"]
 LOGS = {"clicked": True, "unclicked": False}
 
 
 def joined_stream(imps: DataFrame, feedback: DataFrame, clicks: DataFrame, disorder: str) -> DataFrame:
-    """Impressions with feedback, each once, and whether they were clicked."""
-    once = lambda rows: (rows.withColumn("at", from_micros("ts_us")).withWatermark("at", disorder).dropDuplicates(KEY))
-    shown = once(imps).join(once(feedback).drop("ts_us"), KEY)
-    clicked = once(clicks).drop("ts_us").withColumn("clicked", F.lit(True))
-    return (shown.join(clicked, KEY, "left_outer")
-            .select(*IMPRESSION_COLUMNS, *FEEDBACK_COLUMNS, F.coalesce("clicked", F.lit(False)).alias("clicked")))
+    """Impressions with feedback, each once, and whether they were clicked.
+
+    What belongs together is one entry of state, whichever log brings it and
+    however often.
+    """
+    def part(rows: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        return (rows.dropna(subset=["ts_us", "random_id"]).withColumn("at", from_micros("ts_us"))
+                .withWatermark("at", disorder).select(*KEY, F.struct(*columns).alias(name)))
+
+    rows = (part(imps, "shown", IMPRESSION_COLUMNS)
+            .unionByName(part(feedback, "feedback", FEEDBACK_COLUMNS), allowMissingColumns=True)
+            .unionByName(part(clicks, "click", ["random_id"]), allowMissingColumns=True))
+    found = rows.groupBy(*KEY).agg(*(F.max(c).alias(c) for c in ("shown", "feedback", "click")))
+    return (found.where("shown IS NOT NULL AND feedback IS NOT NULL")
+            .select("shown.*", "feedback.*", F.col("click").isNotNull().alias("clicked")))
 
 
 def run_ad_log_join(imps: DataFrame, feedback: DataFrame, clicks: DataFrame, out_dir: str, checkpoint_dir: str,
                     disorder: str = "1 hour") -> None:
     """Write both logs below ``out_dir`` as far as the three streams go."""
+    imps.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:

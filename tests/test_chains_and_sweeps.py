@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.operators import ads, logs, rides, rollup
 from eventide.operators.iterate import countdown, feed_back
 from eventide.sources.schemas import AD_CLICKS, AD_FEEDBACK, AD_IMPRESSIONS, CLICK_MESSAGES
-from eventide.streaming.ads import read_logs, run_ad_log_join
+from eventide.streaming.ads import joined_stream, read_logs, run_ad_log_join
 from eventide.streaming.counters import read_counters, run_counted_load
 
 HOUR = 3600 * 1_000_000
@@ -128,6 +128,18 @@ def test_live_logs_wait_for_late_partners_and_survive_a_restart(spark, tmp_path)
     assert sorted((r.random_id, r.clicked) for r in read_logs(spark, f"{tmp_path}/out").collect()) == [(1, True), (2, False)]
 
 
+def test_live_log_rows_that_belong_together_wait_as_one_entry(spark, tmp_path):
+    rows = [(AD_IMPRESSIONS, [(HOUR, i, 1, 1, 1, 1) for i in range(9)]), (AD_CLICKS, [(HOUR, i) for i in range(9)]),
+            (AD_FEEDBACK, [(HOUR, i, Decimal(5), Decimal(6), 1, 1) for i in range(9)])]
+    for n, (schema, log) in enumerate(rows):
+        spark.createDataFrame(log * 2, schema).write.parquet(f"{tmp_path}/{n}")
+    imps, clicks, feedback = (spark.readStream.schema(schema).parquet(f"{tmp_path}/{n}") for n, (schema, _) in enumerate(rows))
+    query = (joined_stream(imps, feedback, clicks, "1 hour").writeStream.format("memory").queryName("waiting_ads")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) == 9
+
+
 def test_counters_go_on_after_a_restart(spark, tmp_path):
     totals = lambda: {r.counter: r.total for r in read_counters(spark, f"{tmp_path}/out").collect()}
     assert totals() == {"num-lines": 0, "num-decoded": 0, "num-rejected": 0}
