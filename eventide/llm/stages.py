@@ -57,7 +57,11 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def tokenize(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``docs`` with packed token ids and their number; ``text`` is what the ids decode to."""
-    tokens = bpe.encode(docs, ranks_path).drop("text")
+    """``docs`` with packed token ids and their number; ``text`` is what the ids decode to.
+
+    Tokens are stored before they are decoded: in one pass each task would hold
+    two Python processes, and an executor keeps them, with their words, for later steps.
+    """
+    tokens = stored(bpe.encode(docs, ranks_path).drop("text"), "tokens")
     return (bpe.decode(tokens, ranks_path, decoded="text").withColumn("text", F.col("text").cast("string"))
             .withColumn("n_tokens", F.expr("octet_length(tokens) div 4")))

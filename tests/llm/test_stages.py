@@ -82,3 +82,11 @@ def test_models_of_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, quality int")
     assert quality.score(empty, quality.fit(empty, empty.select("doc_id", "quality"))).count() == 0
     assert secrets.scan_versions(empty.select("text"), f"{tmp_path}/ledger").count() == 0
+
+
+def test_tokenizing_holds_one_python_process_for_a_task(spark, capsys):
+    docs = spark.createDataFrame([(1, "a text", "web")], "doc_id long, text string, source string")
+    tokens = stages.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
+    tokens.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert [r.text for r in tokens.collect()] == ["a text"]
