@@ -3,10 +3,10 @@
 The split pattern runs in Spark; the merging runs inside each task as a
 recursive DuckDB query.  A batch's distinct words become rows of token
 positions, the positions join the merge table, and every word contracts its
-leftmost pair of minimum rank until no pair of it can merge.  Decoding joins
-token positions with the vocabulary and puts the pieces together in an
-ordered aggregation.  Both work once per distinct word of a batch, and no
-data moves between tasks.
+leftmost pair of minimum rank until no pair of it can merge.  Decoding looks
+each token's piece up in the vocabulary and joins the pieces of a row.  A
+process keeps the vocabulary and nothing of the texts it has met, so its memory
+does not grow with them, and no data moves between tasks.
 
 Token sequences are packed: one binary value per text with each id as a
 little-endian unsigned 32-bit integer, the layout of token shards.
@@ -36,9 +36,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 FIRST_CODE, SURROGATES, N_SURROGATES = 256, 0xD800, 0x800
 CHARACTER = "chr(({0} + 256 + CASE WHEN {0} + 256 < 55296 THEN 0 ELSE 2048 END)::INTEGER)"
 
-# Words per recursive query, words or ids of the rows handled at once, and
-# words whose tokens a process remembers.  They bound a task's memory.
-WORDS_AT_ONCE, SIZE_AT_ONCE, REMEMBERED = 50_000, 1_000_000, 1_000_000
+# Words per recursive query, and words or ids of the rows handled at once.
+# They bound a task's memory.
+WORDS_AT_ONCE, SIZE_AT_ONCE = 50_000, 1_000_000
 
 MERGE_TABLE = f"""
 CREATE TABLE merges AS
@@ -71,18 +71,16 @@ WITH RECURSIVE step(word, tokens) AS (
 SELECT arg_min(tokens, length(tokens)) AS tokens FROM step GROUP BY word ORDER BY word
 """
 
-DECODE_WORDS = """
-SELECT unhex(string_agg(piece, '' ORDER BY place)) AS bytes
-FROM (SELECT word, unnest(ids) AS token, generate_subscripts(ids, 1) AS place FROM coded_words)
-JOIN vocabulary ON id = token
-GROUP BY word ORDER BY word
-"""
+@lru_cache(maxsize=2)
+def _vocabulary(ranks: bytes) -> pa.Array:
+    """The bytes of each token, by id."""
+    piece_of = {int(b): base64.b64decode(a) for a, b in (line.split() for line in ranks.splitlines() if line)}
+    return pa.array([piece_of.get(i, b"") for i in range(max(piece_of) + 1)], pa.binary())
 
 
 @lru_cache(maxsize=2)
-def _tables(ranks: bytes) -> tuple[duckdb.DuckDBPyConnection, np.ndarray, np.ndarray]:
-    """This process's vocabulary and merge tables; the token of each byte;
-    whether a token begins with a space."""
+def _tables(ranks: bytes) -> tuple[duckdb.DuckDBPyConnection, np.ndarray]:
+    """This process's vocabulary and merge tables; the token of each byte."""
     pieces, ids = zip(*((base64.b64decode(a), int(b))
                         for a, b in (line.split() for line in ranks.splitlines() if line)))
     if max(ids) >= 65536:
@@ -93,12 +91,10 @@ def _tables(ranks: bytes) -> tuple[duckdb.DuckDBPyConnection, np.ndarray, np.nda
     con.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
     con.execute(MERGE_TABLE)
     of_byte = np.zeros(256, np.uint32)
-    spaced = np.zeros(max(ids) + 1, bool)
     for p, i in zip(pieces, ids):
         if len(p) == 1:
             of_byte[p[0]] = i
-        spaced[i] = p[:1] == b" "
-    return con, of_byte, spaced
+    return con, of_byte
 
 
 def _codes(ids: np.ndarray) -> np.ndarray:
@@ -116,7 +112,7 @@ def _texts_of_bytes(words: pa.Array, of_byte: np.ndarray) -> list[str]:
 
 def _encode_words(words: pa.Array, ranks: bytes) -> pa.ListArray:
     """The token ids of each distinct word."""
-    con, of_byte, _ = _tables(ranks)
+    con, of_byte = _tables(ranks)
     parts = []
     for at in range(0, len(words), WORDS_AT_ONCE):
         some = words.slice(at, WORDS_AT_ONCE)
@@ -139,80 +135,25 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(values.astype("<u4"))])
 
 
-def _decode_words(words: pa.Array, ranks: bytes) -> pa.Array:
-    """The bytes that the packed ids of each word stand for."""
-    con = _tables(ranks)[0]
-    parts = []
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        some = words.slice(at, WORDS_AT_ONCE).to_pylist()
-        ends = np.cumsum([0, *(len(w) // 4 for w in some)])
-        con.register("coded_words", pa.table({
-            "word": pa.array(range(len(some)), pa.int32()),
-            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                            pa.array(np.frombuffer(b"".join(some), "<u4")))}))
-        parts += con.sql(DECODE_WORDS).to_arrow_table()["bytes"].chunks
-    return pa.concat_arrays([pa.array([], pa.binary()), *(p.cast(pa.binary()) for p in parts)])
-
-
-class _Memory:
-    """What a function made of the words that this process has met.
-
-    All is forgotten when there are too many.
-    """
-
-    def __init__(self, function, words: pa.DataType, made: pa.DataType) -> None:
-        self.function, self.types = function, (words, made)
-        self.words, self.made = pa.array([], words), pa.array([], made)
-
-    def of(self, words: pa.Array, ranks: bytes) -> pa.Array:
-        if len(self.words) > REMEMBERED:
-            self.words, self.made = (pa.array([], t) for t in self.types)
-        places = pc.index_in(words, value_set=self.words)
-        new = places.is_null()
-        if pc.any(new).as_py():
-            fresh, known = words.filter(new), len(self.words)
-            self.words = pa.concat_arrays([self.words, fresh])
-            self.made = pa.concat_arrays([self.made, self.function(fresh, ranks)])
-            at = places.fill_null(0).to_numpy().copy()
-            at[new.to_numpy(zero_copy_only=False)] = np.arange(known, len(self.words))
-            places = pa.array(at)
-        return self.made.take(places)
-
-
-@lru_cache(maxsize=2)
-def _memories(ranks: bytes) -> tuple[_Memory, _Memory]:
-    """For encoding and for decoding."""
-    return (_Memory(_encode_words, pa.string(), pa.list_(pa.uint32())),
-            _Memory(_decode_words, pa.large_binary(), pa.binary()))
-
-
 def _encode_pieces(pieces: pa.Array, ranks: bytes) -> pa.Array:
     """Packed ids of each row of a list<string> column without nulls."""
     rows = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))])
     coded = pieces.flatten().dictionary_encode()
-    taken = _memories(ranks)[0].of(coded.dictionary, ranks).take(coded.indices)
+    taken = _encode_words(coded.dictionary, ranks).take(coded.indices)
     ends = taken.offsets.to_numpy()[rows.astype(np.int64)] if len(taken) else rows
     return _packed(taken.flatten().to_numpy(), ends - ends[0])
 
 
 def _decode_packed(packed: pa.Array, ranks: bytes) -> pa.Array:
     """The bytes of each row of packed ids; a null row has none."""
-    spaced = _tables(ranks)[2]
+    vocabulary = _vocabulary(ranks)
     values = packed.fill_null(b"").to_pylist()
     ids = np.frombuffer(b"".join(values), "<u4")
-    if len(ids) and ids.max() >= len(spaced):
+    if len(ids) and ids.max() >= len(vocabulary):
         raise ValueError(f"no token has the id {ids.max()}")
     rows = np.cumsum([0, *(len(v) // 4 for v in values)])
-    cut = spaced[ids]  # a word begins at each token with a leading space and at each row
-    cut[rows[:-1][np.diff(rows) > 0]] = True
-    starts = np.flatnonzero(cut)
-    if not len(starts):
-        return pa.array([b""] * len(values), pa.binary())
-    coded = _packed(ids, np.append(starts, len(ids))).dictionary_encode()
-    words = _memories(ranks)[1].of(coded.dictionary, ranks)
-    texts = pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, rows), pa.int32()),
-                                     words.take(coded.indices))
-    return pc.binary_join(texts, b"")
+    pieces = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), vocabulary.take(pa.array(ids)))
+    return pc.binary_join(pieces, b"")
 
 
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

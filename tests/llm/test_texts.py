@@ -34,6 +34,17 @@ def test_bpe_of_an_empty_table_and_unknown_ids(spark):
         bpe.decode(spark.createDataFrame([(b"\xff\xff\xff\x7f",)], "tokens binary"), RANKS).collect()
 
 
+def test_bpe_keeps_nothing_of_the_texts_it_has_met():
+    ranks, held = bpe.read_ranks(RANKS), []
+    for text in range(3):
+        words = pa.array([[f" word{text}x{i}" for i in range(20_000)]])
+        decoded = bpe._decode_packed(bpe._encode_pieces(words, ranks), ranks)
+        assert decoded.to_pylist() == ["".join(words[0].as_py()).encode()]
+        del words, decoded
+        held.append(pa.total_allocated_bytes())
+    assert held[2] - held[0] < 100_000
+
+
 WORDS = {"en": "the of and with house water light thing".split(), "de": "der die und mit haus wasser licht ding".split()}
 
 
