@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.timecols import bucket_start
 from eventide.operators.clicks import arrival_order
 from eventide.sources.messages import EVENT_TIME_PATTERN, decoded_rows, undecoded_rows, with_decoded
 from eventide.sources.output import write_once
@@ -41,6 +42,21 @@ def _open_windows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFra
     return spark.read.schema(OPEN_WINDOWS).parquet(f"{state_dir}/open/batch={batch_id}")
 
 
+def _single_views(messages: DataFrame) -> DataFrame:
+    """Each message as one view in its window."""
+    start = bucket_start("event_time", WINDOW_US)
+    return messages.select("page", start.alias("window_start"), F.timestamp_micros(F.unix_micros(start) + WINDOW_US).alias("window_end"),
+                           F.lit(1).alias("item_count"))
+
+
+def _add_up(views: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Views per page and window, with those of the windows that earlier batches left open."""
+    views = views.select("page", "window_start", "window_end", "item_count")
+    if earlier is not None:
+        views = views.union(earlier)
+    return views.groupBy("page", "window_start", "window_end").agg(F.sum("item_count").alias("item_count"))
+
+
 def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quarantine_dir: str,
                    state_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Process every message file not yet processed, then stop.
@@ -48,21 +64,21 @@ def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quara
     ``state_dir`` keeps the open windows and the progress after each batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = _open_windows(spark, state_dir, batch_id - 1) if batch_id > 0 else None
         batch = with_decoded(batch).persist()
         try:
             write_once(undecoded_rows(batch), f"{quarantine_dir}/batch={batch_id}")
-            count_on_time(decoded_rows(batch), batch_id, ["page"], arrival_order(), "event_time",
+            messages = decoded_rows(batch)
+            count_on_time(messages, batch_id, ["page"], arrival_order(), "event_time",
                           WINDOW_US, state_dir, DISORDER_US)
+            now = latest_us(spark, state_dir, batch_id + 1)
+            is_open = F.lit(now is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(now or 0))
+            # No message was late for a window that is still open, so its views are all its messages.
+            write_once(_add_up(_single_views(messages), earlier).filter(is_open), f"{state_dir}/open/batch={batch_id}")
         finally:
             batch.unpersist()
-        views = read_counts(spark, state_dir, ["page"], WINDOW_US, batch_id).select("page", "window_start", "window_end", "item_count")
-        if batch_id > 0:
-            views = views.union(_open_windows(spark, state_dir, batch_id - 1))
-        views = views.groupBy("page", "window_start", "window_end").agg(F.sum("item_count").alias("item_count"))
-        now = latest_us(spark, state_dir, batch_id + 1)
-        is_open = F.lit(now is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(now or 0))
+        views = _add_up(read_counts(spark, state_dir, ["page"], WINDOW_US, batch_id), earlier)
         write_once(_records(views.filter(~is_open)), f"{publish_dir}/batch={batch_id}", "json")
-        write_once(views.filter(is_open), f"{state_dir}/open/batch={batch_id}")
 
     q = (stream_table(spark, source_dir, "click_messages", max_files_per_trigger)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)

@@ -1,5 +1,6 @@
 """Streaming jobs against their batch definitions, across stops and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,7 @@ from eventide.operators import fares as fare_ops
 from eventide.operators.clicks import page_view_counts
 from eventide.operators.dedup import current_fares
 from eventide.sources.messages import decode_messages
-from eventide.sources.schemas import TAXI_FARES
+from eventide.sources.schemas import CLICK_MESSAGES, TAXI_FARES
 from eventide.sources.tables import read_table
 from eventide.streaming import clicks as click_stream
 from eventide.streaming import tables as table_stream
@@ -73,6 +74,29 @@ def test_page_view_stream_publishes_each_window_once(spark):
     assert spark.read.parquet(quar).count() + decode_messages(raw).count() == raw.count()
 
 
+def test_window_counts_of_a_batch_are_read_once(spark, tmp_path, monkeypatch):
+    """Windows left open hold every message of theirs, late ones elsewhere and copies included."""
+    src, pub, quar, state, ckpt = (str(tmp_path / n) for n in ("src", "pub", "quar", "state", "ckpt"))
+    plans, write = [], click_stream.write_once
+    monkeypatch.setattr(click_stream, "write_once", lambda df, path, *a: (plans.append((path, df.inputFiles())), write(df, path, *a)))
+    # messages made up for the test: second of the minute, page; None has no value at all
+    batches = [[(1, "/a"), (16, "/a"), (2, "/a"), (16, "/a"), None], [(17, "/a"), (17, "/b"), (3, "/b")], [None], [(50, "/a"), (18, "/b"), (46, "")]]
+    opened = []
+    for i, rows in enumerate(batches):
+        arrived = [(0, 10 * i + j, dt.datetime(2024, 3, 1, 12, i, j),
+                    row and b'{"timestamp": "01-03-2024 10:00:%02d:000", "page": "%s"}' % (row[0], row[1].encode())) for j, row in enumerate(rows)]
+        spark.createDataFrame(arrived, CLICK_MESSAGES).coalesce(1).write.parquet(f"{src}/part={i}")
+        click_stream.run_page_views(spark, src, pub, quar, state, ckpt)
+        left = spark.read.parquet(f"{state}/open/batch={i}").collect()
+        opened.append(sorted((r.window_start.second, r.page, r.item_count) for r in left))
+    assert opened == [[(15, "/a", 2)], [(15, "/a", 3), (15, "/b", 1)], [(15, "/a", 3), (15, "/b", 1)], [(45, "", 1), (45, "/a", 1)]]
+    click_stream.publish_open_windows(spark, pub, state)
+    views = sorted((r.window_start.second, r.page, r.view_count) for r in click_stream.read_published(spark, pub).collect())
+    assert views == [(0, "/a", 1), (15, "/a", 3), (15, "/b", 1), (45, "", 1), (45, "/a", 1)]
+    readers = [path for path, files in plans if any("/counts/batch=0/" in f for f in files)]
+    assert readers == [f"{pub}/batch=0"]
+
+
 def test_ride_status_stream_upsert(spark):
     from eventide.operators.rides import ride_status
     from eventide.operators.upsert import merge_ride_status, ride_bucket
