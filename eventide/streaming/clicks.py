@@ -42,19 +42,19 @@ def _open_windows(spark: SparkSession, state_dir: str, batch_id: int) -> DataFra
     return spark.read.schema(OPEN_WINDOWS).parquet(f"{state_dir}/open/batch={batch_id}")
 
 
-def _single_views(messages: DataFrame) -> DataFrame:
-    """Each message as one view in its window."""
+def _views(messages: DataFrame) -> DataFrame:
+    """Views per page and window, late messages included."""
     start = bucket_start("event_time", WINDOW_US)
-    return messages.select("page", start.alias("window_start"), F.timestamp_micros(F.unix_micros(start) + WINDOW_US).alias("window_end"),
-                           F.lit(1).alias("item_count"))
+    return (messages.groupBy("page", start.alias("window_start")).agg(F.count(F.lit(1)).alias("item_count"))
+            .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + WINDOW_US)))
 
 
-def _add_up(views: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Views per page and window, with those of the windows that earlier batches left open."""
+def _add_earlier(views: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Add the views in windows that earlier batches left open; ``views`` has one row per page and window."""
     views = views.select("page", "window_start", "window_end", "item_count")
-    if earlier is not None:
-        views = views.union(earlier)
-    return views.groupBy("page", "window_start", "window_end").agg(F.sum("item_count").alias("item_count"))
+    if earlier is None:
+        return views
+    return views.union(earlier).groupBy("page", "window_start", "window_end").agg(F.sum("item_count").alias("item_count"))
 
 
 def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quarantine_dir: str,
@@ -74,10 +74,10 @@ def run_page_views(spark: SparkSession, source_dir: str, publish_dir: str, quara
             now = latest_us(spark, state_dir, batch_id + 1)
             is_open = F.lit(now is None) | (F.unix_micros("window_end") + DISORDER_US > F.lit(now or 0))
             # No message was late for a window that is still open, so its views are all its messages.
-            write_once(_add_up(_single_views(messages), earlier).filter(is_open), f"{state_dir}/open/batch={batch_id}")
+            write_once(_add_earlier(_views(messages), earlier).filter(is_open), f"{state_dir}/open/batch={batch_id}")
         finally:
             batch.unpersist()
-        views = _add_up(read_counts(spark, state_dir, ["page"], WINDOW_US, batch_id), earlier)
+        views = _add_earlier(read_counts(spark, state_dir, ["page"], WINDOW_US, batch_id), earlier)
         write_once(_records(views.filter(~is_open)), f"{publish_dir}/batch={batch_id}", "json")
 
     q = (stream_table(spark, source_dir, "click_messages", max_files_per_trigger)

@@ -70,9 +70,11 @@ def run_side_output(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 def read_counts(spark: SparkSession, out_dir: str, keys: Sequence[str], window_us: int,
                 batch_id: int | None = None) -> DataFrame:
-    """Kept rows per window, of all batches or of one."""
+    """Kept rows per window, of all batches or of one; ``keys`` are those they were counted by."""
     c = spark.read.option("basePath", f"{out_dir}/counts").parquet(f"{out_dir}/counts" + ("" if batch_id is None else f"/batch={batch_id}"))
-    return (c.groupBy(*keys, "window_start").agg(F.sum("item_count").alias("item_count"))
+    if batch_id is None:  # one batch has a single row per window
+        c = c.groupBy(*keys, "window_start").agg(F.sum("item_count").alias("item_count"))
+    return (c.select(*keys, "window_start", "item_count")
             .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + window_us)))
 
 

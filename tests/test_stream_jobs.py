@@ -97,6 +97,18 @@ def test_window_counts_of_a_batch_are_read_once(spark, tmp_path, monkeypatch):
     assert readers == [f"{pub}/batch=0"]
 
 
+def test_a_first_batch_is_published_as_counted(spark, tmp_path, monkeypatch):
+    """Its counts have one row per page and window, so nothing is left to add up."""
+    pub, plans, write = str(tmp_path / "pub"), {}, click_stream.write_once
+    monkeypatch.setattr(click_stream, "write_once", lambda df, path, *a: (plans.update({path: df._jdf.queryExecution().optimizedPlan().toString()}), write(df, path, *a)))
+    # messages made up for the test; the last one closes the window of the others
+    rows = [(0, i, dt.datetime(2024, 3, 1, 12, 0, i), b'{"timestamp": "01-03-2024 10:00:%02d:000", "page": "/a"}' % s) for i, s in enumerate((1, 2, 2, 40))]
+    spark.createDataFrame(rows, CLICK_MESSAGES).write.parquet(f"{tmp_path}/src")
+    click_stream.run_page_views(spark, f"{tmp_path}/src", pub, f"{tmp_path}/quar", f"{tmp_path}/state", f"{tmp_path}/ckpt")
+    assert [(r.page, r.view_count) for r in click_stream.read_published(spark, pub).collect()] == [("/a", 3)]
+    assert "Aggregate" not in plans[f"{pub}/batch=0"]
+
+
 def test_ride_status_stream_upsert(spark):
     from eventide.operators.rides import ride_status
     from eventide.operators.upsert import merge_ride_status, ride_bucket
