page_hour_rollup: look for earlier copies only among the same event days

Symptom: Each day's load read and shuffled the payloads of all earlier days, so the work grew with the square of the number of days.
Evidence: Loading 1.9 million messages of 31 days read 44.6 million rows and shuffled 717 MB.
Fix: Payloads are kept by event day, and a load reads only the event days of its own messages, as copies share their event time. Tables begun without event days keep their layout.
Effect: at 1 GB of input CPU 1008 -> 759 s, shuffle 7.08 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 3.74 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 170 -> 138 MB; at 6 GB of input CPU 3949 -> 3019 s, shuffle 40.99 -> 14.61 GB, spill 0.00 -> 0.00 GB, read 43.53 -> 22.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 310 -> 235 MB; with hot keys, at 1 GB of input CPU 1004 -> 875 s, shuffle 7.08 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 3.74 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 170 -> 138 MB.

@@ -6,6 +6,10 @@ table of hours.  A day is written once, so running it again changes nothing.
 The table holds one row per page, hour and day that added views to it; reading
 it sums them, so a click that comes days late corrects its hour without
 rewriting it.
+
+Copies of a payload have the same event time, so the payloads of a day are kept
+by event day, and a run looks for earlier copies only among the event days of its
+own messages.  A table begun without event days goes on without them.
 """
 
 from __future__ import annotations
@@ -16,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventide.functions.timecols import floor_time
 from eventide.sources.messages import with_decoded
-from eventide.sources.output import exists, write_once
+from eventide.sources.output import _fs, exists, is_committed, write_once
 
-PAYLOADS = "payload binary, page string, hour_start timestamp, day date"
+PAYLOADS = "payload binary, page string, hour_start timestamp, day date, event_day date"
 VIEWS = "page string, hour_start timestamp, view_count long, day date"
 
 
@@ -31,15 +35,38 @@ def _short(digest: Column) -> Column:
     return F.substring(digest, 1, 16)
 
 
+def _has_event_days(spark: SparkSession, payloads: str) -> bool:
+    """Whether payloads are kept by event day: not if an earlier day has files of its own."""
+    fs, files = _fs(spark, f"{payloads}/day=*/part-*")
+    return not len(fs.globStatus(files) or ())
+
+
+def _keep_new_payloads(arrived: DataFrame, day: dt.date, payloads: str) -> None:
+    """Write the day's payloads that no earlier day has brought."""
+    spark, event_day = arrived.sparkSession, F.to_date("hour_start").alias("event_day")
+    found = (with_decoded(arrived).where("decoded")
+             .select(_short(F.unhex(F.sha2("value", 256))).alias("payload"), "page", floor_time("event_time", "hour").alias("hour_start"))
+             .persist())
+    try:
+        touched = [d for (d,) in found.select(event_day).distinct().collect()]
+        earlier = _table(spark, payloads, PAYLOADS).where(
+            (F.col("day") < F.lit(day)) & (F.col("event_day").isin(touched) | F.col("event_day").isNull()))
+        new = found.dropDuplicates(["payload"]).join(earlier.select(_short(F.col("payload")).alias("payload")), "payload", "left_anti")
+        if _has_event_days(spark, payloads):
+            # Few files for event days with few clicks, and several for a busy one.
+            write_once(new.select("*", event_day).hint("rebalance", F.col("event_day")), f"{payloads}/day={day}", partition_by=["event_day"])
+        else:
+            write_once(new, f"{payloads}/day={day}")
+    finally:
+        found.unpersist()
+
+
 def load_day(messages: DataFrame, day: dt.date, out_dir: str) -> None:
     """Add the messages that arrived on one UTC day to the tables below ``out_dir``; days come in order."""
     spark, begin = messages.sparkSession, dt.datetime.combine(day, dt.time(), dt.timezone.utc)
     arrived = messages.where((F.col("broker_ts") >= begin) & (F.col("broker_ts") < begin + dt.timedelta(days=1)))
-    earlier = _table(spark, f"{out_dir}/payloads", PAYLOADS).where(F.col("day") < F.lit(day))
-    views = (with_decoded(arrived).where("decoded")
-             .select(_short(F.unhex(F.sha2("value", 256))).alias("payload"), "page", floor_time("event_time", "hour").alias("hour_start"))
-             .dropDuplicates(["payload"]).join(earlier.select(_short(F.col("payload")).alias("payload")), "payload", "left_anti"))
-    write_once(views, f"{out_dir}/payloads/day={day}")
+    if not is_committed(spark, f"{out_dir}/payloads/day={day}"):
+        _keep_new_payloads(arrived, day, f"{out_dir}/payloads")
     new = _table(spark, f"{out_dir}/payloads", PAYLOADS).where(F.col("day") == F.lit(day))
     write_once(new.groupBy("page", "hour_start").agg(F.count("*").alias("view_count")), f"{out_dir}/views/day={day}")
 
